@@ -5,9 +5,14 @@ relevant recording. That array is never longer than the list, however much the u
 The definitions agree with Spark's ``RankingEvaluator``.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from earshot.functions.vectors import constant_array
+
 
 def hit_positions(predicted: Column, relevant: Column) -> Column:
     """Find the hits of a list in an array of relevant recordings. Nulls and later repeats never hit."""
@@ -25,22 +30,24 @@ def average_precision(hits: Column, n_relevant: Column) -> Column:
     return _ratio(_total(F.transform(hits, lambda position, index: (index + 1) / position)), n_relevant)
 
 
-def ndcg(hits: Column, n_relevant: Column, k: Column | int) -> Column:
+def ndcg(hits: Column, n_relevant: Column, k: int) -> Column:
     """Discounted gain of the first ``k`` positions, as a share of the best gain possible."""
-    return _ratio(_gain(_up_to(hits, k)), ideal_gain(n_relevant, k))
+    gain = _total(F.transform(_up_to(hits, k), lambda position: 1 / F.log2(position + 1)))
+    return _ratio(gain, ideal_gain(n_relevant, k))
 
 
-def ideal_gain(n_hits: Column, k: Column | int) -> Column:
+def ideal_gain(n_hits: Column, k: int) -> Column:
     """Discounted gain of the first ``k`` positions of a list that opens with ``n_hits`` hits."""
-    return F.when(n_hits > 0, _gain(F.sequence(F.lit(1), F.least(n_hits, F.lit(k))))).otherwise(0.0)
+    gains = accumulate((1 / math.log2(position + 1) for position in range(1, k + 1)), initial=0.0)
+    return constant_array(gains, "double")[F.least(n_hits, F.lit(k)).cast("int")]
 
 
-def precision(hits: Column, k: Column | int) -> Column:
+def precision(hits: Column, k: int) -> Column:
     """Hits among the first ``k`` positions divided by ``k``, also for a shorter list."""
     return F.size(_up_to(hits, k)) / k
 
 
-def recall(hits: Column, n_relevant: Column, k: Column | int) -> Column:
+def recall(hits: Column, n_relevant: Column, k: int) -> Column:
     """Share of the relevant recordings found in the first ``k`` positions."""
     return _ratio(F.size(_up_to(hits, k)), n_relevant)
 
@@ -50,14 +57,10 @@ def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(F.pow(error, 2)))
 
 
-def _up_to(hits: Column, k: Column | int) -> Column:
+def _up_to(hits: Column, k: int) -> Column:
     return F.filter(hits, lambda position: position <= k)
 
 
-def _gain(positions: Column) -> Column:
-    return _total(F.transform(positions, lambda position: 1 / F.log2(position + 1)))
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -30,6 +30,11 @@ def norm(vector: str, length: int) -> Column:
     return F.sqrt(dot(vector, vector, length))
 
 
+def elementwise(formula: str, length: int) -> Column:
+    """Build an array from a SQL ``formula`` in which ``{i}`` stands for the index, as generated code."""
+    return F.expr(f"array({', '.join(formula.format(i=index) for index in range(length))})")
+
+
 def constant_array(values: Iterable[float], element_type: str) -> Column:
     """Make a literal array of numbers in one call to the JVM, where ``lit`` makes one call for each."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from earshot.columns import item_column
 from earshot.functions.arrow import from_matrix, positions_in, to_matrix
 from earshot.functions.hashing import bucket, random_vector
+from earshot.functions.vectors import elementwise
 from earshot.models.blocks import apply_to_blocks, block_capacity, count_blocks, sql_type
 from earshot.models.factors import FactorModel
 from earshot.operators.skew import heavy_keys, is_among
@@ -99,7 +100,7 @@ class WarpTrainer:
 
     def __init__(self, ratings: DataFrame, state: DataFrame, setting: WarpSetting = DEFAULT_SETTING) -> None:
         spark = ratings.sparkSession
-        self._pairs, self._setting = _pairs(ratings), setting
+        self._pairs, self._setting, self._width = _pairs(ratings), setting, setting.n_factors + 1
         n_pairs, n_recordings, self._heavy_users = concurrently(
             spark,
             [ratings.count, state.where(F.col("side") == "recording").count, lambda: heavy_keys(self._pairs, "user")],
@@ -112,14 +113,14 @@ class WarpTrainer:
     def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
         """Visit every pair once and return the new state. A scratch table given as ``state`` is used up."""
         for step in range(self._setting.steps_per_epoch):
-            moved = materialize(_move(state.join(self._changes(state, epoch, step), ENTITY, "left")))
+            moved = materialize(_move(state.join(self._changes(state, epoch, step), ENTITY, "left"), self._width))
             release(state)
             state = moved
         return state
 
     def changed_rows(self, state: DataFrame, epoch: int, step: int = 0) -> DataFrame:
         """Run one step and return only the rows of the state that it changes."""
-        return _move(state.join(self._changes(state, epoch, step), ENTITY))
+        return _move(state.join(self._changes(state, epoch, step), ENTITY), self._width)
 
     def _changes(self, state: DataFrame, epoch: int, step: int) -> DataFrame:
         """Train every block on its share of the step's pairs, and sum ``push`` and ``added`` per entity."""
@@ -149,26 +150,21 @@ class WarpTrainer:
             return _train_block(block_pairs, block_vectors, setting, random)
 
         schema = f"side string, key {sql_type(state, 'key')}, push array<double>, added array<double>"
-        sums = [_sum_vectors(name, setting.n_factors + 1) for name in ("push", "added")]
+        sums = [elementwise(f"sum({name}[{{i}}])", self._width).alias(name) for name in ("push", "added")]
         return apply_to_blocks(pairs, vectors, n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
 
 
-def _move(changed: DataFrame) -> DataFrame:
+def _move(changed: DataFrame, width: int) -> DataFrame:
     """Apply summed changes as one Adagrad run would have.
 
     Under a steady gradient, Adagrad moves a weight by push / (sqrt(squares before) + sqrt(squares
     after)). Each task reports the push that explains its own move. So a weight that one task touched
     ends just where that task left it, and the moves of many tasks add up with a shrinking rate.
     """
-
-    def moved(weight: Column, index: Column) -> Column:
-        before = F.col("squares")[index]
-        move = F.col("push")[index] / (F.sqrt(before) + F.sqrt(before + F.col("added")[index]))
-        return weight + F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), move))
-
-    weights = F.when(F.isnull("push"), F.col("weights")).otherwise(F.transform("weights", moved))
-    squares = F.coalesce(F.zip_with("squares", "added", lambda before, added: before + added), "squares")
-    return changed.select(*ENTITY, _floats(weights, "weights"), _floats(squares, "squares"))
+    after = "squares[{i}] + coalesce(added[{i}], 0)"
+    move = f"coalesce(push[{{i}}], 0) / (sqrt(squares[{{i}}]) + sqrt({after}))"
+    weights = elementwise(f"float(weights[{{i}}] + greatest(-{MAX_MOVE}, least({MAX_MOVE}, {move})))", width)
+    return changed.select(*ENTITY, weights.alias("weights"), elementwise(f"float({after})", width).alias("squares"))
 
 
 def _train_block(pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, random: np.random.Generator) -> pa.Table:
@@ -226,9 +222,5 @@ def _both_entities() -> Column:
     return F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("key")) for side in ("user", "recording")])
 
 
-def _sum_vectors(name: str, length: int) -> Column:
-    return F.expr(f"array({', '.join(f'sum({name}[{index}])' for index in range(length))})").alias(name)
-
-
 def _floats(values: Column, name: str) -> Column:
     return values.cast("array<float>").alias(name)

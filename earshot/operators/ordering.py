@@ -15,22 +15,20 @@ from earshot.sources.scratch import materialize
 ROW_BITS = 33
 
 
-def sort_evenly(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort across range partitions. Even a long run of equal rows is cut, by input partition."""
-    return frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-
-
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Add a column that numbers all rows in ``order``, from ``start`` and without gaps.
 
     Each range partition numbers its own rows, and one count per partition gives the offsets. The
     sorted rows are stored first, because range bounds are sampled and differ between evaluations.
     """
-    placed = materialize(sort_evenly(frame, order).withColumn(name, F.monotonically_increasing_id()))
+    # Sorting by input partition last lets a range bound cut even a long run of equal rows.
+    ordered = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    placed = materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    return placed.withColumn(name, constant_array(offsets, "long")[partition] + F.col(name).bitwiseAND(2**ROW_BITS - 1))
+    place = F.col(name).bitwiseAND(2**ROW_BITS - 1)
+    return placed.withColumn(name, constant_array(offsets, "long")[partition] + place)
 
 
 def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

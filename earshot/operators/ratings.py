@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from earshot.columns import PAIR
 from earshot.operators.dictionary import encode_recordings, recording_dictionary, user_dictionary
 from earshot.operators.skew import lookup
-from earshot.operators.splits import in_split, split_by_time
+from earshot.operators.splits import in_split, split_in_parts
 from earshot.session import concurrently
 
 
@@ -36,10 +36,10 @@ def timed_counts(log: DataFrame) -> DataFrame:
 
 def split_ratings(history: DataFrame, test: DataFrame | None = None) -> DataFrame:
     """Split a history by time and count the listens of 'train', 'val' and, if given, 'test'."""
-    ratings = count_listens(split_by_time(history), ["split_name"])
-    if test is None:
-        return ratings
-    return ratings.unionByName(count_listens(test).withColumn("split_name", F.lit("test")))
+    parts = [count_listens(part, ["split_name"]) for part in split_in_parts(history)]
+    if test is not None:
+        parts.append(count_listens(test).withColumn("split_name", F.lit("test")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def only_split(ratings: DataFrame, name: str) -> DataFrame:

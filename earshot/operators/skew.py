@@ -1,6 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from earshot.limits import HEAVY_KEY_ROWS, shuffle_partitions
 MAX_HEAVY_KEYS = 10_000
 
 
-def heavy_keys(frame: DataFrame, key: str) -> list:
-    """List the values of ``key``, null included, that have too many rows for one task."""
+def heavy_keys(frame: DataFrame, key: str) -> dict:
+    """Map the values of ``key``, null included, that have too many rows for one task to their row counts."""
     sizes = frame.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS.of(frame.sparkSession))
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS)]
+    return dict(sizes.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS))
 
 
-def is_among(key: str, values: Sequence) -> Column:
+def is_among(key: str, values: Collection) -> Column:
     """Test membership with null as an ordinary value. Never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed

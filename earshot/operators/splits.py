@@ -1,6 +1,7 @@
 """The chronological split of each user's history into train and val."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +22,37 @@ def split_by_time(history: DataFrame, train_share: str | float = TRAIN_SHARE) ->
 
     Most users take one shuffle and one window. Heavy users are sorted across many tasks instead.
     """
-    share = Fraction(str(train_share))
-    if not 0 <= share <= 1:
-        raise ValueError(f"train_share must lie between 0 and 1, got {train_share}")
-    heavy_users = heavy_keys(history, "user_id")
-    if not heavy_users:
-        return _split_in_windows(history, share)
-    is_heavy = is_among("user_id", heavy_users)
-    ordinary = _split_in_windows(history.where(~is_heavy), share)
-    return ordinary.unionByName(_split_across_tasks(history.where(is_heavy), share))
+    return reduce(DataFrame.union, split_in_parts(history, train_share))
+
+
+def split_in_parts(history: DataFrame, train_share: str | float = TRAIN_SHARE) -> list[DataFrame]:
+    """Split like ``split_by_time``, but return ordinary users and, if there are any, heavy users apart.
+
+    The first part is partitioned by user, so aggregating it per user needs no further shuffle.
+    """
+    share = _exact_share(train_share)
+    ordinary, heavy = _separate_heavy(history)
+    parts = [_split_in_windows(ordinary, share, ["user_id"])]
+    return parts if heavy is None else [*parts, _split_across_tasks(heavy, share).drop("_row")]
+
+
+def split_in_order(history: DataFrame, train_share: str | float = TRAIN_SHARE) -> DataFrame:
+    """Split like ``split_by_time``, leaving the rows of each split in order of user and time.
+
+    One range shuffle serves both the window and the order. Rows of heavy users enter it already
+    split, each as a window of its own, so that they can straddle partitions.
+    """
+    share = _exact_share(train_share)
+    ordinary, heavy = _separate_heavy(history)
+    if heavy is None:
+        split = _split_in_windows(ordinary.repartitionByRange("user_id"), share, ["user_id"])
+    else:
+        kept_as, group = {"split_name": "_name", "time_split": "_time"}, ["user_id", "_row"]
+        settled = _split_across_tasks(heavy, share).withColumnsRenamed(kept_as)
+        rows = ordinary.unionByName(settled, allowMissingColumns=True).repartitionByRange(*group)
+        labels = [F.coalesce(kept, name).alias(name) for name, kept in kept_as.items()]
+        split = _split_in_windows(rows, share, group).select(*history.columns, *labels)
+    return split.sortWithinPartitions("split_name", "user_id", *LISTEN_ORDER)
 
 
 def in_split(*names: str) -> Column:
@@ -48,8 +71,23 @@ def user_cuts(listens: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
-def _split_in_windows(history: DataFrame, share: Fraction) -> DataFrame:
-    user = Window.partitionBy("user_id")
+def _exact_share(train_share: str | float) -> Fraction:
+    share = Fraction(str(train_share)).limit_denominator(10**6)
+    if not 0 <= share <= 1:
+        raise ValueError(f"train_share must lie between 0 and 1, got {train_share}")
+    return share
+
+
+def _separate_heavy(history: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    heavy_users = heavy_keys(history, "user_id")
+    if not heavy_users:
+        return history, None
+    is_heavy = is_among("user_id", heavy_users)
+    return history.where(~is_heavy), history.where(is_heavy)
+
+
+def _split_in_windows(history: DataFrame, share: Fraction, group: list[str]) -> DataFrame:
+    user = Window.partitionBy(*group)
     in_order = user.orderBy(*LISTEN_ORDER)
     n_rows = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     named = history.withColumn("split_name", _split_name(F.row_number().over(in_order), n_rows, share))
@@ -65,8 +103,8 @@ def _split_across_tasks(history: DataFrame, share: Fraction) -> DataFrame:
         "split_name", _split_name(F.col("_row") - F.col("_first") + 1, F.col("_n_rows"), share)
     )
     cuts = named.groupBy("_first").agg(_train_until().alias("_until"), _val_from().alias("_from"))
-    cut = F.when(in_split("train"), F.col("_until")).otherwise(F.col("_from"))
-    return named.join(F.broadcast(cuts), "_first", "left").select(*history.columns, "split_name", cut.alias("time_split"))
+    cut = F.when(in_split("train"), F.col("_until")).otherwise(F.col("_from")).alias("time_split")
+    return named.join(F.broadcast(cuts), "_first", "left").select(*history.columns, "split_name", cut, "_row")
 
 
 def _split_name(position: Column, n_rows: Column, share: Fraction) -> Column:

@@ -4,6 +4,7 @@ A hand-in is a row of ``list_id``, ``model_name``, ``user_id`` and the array ``p
 array is an empty list. Null entries and later repeats keep their position but never hit.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH, PAIR
 from earshot.functions import metrics
-from earshot.operators.evaluation import count_relevant, summarize, user_metric
+from earshot.functions.hashing import bucket
+from earshot.limits import HEAVY_KEY_ROWS
+from earshot.operators.evaluation import summarize, user_metric
 from earshot.operators.ordering import top_per_group
 from earshot.operators.ratings import distinct_pairs, identified
+from earshot.operators.skew import heavy_keys, is_among
 
 OWNER = ["model_name", "user_id"]
 CUTOFFS = (1, 5, 10, 20, 50, 100)
@@ -37,33 +41,41 @@ def top_picks(hand_ins: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 
 def match_submissions(hand_ins: DataFrame, log: DataFrame) -> DataFrame:
-    """Find the hits of each newest list in a log, for users who have both a list and a listen."""
-    relevant = distinct_pairs(identified(log))
-    entries = newest_lists(hand_ins).select(*OWNER, F.posexplode("pred_music").alias("index", "recording_msid"))
-    hits = (
-        entries.join(relevant, PAIR)
-        .groupBy(*OWNER, "recording_msid")
-        .agg((F.min("index") + 1).alias("list_pos"))
+    """Find the hits of each newest list in a log, for users who have both a list and a listen.
+
+    Lists stay arrays and meet their user's recordings in one join. A heavy user's recordings are
+    first hashed into pieces of bounded size, and that user's lists are copied to each piece.
+    """
+    listens, limit = identified(log), HEAVY_KEY_ROWS.of(log.sparkSession)
+    n_pieces = F.lit(1)
+    if heavy := heavy_keys(listens, "user_id"):
+        n_pieces = F.when(is_among("user_id", heavy), math.ceil(max(heavy.values()) / limit)).otherwise(1)
+    pieces = listens.groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
+    played = pieces.agg(F.collect_set("recording_msid").alias("played"))
+    copies = newest_lists(hand_ins).withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    hits = F.collect_list(metrics.hit_positions(F.col("pred_music"), F.col("played")))
+    return (
+        copies.join(played, ["user_id", "piece"])
         .groupBy(*OWNER)
-        .agg(F.sort_array(F.collect_list("list_pos")).alias("hits"))
+        .agg(F.sum(F.size("played")).alias("n_relevant"), F.sort_array(F.flatten(hits)).alias("hits"))
     )
-    audience = hand_ins.select(*OWNER).distinct().join(count_relevant(relevant), "user_id")
-    return audience.join(hits, OWNER, "left").withColumn("hits", metrics.or_no_hits(F.col("hits")))
 
 
 def metrics_by_cutoff(results: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """Report each recommender's mean precision, recall and NDCG at every cutoff."""
-    hits, n_relevant, cutoff = F.col("hits"), F.col("n_relevant"), F.col("cutoff")
-    return (
-        results.withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
-        .groupBy("model_name", "cutoff")
-        .agg(
+    hits, n_relevant = F.col("hits"), F.col("n_relevant")
+    reports = [
+        F.struct(
+            F.lit(cutoff).alias("cutoff"),
             F.count("*").alias("n_users"),
             F.avg(metrics.precision(hits, cutoff)).alias("mean_precision"),
             F.avg(metrics.recall(hits, n_relevant, cutoff)).alias("mean_recall"),
             F.avg(metrics.ndcg(hits, n_relevant, cutoff)).alias("mean_ndcg"),
         )
-    )
+        for cutoff in sorted(set(cutoffs))
+    ]
+    per_model = results.groupBy("model_name").agg(F.array(*reports).alias("reports"))
+    return per_model.select("model_name", F.inline("reports"))
 
 
 def metrics_by_activity(results: DataFrame, history: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Path operations on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,25 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that must not exist."""
+    require_absent(spark, target)
+    system, located = hadoop_path(spark, source)
+    if not system.rename(located, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Name a new, uniquely named folder for the block's own use, and remove it when the block ends."""
+    folder = join(parent, f"_staging-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        system, located = hadoop_path(spark, folder)
+        system.delete(located, True)
+
+
 def escape_glob(path: str) -> str:
     """Quote the characters that Hadoop would read as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
