@@ -35,9 +35,6 @@ ENTITY = ["side", "key"]
 # A pool smaller than this would give a task too little variety in its draws.
 MIN_POOL = 1000
 
-# The furthest that one step may move a weight. Tasks do not see each other, so their sum can overshoot.
-MAX_MOVE = 1.0
-
 
 @dataclass(frozen=True)
 class WarpSetting:
@@ -46,7 +43,7 @@ class WarpSetting:
     n_factors: int = 10
     learning_rate: float = 0.1
     max_draws: int = 10
-    steps_per_epoch: int = 3
+    steps_per_epoch: int = 2
     batch_size: int = 256
     seed: int = 42
 
@@ -158,12 +155,13 @@ def _move(changed: DataFrame, width: int) -> DataFrame:
     """Apply summed changes as one Adagrad run would have.
 
     Under a steady gradient, Adagrad moves a weight by push / (sqrt(squares before) + sqrt(squares
-    after)). Each task reports the push that explains its own move. So a weight that one task touched
-    ends just where that task left it, and the moves of many tasks add up with a shrinking rate.
+    after)). Each task reports the push that explains its own move, so the moves of many tasks add up
+    at a shrinking rate. Tasks do not see each other, and thousands of them can still overshoot. asinh
+    damps such long moves but, unlike a clip, keeps the popular recordings in their order.
     """
     after = "squares[{i}] + coalesce(added[{i}], 0)"
     move = f"coalesce(push[{{i}}], 0) / (sqrt(squares[{{i}}]) + sqrt({after}))"
-    weights = elementwise(f"float(weights[{{i}}] + greatest(-{MAX_MOVE}, least({MAX_MOVE}, {move})))", width)
+    weights = elementwise(f"float(weights[{{i}}] + asinh({move}))", width)
     return changed.select(*ENTITY, weights.alias("weights"), elementwise(f"float({after})", width).alias("squares"))
 
 

@@ -5,6 +5,7 @@ is dropped for lateness, and state is kept in RocksDB, off the heap. Every job k
 inside its output folder, so starting it again on the same folder continues where it stopped.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 # A backlog is worked off in micro-batches of about this much Parquet.
 MAX_BATCH_BYTES = 16 * 2**30
 
+_starting = threading.Lock()
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, with the feed's declared schema."""
@@ -48,14 +51,15 @@ def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, eve
     """Start a query that runs ``every`` interval, such as '1 minute', or else stops once it has caught up."""
     writer = writer.option("checkpointLocation", files.join(output, "_checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if spark.conf.get(STATE_PROVIDER, None):
-        return writer.start()
-    # A query copies the session's settings when it starts.
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(STATE_PROVIDER)
+    # A query copies the session's settings when it starts, so the caller's session can be restored at once.
+    with _starting:
+        if spark.conf.get(STATE_PROVIDER, None):
+            return writer.start()
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(STATE_PROVIDER)
 
 
 def start_commits(
