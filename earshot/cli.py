@@ -11,8 +11,8 @@ from earshot.jobs.comparison import compare_models
 from earshot.jobs.popularity import sweep_betas
 from earshot.jobs.preparation import audit_duplicates, prepare
 from earshot.jobs.warp import train_precision
-from earshot.models.least_squares import AlsSetting
 from earshot.models.protocols import PROTOCOLS
+from earshot.models.settings import AlsSetting
 from earshot.plans.registry import all_queries
 from earshot.session import build_session
 from earshot.sources import files
@@ -26,12 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or write it to ``--result``."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    job, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
+    job, master, settings, result_path = map(options.pop, ("job", "master", "conf", "result"))
     if job is None:
         for name, query in all_queries().items():
             print(f"{name:33}{_summary(query)}")
         return
-    spark = build_session(master)
+    spark = build_session(master, dict(settings))
     try:
         if result_path:
             files.require_absent(spark, result_path)
@@ -49,7 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
     """Describe the commands. Arguments bear the names of the job's parameters, whose defaults apply."""
     parser = argparse.ArgumentParser(prog="earshot", description="Build and evaluate music recommendations.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--result", help=f"write the whole result here as Parquet, instead of showing {SHOWN_ROWS} rows")
+    parser.add_argument("--result", help=f"write the result here as Parquet, instead of showing {SHOWN_ROWS} rows")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:

@@ -1,11 +1,12 @@
 """WARP experiments: precision on the training matrix, and choosing the number of epochs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH
 from earshot.models.protocols import match_catalog
-from earshot.models.warp import DEFAULT_SETTING, WarpSetting, WarpTrainer, fit_warp, initial_state, to_model
+from earshot.models.settings import WarpSetting
+from earshot.models.warp import DEFAULT_SETTING, WarpTrainer, fit_warp, initial_state, to_model
 from earshot.operators.evaluation import summarize, user_metric
 from earshot.operators.ratings import build_matrix, count_listens
 from earshot.operators.skew import lookup
@@ -23,7 +24,7 @@ def train_precision(
     """
     splits = read_splits(spark, splits_dir)
     matrix = build_matrix(materialize(count_listens(splits.train)), splits.dictionary)
-    cells = materialize(matrix.cells.select(F.col("user_idx").alias("user_id"), "recording_intid", "listen_count").dropna())
+    cells = materialize(matrix.cells.select(F.col("user_idx").alias("user_id"), "recording_intid", "listen_count"))
     model = fit_warp(cells, splits.dictionary, setting, epochs)
     report = match_catalog(model, cells).agg(
         F.count("*").alias("n_users"),
@@ -60,5 +61,5 @@ def select_epoch(
     return store.read("results").withColumn("is_best", F.col("epoch_no") == _best_epoch(results))
 
 
-def _best_epoch(results: list) -> int:
+def _best_epoch(results: list[Row]) -> int:
     return min(results, key=lambda row: (-(row.precision_at_100 or 0), row.epoch_no)).epoch_no

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.limits import BLOCK_BYTES
@@ -35,11 +35,13 @@ def apply_to_blocks(
     Each block gets the partition of its own number. Hashing would stack some blocks on one core,
     and adaptive execution would merge blocks that are small in bytes but long in arithmetic.
     """
-    first, second = (
-        side.select(*[F.col(name).alias(name) for name in side.columns]).repartitionById(n_blocks, "block").groupBy("block")
-        for side in (left, right)
-    )
-    return first.cogroup(second).applyInArrow(work, schema)
+
+    def by_block(side: DataFrame) -> GroupedData:
+        # Fresh aliases keep the sides apart when both come from the same table.
+        renamed = side.select(*[F.col(name).alias(name) for name in side.columns])
+        return renamed.repartitionById(n_blocks, "block").groupBy("block")
+
+    return by_block(left).cogroup(by_block(right)).applyInArrow(work, schema)
 
 
 def sql_type(frame: DataFrame, column: str) -> str:

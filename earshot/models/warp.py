@@ -12,7 +12,6 @@ vectors. An aggregation then merges the tasks' changes. The *state* stays a tabl
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from earshot.functions.hashing import bucket, random_vector
 from earshot.functions.vectors import elementwise
 from earshot.models.blocks import apply_to_blocks, block_capacity, count_blocks, sql_type
 from earshot.models.factors import FactorModel
+from earshot.models.settings import WarpSetting
 from earshot.operators.skew import heavy_keys, is_among
 from earshot.session import concurrently
 from earshot.sources.scratch import materialize, release
@@ -35,19 +35,6 @@ ENTITY = ["side", "key"]
 # A pool smaller than this would give a task too little variety in its draws.
 MIN_POOL = 1000
 
-
-@dataclass(frozen=True)
-class WarpSetting:
-    """The parameters of a WARP model and of its training."""
-
-    n_factors: int = 10
-    learning_rate: float = 0.1
-    max_draws: int = 10
-    steps_per_epoch: int = 2
-    batch_size: int = 256
-    seed: int = 42
-
-
 DEFAULT_SETTING = WarpSetting()
 
 
@@ -86,7 +73,8 @@ def to_model(state: DataFrame, ratings: DataFrame, setting: WarpSetting = DEFAUL
         ("recording", item_column(ratings), F.col("weights")[setting.n_factors].cast("double")),
     ):
         vectors = state.where(F.col("side") == side).withColumn(key, F.col("key").try_cast(sql_type(ratings, key)))
-        counted = vectors.join(ratings.groupBy(key).agg(F.count("*").alias("n_pairs")), key, "left").fillna(0, "n_pairs")
+        sizes = ratings.groupBy(key).agg(F.count("*").alias("n_pairs"))
+        counted = vectors.join(sizes, key, "left").fillna(0, "n_pairs")
         features = F.slice("weights", 1, setting.n_factors).alias("features")
         sides.append(counted.select(key, "n_pairs", features, bias.alias("bias")))
     return FactorModel(*sides, setting.n_factors)

@@ -70,7 +70,9 @@ def match_reranked(scored: DataFrame, ratings: DataFrame, k: int = LIST_LENGTH)
     return match_lists(lists, relevant, audience=audience)
 
 
-def summarize_observed(scored: DataFrame, ratings: DataFrame, by: Sequence[str] = (), k: int = LIST_LENGTH) -> DataFrame:
+def summarize_observed(
+    scored: DataFrame, ratings: DataFrame, by: Sequence[str] = (), k: int = LIST_LENGTH
+) -> DataFrame:
     """Order the pairs that a model could score by their true counts, and report MAP and NDCG.
 
     This measures how much of each user's ``k`` most played recordings a model covers, not how it

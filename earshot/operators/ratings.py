@@ -42,6 +42,12 @@ def split_ratings(history: DataFrame, test: DataFrame | None = None) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+def encode_ratings(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Put each recording's id in place of its key, leaving out recordings that the dictionary lacks."""
+    columns = ["recording_intid" if name == "recording_msid" else name for name in ratings.columns]
+    return encode_recordings(ratings, dictionary).where(F.isnotnull("recording_intid")).select(*columns)
+
+
 def only_split(ratings: DataFrame, name: str) -> DataFrame:
     """Select the rows of one split, without ``split_name``."""
     return ratings.where(in_split(name)).drop("split_name")
@@ -81,5 +87,5 @@ def build_matrix(ratings: DataFrame, dictionary: DataFrame | None = None) -> Int
         ratings.sparkSession,
         [lambda: user_dictionary(ratings), lambda: recording_dictionary(ratings) if dictionary is None else dictionary],
     )
-    cells = lookup(encode_recordings(ratings, recordings), users, "user_id", skew_of=ratings)
-    return InteractionMatrix(cells.drop("recording_msid"), users, recordings)
+    cells = lookup(encode_ratings(ratings, recordings), users, "user_id", skew_of=ratings)
+    return InteractionMatrix(cells, users, recordings)

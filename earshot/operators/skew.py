@@ -1,5 +1,6 @@
 """Joins and expansions that stay balanced when one key holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from earshot.limits import HEAVY_KEY_ROWS, shuffle_partitions
 # Bounds the list of heavy keys. A key beyond it holds under 1/10,000 of the rows and takes the ordinary path.
 MAX_HEAVY_KEYS = 10_000
 
+# The numbers of pieces into which a heavy key can be cut.
+PIECE_COUNTS = (16, 128, 1024, 8192, 65_536)
+
 
 def heavy_keys(frame: DataFrame, key: str) -> dict:
     """Map the values of ``key``, null included, that have too many rows for one task to their row counts."""
@@ -24,25 +28,42 @@ def is_among(key: str, values: Collection) -> Column:
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
 
 
+def pieces_per_key(frame: DataFrame, *columns: str) -> Column | None:
+    """Give each key in ``columns`` a number of pieces, such that no piece is heavy. None if no key is."""
+    key, limit, keys_by_count = F.xxhash64(*columns), HEAVY_KEY_ROWS.of(frame.sparkSession), defaultdict(list)
+    for value, n_rows in heavy_keys(frame.select(key.alias("key")), "key").items():
+        enough = (count for count in PIECE_COUNTS if count * limit >= n_rows)
+        keys_by_count[next(enough, PIECE_COUNTS[-1])].append(value)
+    choices = [F.when(key.isin(values), count) for count, values in keys_by_count.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", skew_of: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    skew_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key, as an inner, left, semi or anti join.
 
-    A table under the session's broadcast threshold is left for Spark to broadcast. Otherwise the
-    heavy values of the first join column are salted: their facts are spread over all partitions,
-    and their table rows are copied to each. ``skew_of`` names a cheaper frame in which to look for
-    heavy values, for facts that are costly to compute.
+    A table under the session's broadcast threshold is left for Spark to broadcast. Otherwise heavy
+    keys are salted: their facts are hashed into pieces, and their table rows are copied to each.
+    ``skew_of`` is a cheaper frame in which to look for heavy keys, for facts that are costly to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    heavy = [] if _fits_broadcast(table) else heavy_keys(facts if skew_of is None else skew_of, keys[0])
-    if not heavy:
-        return facts.join(table, keys, how)
-    n_salts = F.when(is_among(keys[0], heavy), shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # The input partition tells identical rows apart and, unlike a random number, is the same on a retry.
-    salted = facts.withColumn("_salt", bucket(n_salts, *facts.columns, F.spark_partition_id()))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    probe = facts if skew_of is None else skew_of
+    n_salts = None if _fits_broadcast(table) else pieces_per_key(probe, *(key for key in keys if key in probe.columns))
+    if n_salts is not None:
+        # Both sides must hash a key alike, so they need the same types.
+        table = table.withColumns({key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys})
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        # The input partition tells identical rows apart and, unlike a random number, is the same on a retry.
+        facts = facts.withColumn("_salt", bucket(n_salts, *facts.columns, F.spark_partition_id()))
+        keys.append("_salt")
+    return (join_null_safe(facts, table, keys, how) if null_safe else facts.join(table, keys, how)).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,11 +76,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the arrivals, which must be distinct in ``on``, that a much larger table lacks. Null equals null.
 
-    A plain anti-join would shuffle the large table. Filtering it by the arrivals first lets Spark
-    scan it in place whenever they are small enough to broadcast.
+    Arrivals small enough to broadcast filter the large table in place. Otherwise both meet in one
+    aggregation, which merges copies of a stored row before they are shuffled.
     """
-    seen = join_null_safe(stored.select(*on), arrivals, on, "left_semi").distinct()
-    return join_null_safe(arrivals, seen, on, "left_anti")
+    if _fits_broadcast(arrivals):
+        seen = join_null_safe(stored.select(*on), arrivals, on, "left_semi").distinct()
+        return join_null_safe(arrivals, seen, on, "left_anti")
+    both = arrivals.unionByName(stored.select(*on, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    merged = both.groupBy(*on).agg(*[F.max(name).alias(name) for name in both.columns if name not in on])
+    return merged.where(F.isnull("_seen")).select(*arrivals.columns)
 
 
 def repeat_rows(frame: DataFrame, times: str) -> DataFrame:

@@ -4,20 +4,18 @@ A hand-in is a row of ``list_id``, ``model_name``, ``user_id`` and the array ``p
 array is an empty list. Null entries and later repeats keep their position but never hit.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.columns import LIST_LENGTH, PAIR
+from earshot.columns import LIST_LENGTH
 from earshot.functions import metrics
 from earshot.functions.hashing import bucket
-from earshot.limits import HEAVY_KEY_ROWS
 from earshot.operators.evaluation import summarize, user_metric
 from earshot.operators.ordering import top_per_group
 from earshot.operators.ratings import distinct_pairs, identified
-from earshot.operators.skew import heavy_keys, is_among
+from earshot.operators.skew import pieces_per_key
 
 OWNER = ["model_name", "user_id"]
 CUTOFFS = (1, 5, 10, 20, 50, 100)
@@ -46,10 +44,10 @@ def match_submissions(hand_ins: DataFrame, log: DataFrame) -> DataFrame:
     Lists stay arrays and meet their user's recordings in one join. A heavy user's recordings are
     first hashed into pieces of bounded size, and that user's lists are copied to each piece.
     """
-    listens, limit = identified(log), HEAVY_KEY_ROWS.of(log.sparkSession)
-    n_pieces = F.lit(1)
-    if heavy := heavy_keys(listens, "user_id"):
-        n_pieces = F.when(is_among("user_id", heavy), math.ceil(max(heavy.values()) / limit)).otherwise(1)
+    listens = identified(log)
+    n_pieces = pieces_per_key(listens, "user_id")
+    if n_pieces is None:
+        n_pieces = F.lit(1)
     pieces = listens.groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
     played = pieces.agg(F.collect_set("recording_msid").alias("played"))
     copies = newest_lists(hand_ins).withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))

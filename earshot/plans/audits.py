@@ -32,7 +32,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated listens behind that quick check, each with its surplus."""
+    """List the repeated listens of the small history, each with its surplus."""
     return audit.duplicate_groups(DataFolder(spark, data_dir).small_history()).drop("n_copies")
 
 

@@ -31,7 +31,7 @@ def score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the same error on every split, beside the error of always predicting 0."""
+    """Measure the model's scores against the listen counts of every split, beside the error of always predicting 0."""
     scored = imported_model(spark, data_dir).score(all_ratings(spark, data_dir), keep_cold=True)
     return score_errors(scored, ["split_name"])
 

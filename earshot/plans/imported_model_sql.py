@@ -30,7 +30,10 @@ FROM ratings LEFT JOIN scored USING (split_name, user_id, recording_msid)
 GROUP BY split_name
 """
 
-RECOMMEND_TOP_K = f"WITH {_SCORES} SELECT user_id, {_LIST_POS}, recording_msid, score FROM scores QUALIFY list_pos <= 100"
+RECOMMEND_TOP_K = f"""
+WITH {_SCORES}
+SELECT user_id, {_LIST_POS}, recording_msid, score FROM scores QUALIFY list_pos <= 100
+"""
 
 STORED_MODEL_EVALUATION = f"""
 WITH {_SCORES},

@@ -1,12 +1,16 @@
 """Inputs that several queries derive from a data folder in the same way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.jobs.preparation import prepare
 from earshot.models.factors import FactorModel
 from earshot.operators.dictionary import recording_dictionary
 from earshot.operators.ratings import only_split, split_ratings
+from earshot.operators.skew import lookup
+from earshot.operators.splits import in_split
 from earshot.session import concurrently
+from earshot.sources import schemas
 from earshot.sources.scratch import materialize, new_folder
 from earshot.sources.tables import HISTORY, TEST, DataFolder
 
@@ -41,7 +45,7 @@ def ratings_and_dictionary(spark: SparkSession, data_dir: str, *split_names: str
     data = DataFolder(spark, data_dir)
     history, test = data.history(), data.test()
     ratings = split_ratings(history, test if "test" in split_names else None)
-    chosen = ratings.where(ratings["split_name"].isin(*split_names))
+    chosen = ratings.where(in_split(*split_names))
     return concurrently(spark, [lambda: materialize(chosen), lambda: recording_dictionary(history, test)])
 
 
@@ -51,6 +55,15 @@ def imported_model(spark: SparkSession, data_dir: str) -> FactorModel:
     return FactorModel.from_vectors(data.user_vectors(), data.recording_vectors(), IMPORTED_FACTORS)
 
 
+def purchase_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines in the shape of a listening log: customers are users and parts are recordings."""
+    data = DataFolder(spark, data_dir)
+    orders = data.read("orders", schemas.ORDERS).toDF("order_key", "user_id", "ts")
+    lines = data.read("lineitem", schemas.ORDER_LINES).toDF("order_key", "part")
+    part = F.col("part").cast("string").alias("recording_msid")
+    return lookup(lines, orders, "order_key").select("user_id", part, "ts")
+
+
 def prepared_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
     """Prepare the splits of the data folder's logs, and return where they were written."""
     data, folder = DataFolder(spark, data_dir), output or new_folder(spark, "splits")

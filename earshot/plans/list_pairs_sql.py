@@ -11,7 +11,10 @@ GROUP BY user_id
 
 RANKED_LISTS = f"""
 WITH {MODEL}
-SELECT user_id, list(recording_msid ORDER BY list_pos) AS pred_music FROM reranked WHERE list_pos <= 100 GROUP BY user_id
+SELECT user_id, list(recording_msid ORDER BY list_pos) AS pred_music
+FROM reranked
+WHERE list_pos <= 100
+GROUP BY user_id
 """
 
 PAIR_GLOBAL_LIST = f"""

@@ -10,7 +10,7 @@ from earshot.operators import popularity
 from earshot.operators.audit import drop_copies
 from earshot.operators.evaluation import summarize, user_metric
 from earshot.operators.ratings import count_listens, held_out, only_split, split_ratings
-from earshot.plans.inputs import all_ratings, history_ratings, prepared_folder
+from earshot.plans.inputs import all_ratings, history_ratings, prepared_folder, purchase_log
 from earshot.session import concurrently
 from earshot.sources.scratch import materialize, new_folder
 from earshot.sources.tables import DataFolder
@@ -96,7 +96,8 @@ def duplicate_effect_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     def report(name: str) -> DataFrame:
         ratings = materialize(split_ratings(history if name == "raw" else materialize(drop_copies(history))))
         n_train = only_split(ratings, "train").agg(F.coalesce(F.sum("listen_count"), F.lit(0))).scalar()
-        return summarize(_held_out_results(ratings)).select(F.lit(name).alias("history_name"), n_train.alias("n_train"), "*")
+        labels = F.lit(name).alias("history_name"), n_train.alias("n_train")
+        return summarize(_held_out_results(ratings)).select(*labels, "*")
 
     raw, deduplicated = concurrently(spark, [partial(report, "raw"), partial(report, "deduplicated")])
     return raw.union(deduplicated)
@@ -105,7 +106,7 @@ def duplicate_effect_on_metrics(spark: SparkSession, data_dir: str) -> DataFrame
 def purchase_log_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same split and baseline on orders: do 100 popular parts predict what customers buy next?"""
     end = F.lit(PURCHASE_HISTORY_END).cast("timestamp_ntz")
-    history = materialize(DataFolder(spark, data_dir).purchases().where(F.col("ts") < end))
+    history = materialize(purchase_log(spark, data_dir).where(F.col("ts") < end))
     return summarize(_held_out_results(materialize(split_ratings(history)), PURCHASE_BETA))
 
 

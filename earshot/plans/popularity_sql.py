@@ -7,7 +7,9 @@ _BETAS = "[2, 4, 8, 16, 32, 64, 128, 256, 512, 1024, 2048, 4096]"
 _HISTORY_CHART = chart_of(f"({counts_of('interactions_train')})")
 
 _SWEEP = f"""{SPLITS}, {chart_of("train", _BETAS)},
-audience AS (SELECT unnest({_BETAS}) AS beta, split_name, user_id, count(*) AS t FROM ratings GROUP BY split_name, user_id),
+audience AS (
+    SELECT unnest({_BETAS}) AS beta, split_name, user_id, count(*) AS t FROM ratings GROUP BY split_name, user_id
+),
 hits AS (
     SELECT beta, split_name, user_id, list_pos AS h FROM ratings JOIN chart USING (recording_msid) WHERE list_pos <= 100
 ),

@@ -16,7 +16,7 @@ def item_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number those recordings from 0 in key order."""
+    """Number the recordings of the history and the test log from 0 in key order."""
     return full_dictionary(spark, data_dir)
 
 
@@ -51,8 +51,8 @@ def interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listen_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each split's encoded listen counts, the input of every factor model, with the dictionary."""
     counts, ids = ratings_and_dictionary(spark, data_dir, "train", "val", "test")
-    encoded = dictionary.encode_recordings(counts, ids).select("split_name", "user_id", "recording_intid", "listen_count")
-    return DataFolder(spark, output or new_folder(spark, "ratings")).write(ratings=encoded, recording_map=ids)["ratings"]
+    encoded, folder = ratings.encode_ratings(counts, ids), DataFolder(spark, output or new_folder(spark, "ratings"))
+    return folder.write(ratings=encoded, recording_map=ids)["ratings"]
 
 
 def interaction_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,7 +6,10 @@ ITEM_UNIVERSE = f"WITH {DICTIONARY} SELECT recording_msid FROM dictionary"
 
 ITEM_DICTIONARY = f"WITH {DICTIONARY} SELECT * FROM dictionary"
 
-USER_DICTIONARY = f"WITH {SPLITS} SELECT DISTINCT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_idx FROM train"
+USER_DICTIONARY = f"""
+WITH {SPLITS}
+SELECT DISTINCT user_id, dense_rank() OVER (ORDER BY user_id) - 1 AS user_idx FROM train
+"""
 
 ENCODE_ITEMS = f"""
 WITH {DICTIONARY}

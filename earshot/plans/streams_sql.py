@@ -33,7 +33,9 @@ GROUP BY ALL
 
 STREAM_POPULARITY_LIST = f"""
 WITH both_logs AS (
-    SELECT user_id, recording_msid FROM interactions_train UNION ALL SELECT user_id, recording_msid FROM interactions_feed
+    SELECT user_id, recording_msid FROM interactions_train
+    UNION ALL
+    SELECT user_id, recording_msid FROM interactions_feed
 ),
 ratings AS ({counts_of("both_logs")}),
 {chart_of("ratings")}

@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path is a single file rather than a folder."""
+    system, located = hadoop_path(spark, path)
+    return system.getFileStatus(located).isFile()
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileExistsError`` if any path exists, so that a job fails before its first write."""
     taken = [path for path in paths if exists(spark, path)]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earshot.operators.skew import lookup
 from earshot.sources import files
 from earshot.sources.scratch import write_table
 
@@ -67,17 +68,7 @@ class Store:
 
     def read(self, table: str, key: Sequence[str] = ()) -> DataFrame:
         """Scan a table. With ``key``, each key keeps only the rows of the last commit that wrote it."""
-        parts = [files.escape_glob(part) for part in self._required_parts(table)]
-        if not key or len(parts) == 1:
-            return self.spark.read.parquet(*parts)
-        reader = self.spark.read.schema(self.spark.read.parquet(parts[0]).schema)
-        scans = [reader.parquet(part).withColumn("_part", F.lit(number)) for number, part in enumerate(parts)]
-        # Only the changes are aggregated. The large first part is merely filtered against their keys.
-        newest = reduce(DataFrame.union, scans[1:]).groupBy(*key).agg(F.max("_part").alias("_part"))
-        superseded = [F.col(f"kept.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in key]
-        superseded.append(F.col("kept._part") < F.col("newest._part"))
-        rows = reduce(DataFrame.union, scans).alias("kept")
-        return rows.join(newest.alias("newest"), superseded, "left_anti").drop("_part")
+        return _read_parts(self.spark, self._required_parts(table), key)
 
     def read_or_empty(self, table: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
         """Scan the columns of ``schema`` from a table, which reads as empty until it is first written."""
@@ -111,20 +102,33 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Add rows to the table. Earlier parts are left alone, unless ``compact`` allows merging them."""
-        written = write_table(rows, files.join(self.folder, f"{table}.changes"))
-        if compact and self._is_fragmented(table):
-            self.replace(table, self.store.read(table).unionByName(written))
+        written = write_table(rows, self._changes_path(table))
+        if compact:
+            self._compact(table, key=())
         return written
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Replace all rows of the keys in ``rows``. Read the table with the same ``key``."""
         written = self.append(table, rows)
-        if self._is_fragmented(table):
-            stored = self.store.read(table, key)
-            keys = written.select(*key).distinct()
-            kept = stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in key], "left_anti")
-            self.replace(table, kept.unionByName(written))
+        self._compact(table, key)
         return written
 
-    def _is_fragmented(self, table: str) -> bool:
-        return len(self.store.parts(table)) >= MAX_PARTS
+    def _changes_path(self, table: str) -> str:
+        return files.join(self.folder, f"{table}.changes")
+
+    def _compact(self, table: str, key: Sequence[str]) -> None:
+        earlier = self.store.parts(table)
+        if len(earlier) >= MAX_PARTS:
+            self.replace(table, _read_parts(self.store.spark, [*earlier, self._changes_path(table)], key))
+
+
+def _read_parts(spark: SparkSession, parts: Sequence[str], key: Sequence[str]) -> DataFrame:
+    paths = [files.escape_glob(part) for part in parts]
+    if not key or len(paths) == 1:
+        return spark.read.parquet(*paths)
+    reader = spark.read.schema(spark.read.parquet(paths[0]).schema)
+    scans = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
+    # Only the changes are aggregated. The large first part is merely filtered against their keys.
+    newest = reduce(DataFrame.union, scans[1:]).groupBy(*key).agg(F.max("_part").alias("_newest"))
+    rows = lookup(reduce(DataFrame.union, scans), newest, key, "left", null_safe=True)
+    return rows.where(F.col("_part") == F.coalesce("_newest", F.lit(0))).drop("_part", "_newest")

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.session import concurrently
@@ -74,12 +73,3 @@ class DataFolder:
     def candidate_lists(self) -> DataFrame:
         """Ranked lists that outside recommenders handed in."""
         return self.read("candidate_lists", schemas.CANDIDATE_LISTS)
-
-    def purchases(self) -> DataFrame:
-        """Order lines in the shape of a listening log: customers are users and parts are recordings."""
-        orders, lines = self.read("orders", schemas.ORDERS), self.read("lineitem", schemas.ORDER_LINES)
-        return lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
-            F.col("o_custkey").alias("user_id"),
-            F.col("l_partkey").cast("string").alias("recording_msid"),
-            F.col("o_orderdate").alias("ts"),
-        )

@@ -26,7 +26,16 @@ _starting = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or one file, with the feed's declared schema."""
+    """Stream the Parquet files that arrive in a folder, or one file, with the feed's declared schema.
+
+    Spark would read a missing column as nulls, so files that are there already are checked first.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"no feed at {path}")
+    if files.is_file(spark, path) or files.find(spark, path, "[^_.]*"):
+        missing = set(schemas.FEED.names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise schemas.SchemaError(f"{path}: missing {', '.join(sorted(missing))}")
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     # Spark streams a single file only through a pattern. This one matches the file or the folder alike.

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from earshot.columns import LISTEN, PAIR
 from earshot.operators.audit import is_incomplete
 from earshot.operators.dictionary import catalog_of, encode_recordings
 from earshot.operators.ratings import timed_counts
 from earshot.operators.skew import join_null_safe
+from earshot.sources import schemas
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Commit
 from earshot.streaming.feed import first_sightings, start_commits, start_writer
@@ -18,7 +20,7 @@ from earshot.streaming.feed import first_sightings, start_commits, start_writer
 LATE_AFTER_HOURS = 24
 
 AUDIT_SCHEMA = "received_day date, n_rows long, null_rows long, duplicate_rows long, late_rows long, future_rows long"
-ENCODED_SCHEMA = "user_id long, recording_msid string, ts timestamp_ntz, received_at timestamp_ntz, recording_intid long"
+ENCODED_SCHEMA = StructType([*schemas.FEED, schemas.DICTIONARY["recording_intid"]])
 RATINGS_SCHEMA = "user_id long, recording_msid string, listen_count long, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
 
@@ -65,10 +67,11 @@ def _audit(batch: DataFrame, commit: Commit) -> None:
     )
     originals = _record_originals(batch, commit)
     credited = originals.select("received_day", F.lit(-1).alias("duplicate_rows"))
-    displaced = originals.select(F.col("displaced_day").alias("received_day"), F.lit(1).alias("duplicate_rows")).dropna()
-    parts = [commit.store.read_or_empty("audit", AUDIT_SCHEMA), counts, credited, displaced]
+    displaced = originals.select("displaced_day", F.lit(1)).dropna()
+    parts = [commit.store.read_or_empty("audit", AUDIT_SCHEMA), counts, credited.union(displaced)]
     changes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    commit.replace("audit", changes.groupBy("received_day").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]))
+    totals = [F.sum(name).alias(name) for name in counts.drop("received_day").columns]
+    commit.replace("audit", changes.groupBy("received_day").agg(*totals))
 
 
 def _record_originals(batch: DataFrame, commit: Commit) -> DataFrame:

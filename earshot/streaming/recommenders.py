@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.columns import LIST_LENGTH, PAIR
-from earshot.models.warp import DEFAULT_SETTING, ENTITY, WarpSetting, WarpTrainer, initial_state
+from earshot.models.settings import WarpSetting
+from earshot.models.warp import DEFAULT_SETTING, ENTITY, WarpTrainer, initial_state
 from earshot.operators.ratings import distinct_pairs, identified
 from earshot.operators.skew import join_null_safe, unseen_rows
 from earshot.operators.submissions import OWNER, top_picks
@@ -18,7 +19,9 @@ from earshot.streaming.feed import first_sightings, start_commits
 PRECISION_SCHEMA = "model_name string, n_users long, n_hits long, precision_at_100 double"
 
 
-def start_precision_tracking(feed: DataFrame, hand_ins: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_precision_tracking(
+    feed: DataFrame, hand_ins: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``precision`` current: per recommender, the share of its first 100 entries that users have played.
 
     A user counts from their first listen, and a recording hits once. The lists are fixed at the first start.
@@ -30,14 +33,16 @@ def start_precision_tracking(feed: DataFrame, hand_ins: DataFrame, output: str,
             owners = hand_ins.select(*OWNER).distinct()
             first.replace("entries", top_picks(hand_ins).unionByName(owners, allowMissingColumns=True))
     entries = store.read("entries")
-    sightings = identified(feed).select("user_id", F.explode(F.array("recording_msid", F.lit(None))).alias("recording_msid"))
+    recording_or_null = F.explode(F.array("recording_msid", F.lit(None))).alias("recording_msid")
+    sightings = identified(feed).select("user_id", recording_or_null)
 
     def add(new: DataFrame, commit: Commit) -> None:
         counts = F.count_if(F.isnull("recording_msid")).alias("n_users"), F.count("recording_msid").alias("n_hits")
         added = join_null_safe(entries, new, PAIR, "left_semi").groupBy("model_name").agg(*counts)
         both = store.read_or_empty("precision", added.schema).union(added)
         totals = both.groupBy("model_name").agg(F.sum("n_users").alias("n_users"), F.sum("n_hits").alias("n_hits"))
-        commit.replace("precision", totals.withColumn("precision_at_100", F.col("n_hits") / (LIST_LENGTH * F.col("n_users"))))
+        precision = F.col("n_hits") / (LIST_LENGTH * F.col("n_users"))
+        commit.replace("precision", totals.withColumn("precision_at_100", precision))
 
     return start_commits(first_sightings(sightings), output, add, every)
 

@@ -9,6 +9,12 @@ from earshot.session import build_session
 from earshot.sources.scratch import scratch_scope
 from tests import datasets
 
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 # With these limits, small tables take the paths meant for large ones: heavy keys, many blocks, no broadcasts.
 STRAINED_SETTINGS = {
     "spark.earshot.heavyKeyRows": "60",
@@ -23,8 +29,7 @@ STRAINED_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     with scratch_scope(session):
         yield session

@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -68,10 +67,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         assert _plain_type(actual[name].type) == _plain_type(expected[name].type), name
-        wanted = expected[name].to_pylist()
-        if pa.types.is_floating(actual[name].type):
-            wanted = pytest.approx(wanted, rel=1e-9, abs=1e-12)
-        assert actual[name].to_pylist() == wanted, name
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            assert found.is_null().to_pylist() == wanted.is_null().to_pylist(), name
+            np.testing.assert_allclose(found.drop_null(), wanted.drop_null(), rtol=1e-9, atol=1e-12, err_msg=name)
+        else:
+            assert found.to_pylist() == wanted.to_pylist(), name
 
 
 def stop_at_call(function: Callable, number: int) -> Callable:

@@ -65,15 +65,18 @@ def test_large_estimates_ignore_repeats_and_row_order(spark):
     log = spark.range(200_000).selectExpr(
         "id DIV 3 AS user_id", "string(id DIV 50) AS recording_msid", "TIMESTAMP_NTZ '2024-01-01' AS ts"
     )
-    plain, shuffled = (sketches.estimate_profile(rows).drop("n_listens") for rows in (log.coalesce(1), log.union(log).repartition(7)))
+    plain = sketches.estimate_profile(log.coalesce(1)).drop("n_listens")
+    shuffled = sketches.estimate_profile(log.union(log).repartition(7)).drop("n_listens")
     assert bag(plain) == bag(shuffled)
-    assert plain.first()[1:] == pytest.approx((66_667, 4000, 200_000), rel=0.03)
+    n_pairs = len({(number // 3, number // 50) for number in range(200_000)})
+    assert plain.first()[1:] == pytest.approx((66_667, 4000, n_pairs), rel=0.03)
 
 
 def test_activity_quantiles(case):
     values = {name: sorted(value for (value,) in sql_rows(case[1], statement)) for name, statement in MEASURES.items()}
     rows = estimates.approx_activity_quantiles(*case).collect()
-    assert bag(row[:2] for row in rows) == bag((name, pct) for name in values if values[name] for pct in sketches.PERCENTS)
+    expected = [(name, pct) for name in values if values[name] for pct in (10, 25, 50, 75, 90, 99)]
+    assert bag(row[:2] for row in rows) == bag(expected)
     for name, pct, n_values, estimate in rows:
         assert n_values == len(values[name])
         assert stands_near(estimate, values[name], pct * n_values / 100, 1 + n_values / 1000)

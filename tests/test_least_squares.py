@@ -5,7 +5,9 @@ import pytest
 
 from earshot.jobs.als import continue_training
 from earshot.models.factors import FactorModel
-from earshot.models.least_squares import AlsSetting, Packing, SideSolver
+from earshot.models.least_squares import SideSolver
+from earshot.models.packing import Packing
+from earshot.models.settings import AlsSetting
 from earshot.operators.ratings import count_listens
 from earshot.plans.als import als_warm_start
 from earshot.plans.imported_model import fold_in_new_users
@@ -34,7 +36,7 @@ def test_one_solve_equals_the_dense_solution_for_every_setting(any_session, awkw
     ratings = materialize(count_listens(DataFolder(any_session, awkward_dir).history()))
     users, keys, counts = dense_counts(ratings.collect())
     traits = np.random.default_rng(0).normal(size=(len(keys), n_factors))
-    packing = Packing([AlsSetting(n_factors, 0.001, 1000), AlsSetting(n_factors, 1000, 0.001), AlsSetting(n_factors, 1, 0)])
+    packing = Packing([AlsSetting(n_factors, reg, alpha) for reg, alpha in ((0.001, 1000), (1000, 0.001), (1, 0))])
     fixed = frame(any_session, zip(keys, traits.tolist()), "recording_msid string, features array<double>")
 
     solved = SideSolver(ratings, "user_id", packing).solve(materialize(packing.pack(fixed, "recording_msid")))

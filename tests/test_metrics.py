@@ -29,7 +29,7 @@ WORKED = [
 def test_worked_examples(spark):
     pairs = frame(spark, [(user, *case[:2]) for user, case in enumerate(WORKED)], PAIRS)
     hits, n_relevant = metrics.hit_positions(F.col("pred_music"), F.col("true_music")), F.size("true_music")
-    values = [metrics.average_precision(hits, n_relevant), metrics.ndcg(hits, n_relevant, 3), metrics.precision(hits, 3)]
+    values = metrics.average_precision(hits, n_relevant), metrics.ndcg(hits, n_relevant, 3), metrics.precision(hits, 3)
     for user, *found in pairs.select("user_id", *values).collect():
         assert found == pytest.approx(WORKED[user][2:], abs=1e-6)
 

@@ -54,5 +54,5 @@ def test_counting_reads_two_columns_and_filters_in_the_scan(spark, sample_dir):
 
 
 def test_top_k_is_cut_before_the_shuffle(spark):
-    scored = spark.range(100).selectExpr("id DIV 7 AS user_id", "id AS recording_intid", "-id AS score")
+    scored = spark.range(10_000).selectExpr("id DIV 7 AS user_id", "id AS recording_intid", "-id AS score")
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(top_by_score(scored)))

@@ -19,7 +19,8 @@ def largest_partition(rows):
 
 
 def skewed_facts(spark):
-    return spark.range(3000, numPartitions=6).selectExpr("CASE WHEN id < 2000 THEN 1 WHEN id < 2500 THEN id END AS key", "id")
+    key = "CASE WHEN id < 2000 THEN 1 WHEN id < 2500 THEN id END AS key"
+    return spark.range(3000, numPartitions=6).selectExpr(key, "id")
 
 
 def test_train_ratings_of_the_tiny_history(spark):

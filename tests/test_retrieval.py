@@ -36,7 +36,8 @@ def share_of_good_entries(model, lists, k):
     rows, scores, good = sorted(lists.collect()), all_scores(model), 0
     assert [row[:2] for row in rows] == [(user, place) for user in sorted(scores) for place in range(1, k + 1)]
     for start in range(0, len(rows), k):
-        entries, own = [(-row.score, row.recording_msid) for row in rows[start : start + k]], scores[rows[start].user_id]
+        entries = [(-row.score, row.recording_msid) for row in rows[start : start + k]]
+        own = scores[rows[start].user_id]
         assert entries == sorted({(-own[key], key) for _, key in entries})
         kth_best = sorted(own.values())[-k]
         good += sum(own[key] >= kth_best for _, key in entries)

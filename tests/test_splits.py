@@ -37,7 +37,12 @@ def split_by_hand(rows):
 
 
 def test_cuts_of_the_tiny_history(spark):
-    expected = [(1, 7, 3, day(7), day(8)), (2, 3, 2, day(1), day(2)), (3, 2, 1, day(2), day(2)), (4, 0, 1, None, day(5))]
+    expected = [
+        (1, 7, 3, day(7), day(8)),
+        (2, 3, 2, day(1), day(2)),
+        (3, 2, 1, day(2), day(2)),
+        (4, 0, 1, None, day(5)),
+    ]
     assert bag(user_cuts(split_by_time(frame(spark, TINY_HISTORY)))) == bag(expected)
 
 

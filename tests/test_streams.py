@@ -57,6 +57,13 @@ def test_restarts_replays_and_reversed_arrival_do_not_matter(spark, tmp_path, ou
     assert_same_table(query(spark, data_dir, output).toArrow(), run_sql(data_dir, sql_of(query)))
 
 
+def test_a_missing_or_malformed_feed_is_refused(spark, tiny_dir):
+    with pytest.raises(FileNotFoundError):
+        read_feed(spark, f"{tiny_dir}/elsewhere")
+    with pytest.raises(schemas.SchemaError, match="missing received_at"):
+        read_feed(spark, f"{tiny_dir}/interactions_train.parquet")
+
+
 def test_a_running_stream_reports_each_unknown_recording_once(spark, tmp_path, output):
     data_dir = write_folder(tmp_path / "data", interactions_feed=[(1, "new", None, day(1)), (1, None, None, day(1))])
     feed = read_feed(spark, f"{data_dir}/interactions_feed.parquet", files_per_batch=1)
@@ -73,7 +80,8 @@ def test_a_running_stream_reports_each_unknown_recording_once(spark, tmp_path, o
 
 
 def test_warp_training_adds_newcomers_and_takes_each_batch_once(spark, tmp_path, output):
-    data_dir = write_folder(tmp_path / "data", interactions_train=TINY_HISTORY, interactions_feed=[(8, "a", None, day(1))])
+    first_rows = [(8, "a", None, day(1))]
+    data_dir = write_folder(tmp_path / "data", interactions_train=TINY_HISTORY, interactions_feed=first_rows)
     before = {tuple(row[:2]): row for row in streams.stream_warp_update(spark, data_dir, output).collect()}
 
     forget_last_batch(output)

@@ -8,7 +8,8 @@ from earshot.jobs.warp import select_epoch
 from earshot.models import warp
 from earshot.models.factors import FactorModel
 from earshot.models.protocols import match_catalog
-from earshot.models.warp import WarpSetting, WarpTrainer, fit_warp
+from earshot.models.settings import WarpSetting
+from earshot.models.warp import WarpTrainer, fit_warp
 from earshot.operators.evaluation import summarize
 from earshot.operators.ratings import count_listens, only_split
 from earshot.plans import warp as queries
