@@ -12,7 +12,7 @@ from earshot.functions.vectors import dot, is_usable
 from earshot.operators.skew import lookup
 from earshot.session import concurrently
 from earshot.sources import files
-from earshot.sources.scratch import materialize, write_table
+from earshot.sources.scratch import materialize, release, write_table
 
 SIDES = ("users", "recordings")
 
@@ -52,6 +52,11 @@ class FactorModel:
         writes = [partial(materialize, getattr(self, side)) for side in SIDES]
         return FactorModel(*concurrently(self.users.sparkSession, writes), self.n_factors)
 
+    def release(self) -> None:
+        """Remove the scratch tables of a materialized model that nothing will read again."""
+        release(self.users)
+        release(self.recordings)
+
     @property
     def item(self) -> str:
         """The column that identifies this model's recordings."""

@@ -93,7 +93,9 @@ class WarpTrainer:
         capacity = block_capacity(spark, 32 * setting.n_factors + 200)
         n_blocks = count_blocks(math.ceil(n_pairs / setting.steps_per_epoch), capacity)
         self._n_pools = max(1, math.ceil(n_recordings / capacity), min(n_blocks, n_recordings // MIN_POOL))
-        self._blocks_per_pool = math.ceil(n_blocks / self._n_pools)
+        # With few pairs and a large catalog, a step needs only some of the pools.
+        self._n_used = min(self._n_pools, n_blocks)
+        self._n_blocks = self._n_used * math.ceil(n_blocks / self._n_used)
 
     def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
         """Visit every pair once and return the new state. A scratch table given as ``state`` is used up."""
@@ -109,34 +111,38 @@ class WarpTrainer:
 
     def _changes(self, state: DataFrame, epoch: int, step: int) -> DataFrame:
         """Train every block on its share of the step's pairs, and sum ``push`` and ``added`` per entity."""
-        setting, n_pools, n_blocks = self._setting, self._n_pools, self._n_pools * self._blocks_per_pool
-        salt = F.lit(f"{setting.seed}/{epoch}/{step}")
-        # Each pair of a heavy user goes to its recording's pool, which spreads that user over all pools.
-        pool = bucket(n_pools, "recording", salt)
-        own_block = bucket(n_blocks, salt, "user")
-        block = F.when(is_among("user", self._heavy_users), own_block - own_block % n_pools + pool).otherwise(own_block)
+        setting, salt = self._setting, F.lit(f"{self._setting.seed}/{epoch}/{step}")
         trains = bucket(setting.steps_per_epoch, "user", "recording", F.lit(f"{setting.seed}/{epoch}")) == step
         # Pairs of other steps come along if their recording is in the pool, so that it is not drawn as unheard.
-        placed = self._pairs.withColumns({"block": block, "trains": trains, "in_pool": block % n_pools == pool})
-        pairs = placed.where(F.col("trains") | F.col("in_pool"))
-
-        entities = placed.where("trains").select("block", "in_pool", F.inline(_both_entities()))
-        wanted = entities.where((F.col("side") == "user") | ~F.col("in_pool")).select("block", *ENTITY).distinct()
-        pool_blocks = F.sequence(bucket(n_pools, "key", salt), F.lit(n_blocks - 1), F.lit(n_pools))
-        pools = state.where(F.col("side") == "recording").withColumn("block", F.explode(pool_blocks))
-        vectors = (
-            state.join(wanted, ENTITY)
-            .withColumn("in_pool", F.lit(False))
-            .unionByName(pools.withColumn("in_pool", F.lit(True)))
-        )
+        pairs = self._place_pairs(salt).withColumn("trains", trains).where(F.col("trains") | F.col("in_pool"))
+        vectors = self._place_vectors(state, pairs.where("trains"), salt)
 
         def train(block_pairs: pa.Table, block_vectors: pa.Table) -> pa.Table:
             random = np.random.default_rng([setting.seed, epoch, step, block_vectors["block"][0].as_py()])
             return _train_block(block_pairs, block_vectors, setting, random)
 
-        schema = f"side string, key {sql_type(state, 'key')}, push array<double>, added array<double>"
+        schema = f"side string, key {sql_type(state, 'key')}, push array<float>, added array<float>"
         sums = [elementwise(f"sum({name}[{{i}}])", self._width).alias(name) for name in ("push", "added")]
-        return apply_to_blocks(pairs, vectors, n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
+        return apply_to_blocks(pairs, vectors, self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
+
+    def _place_pairs(self, salt: Column) -> DataFrame:
+        """Give each pair its user's ``block``, and tell whether its recording is ``in_pool`` there.
+
+        Blocks take the pools in turn. A heavy user's pairs each go to a block with their recording's pool.
+        """
+        n_used, pool = self._n_used, bucket(self._n_pools, "recording", salt)
+        own = bucket(self._n_blocks, salt, "user")
+        block = F.when(is_among("user", self._heavy_users), own - own % n_used + pool % n_used).otherwise(own)
+        return self._pairs.withColumn("block", block).withColumn("in_pool", F.col("block") % n_used == pool)
+
+    def _place_vectors(self, state: DataFrame, training: DataFrame, salt: Column) -> DataFrame:
+        """Copy to each ``block`` its pool and the other vectors that its training pairs need, each once."""
+        entities = training.select("block", "in_pool", F.inline(_both_entities()))
+        wanted = entities.where((F.col("side") == "user") | ~F.col("in_pool")).select("block", *ENTITY).distinct()
+        pool = bucket(self._n_pools, "key", salt)
+        pools = state.where((F.col("side") == "recording") & (pool < self._n_used)).withColumn("in_pool", F.lit(True))
+        copies = pools.withColumn("block", F.explode(F.sequence(pool, F.lit(self._n_blocks - 1), F.lit(self._n_used))))
+        return state.join(wanted, ENTITY).withColumn("in_pool", F.lit(False)).unionByName(copies)
 
 
 def _move(changed: DataFrame, width: int) -> DataFrame:
@@ -177,8 +183,10 @@ def _train_block(pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, rando
 
     touched = np.flatnonzero((squares != old_squares).any(axis=1))
     push = (weights - old_weights) * (np.sqrt(old_squares) + np.sqrt(squares))
-    changes = vectors.select(ENTITY).take(touched).append_column("push", from_matrix(push[touched]))
-    return changes.append_column("added", from_matrix((squares - old_squares)[touched]))
+    changes = vectors.select(ENTITY).take(touched)
+    for name, values in (("push", push), ("added", squares - old_squares)):
+        changes = changes.append_column(name, from_matrix(values[touched].astype(np.float32)))
+    return changes
 
 
 def _gradients(

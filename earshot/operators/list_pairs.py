@@ -1,8 +1,8 @@
-"""The one-row-per-user exchange format: ``pred_music`` beside ``true_music``, both arrays.
+"""Lists and truth as arrays: ``pred_music`` beside ``true_music``.
 
-Spark's ``RankingEvaluator`` and most outside tools expect this shape. ``true_music`` holds all of
-a user's distinct recordings in one value, so use it for export. The jobs themselves evaluate
-through ``earshot.operators.evaluation``, which builds no such array.
+Spark's ``RankingEvaluator`` and most outside tools expect one such row per user, which
+``relevant_sets`` provides for export. Inside the library, use ``relevant_pieces`` or
+``earshot.operators.evaluation``, where no value grows with a user's history.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH, NDCG_CUTOFF, item_column
 from earshot.functions import metrics
+from earshot.functions.hashing import bucket
+from earshot.operators.ratings import identified
+from earshot.operators.skew import pieces_per_key
 
 
 def relevant_sets(ratings: DataFrame) -> DataFrame:
@@ -19,6 +22,14 @@ def relevant_sets(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(item_column(ratings))).alias("true_music"))
 
 
+def relevant_pieces(log: DataFrame) -> DataFrame:
+    """Gather each user's distinct recordings like ``relevant_sets``, but into arrays of bounded size.
+
+    A heavy user's recordings are hashed into several rows, told apart by ``piece``. Others have only piece 0.
+    """
+    return _gather(log, _count_pieces(log))
+
+
 def fold_lists(lists: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Fold ranked rows into the array ``pred_music``, best first. Without ``by`` there is exactly one row."""
     entries = F.sort_array(F.collect_list(F.struct("list_pos", F.col(item_column(lists)).alias("item"))))
@@ -26,13 +37,16 @@ def fold_lists(lists: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
 
 
 def pair_with_shared_list(relevant: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Give every user of ``relevant_sets`` the one list whose ranked rows are given."""
-    return relevant.select("user_id", fold_lists(ranked, by=()).scalar().alias("pred_music"), "true_music")
+    """Put one list, given as ranked rows, beside every ``true_music``."""
+    shared = fold_lists(ranked, by=()).scalar().alias("pred_music")
+    return relevant.select(*relevant.drop("true_music").columns, shared, "true_music")
 
 
-def pair_with_user_lists(relevant: DataFrame, lists: DataFrame) -> DataFrame:
-    """Put each user's own ``pred_music`` beside their ``true_music``. Users lacking either leave."""
-    return lists.join(relevant, "user_id")
+def pair_with_user_lists(lists: DataFrame, log: DataFrame) -> DataFrame:
+    """Put each user's own ``pred_music`` beside each of their ``relevant_pieces``. Users lacking either leave."""
+    n_pieces = _count_pieces(log)
+    copies = lists.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    return copies.join(_gather(log, n_pieces), ["user_id", "piece"])
 
 
 def mean_average_precision(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,6 +64,16 @@ def mean_precision(pairs: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = (
     return pairs.groupBy(*by).agg(F.avg(metrics.precision(_hits(), k)).alias(f"precision_at_{k}"))
 
 
+def _count_pieces(log: DataFrame) -> Column:
+    n_pieces = pieces_per_key(identified(log), "user_id")
+    return F.lit(1) if n_pieces is None else n_pieces
+
+
+def _gather(log: DataFrame, n_pieces: Column) -> DataFrame:
+    pieces = identified(log).groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
+    return pieces.agg(F.sort_array(F.collect_set("recording_msid")).alias("true_music"))
+
+
 def _hits() -> Column:
     return metrics.hit_positions(F.col("pred_music"), F.col("true_music"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH, PAIR, item_column
+from earshot.functions.vectors import constant_array
 from earshot.operators.evaluation import match_lists
 from earshot.operators.ordering import number_rows, top_by_score, top_per_group
 from earshot.operators.ratings import count_listens
@@ -104,32 +105,34 @@ def backtest_by_month(log: DataFrame, beta: int = DEFAULT_BETA, k: int = LIST_LE
 
     Returns a result per user and ``month_start``, for every month with listens but the first.
     """
-    dated = log.where(F.isnotnull("ts")).withColumn("month_start", F.trunc(F.col("ts").cast("date"), "month"))
-    monthly = materialize(count_listens(dated, ["month_start"]))
-    # One value per calendar month, whatever the size of the log.
-    months = sorted(row.month_start for row in monthly.select("month_start").distinct().collect())
-    later_months = F.lit(months[1:]).cast("array<date>")
+    # A month goes by the day number of its first day, which unlike a Python date holds any year.
+    month = F.unix_date(F.trunc(F.col("ts").cast("date"), "month"))
+    monthly = materialize(count_listens(log.where(F.isnotnull("ts")).withColumn("month", month), ["month"]))
+    # The calendar, not the log, bounds both this list and the broadcast of k rows per month.
+    months = sorted(row.month for row in monthly.select("month").distinct().collect())
+    later_months = constant_array(months[1:], "int")
     # Only the best k of the scores that hold over the same span of months can reach a list.
     spans = top_by_score(with_score(_running_plays(monthly), beta), k, by=["since", "until"])
-    served = F.filter(later_months, lambda month: (month > F.col("since")) & (month <= F.coalesce("until", month)))
-    lists = top_by_score(spans.withColumn("month_start", F.explode(served)), k, by=["month_start"])
-    entries = F.broadcast(lists.select("month_start", "list_pos", "recording_msid"))
-    return match_lists(entries, monthly.where(F.array_contains(later_months, F.col("month_start"))), ["month_start"])
+    served = F.filter(later_months, lambda later: (later > F.col("since")) & (later <= F.coalesce("until", later)))
+    lists = top_by_score(spans.withColumn("month", F.explode(served)), k, by=["month"])
+    entries = F.broadcast(lists.select("month", "list_pos", "recording_msid"))
+    results = match_lists(entries, monthly.where(F.col("month") > min(months, default=0)), ["month"])
+    return results.withColumn("month_start", F.date_from_unix_date("month")).drop("month")
 
 
 def _running_plays(monthly: DataFrame) -> DataFrame:
     """Total each recording's plays through every month it was heard (``since``), up to the next (``until``)."""
-    listens = monthly.select("recording_msid", "month_start", "listen_count", F.lit(0).alias("is_first"))
-    firsts = monthly.groupBy(*PAIR).agg(F.min("month_start").alias("month_start"), F.lit(1).alias("is_first"))
-    in_time = Window.partitionBy("recording_msid").orderBy("month_start")
+    listens = monthly.select("recording_msid", "month", "listen_count", F.lit(0).alias("is_first"))
+    firsts = monthly.groupBy(*PAIR).agg(F.min("month").alias("month"), F.lit(1).alias("is_first"))
+    in_time = Window.partitionBy("recording_msid").orderBy("month")
     return (
         listens.unionByName(firsts.drop("user_id"), allowMissingColumns=True)
-        .groupBy("recording_msid", "month_start")
+        .groupBy("recording_msid", "month")
         .agg(F.sum("listen_count").alias("listens"), F.sum("is_first").alias("listeners"))
         .select(
             "recording_msid",
-            F.col("month_start").alias("since"),
-            F.lead("month_start").over(in_time).alias("until"),
+            F.col("month").alias("since"),
+            F.lead("month").over(in_time).alias("until"),
             F.sum("listens").over(in_time).alias("listens"),
             F.sum("listeners").over(in_time).alias("listeners"),
         )

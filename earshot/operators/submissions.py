@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH
 from earshot.functions import metrics
-from earshot.functions.hashing import bucket
 from earshot.operators.evaluation import summarize, user_metric
+from earshot.operators.list_pairs import pair_with_user_lists
 from earshot.operators.ordering import top_per_group
-from earshot.operators.ratings import distinct_pairs, identified
-from earshot.operators.skew import pieces_per_key
+from earshot.operators.ratings import distinct_pairs
 
 OWNER = ["model_name", "user_id"]
 CUTOFFS = (1, 5, 10, 20, 50, 100)
@@ -41,22 +40,11 @@ def top_picks(hand_ins: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def match_submissions(hand_ins: DataFrame, log: DataFrame) -> DataFrame:
     """Find the hits of each newest list in a log, for users who have both a list and a listen.
 
-    Lists stay arrays and meet their user's recordings in one join. A heavy user's recordings are
-    first hashed into pieces of bounded size, and that user's lists are copied to each piece.
+    Lists stay arrays and meet their user's recordings in one join, so their entries are never shuffled as rows.
     """
-    listens = identified(log)
-    n_pieces = pieces_per_key(listens, "user_id")
-    if n_pieces is None:
-        n_pieces = F.lit(1)
-    pieces = listens.groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
-    played = pieces.agg(F.collect_set("recording_msid").alias("played"))
-    copies = newest_lists(hand_ins).withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    hits = F.collect_list(metrics.hit_positions(F.col("pred_music"), F.col("played")))
-    return (
-        copies.join(played, ["user_id", "piece"])
-        .groupBy(*OWNER)
-        .agg(F.sum(F.size("played")).alias("n_relevant"), F.sort_array(F.flatten(hits)).alias("hits"))
-    )
+    hits = F.flatten(F.collect_list(metrics.hit_positions(F.col("pred_music"), F.col("true_music"))))
+    per_list = pair_with_user_lists(newest_lists(hand_ins), log).groupBy(*OWNER)
+    return per_list.agg(F.sum(F.size("true_music")).alias("n_relevant"), F.sort_array(hits).alias("hits"))
 
 
 def metrics_by_cutoff(results: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:

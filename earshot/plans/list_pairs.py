@@ -1,4 +1,4 @@
-"""Queries that export lists and truth as arrays, one row per user, for outside evaluation tools."""
+"""Queries that export lists and truth as arrays, for outside evaluation tools."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,8 @@ from earshot.sources.tables import DataFolder
 
 
 def relevant_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the recordings that each user played in the test log."""
-    return list_pairs.relevant_sets(count_listens(DataFolder(spark, data_dir).test()))
+    """Gather the recordings that each user played in the test log, in several pieces for a heavy user."""
+    return list_pairs.relevant_pieces(DataFolder(spark, data_dir).test())
 
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def pair_global_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each recommender's newest list beside what its user played in the test log."""
-    lists = newest_lists(DataFolder(spark, data_dir).candidate_lists())
-    return list_pairs.pair_with_user_lists(relevant_sets(spark, data_dir), lists)
+    data = DataFolder(spark, data_dir)
+    return list_pairs.pair_with_user_lists(newest_lists(data.candidate_lists()), data.test())
 
 
 def evaluation_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The array exports in DuckDB SQL."""
+"""The array exports in DuckDB SQL. The ``WHOLE_`` statements give a result once each user's pieces are merged."""
 
 from earshot.plans.inputs_sql import DICTIONARY, MODEL, NEWEST_LISTS, SPLITS, chart_of, counts_of
 from earshot.plans.popularity_sql import POPULAR_ITEMS
 
-RELEVANT_SETS = f"""
+WHOLE_RELEVANT_SETS = f"""
 SELECT user_id, list(recording_msid ORDER BY recording_msid) AS true_music
 FROM ({counts_of("interactions_test")})
 GROUP BY user_id
@@ -17,16 +17,16 @@ WHERE list_pos <= 100
 GROUP BY user_id
 """
 
-PAIR_GLOBAL_LIST = f"""
+WHOLE_GLOBAL_LIST_PAIRS = f"""
 SELECT user_id,
     (SELECT coalesce(list(recording_msid ORDER BY list_pos), []) FROM ({POPULAR_ITEMS})) AS pred_music,
     true_music
-FROM ({RELEVANT_SETS})
+FROM ({WHOLE_RELEVANT_SETS})
 """
 
-PAIR_USER_LISTS = f"""
+WHOLE_USER_LIST_PAIRS = f"""
 WITH {NEWEST_LISTS}
-SELECT user_id, model_name, pred_music, true_music FROM newest JOIN ({RELEVANT_SETS}) USING (user_id)
+SELECT user_id, model_name, pred_music, true_music FROM newest JOIN ({WHOLE_RELEVANT_SETS}) USING (user_id)
 """
 
 EVALUATION_PAIRS = f"""

@@ -14,7 +14,7 @@ from earshot.sources import schemas
 from earshot.sources.scratch import new_folder
 from earshot.sources.store import Store
 from earshot.sources.tables import FEED, DataFolder
-from earshot.streaming import charts, listens, recommenders
+from earshot.streaming import audit, charts, listens, recommenders
 from earshot.streaming.feed import read_feed
 
 
@@ -44,15 +44,15 @@ def stream_listen_counts(spark: SparkSession, data_dir: str, output: str | None
 def stream_daily_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count incomplete, repeated, late and future-dated rows per day of arrival."""
     _, feed, store = _open(spark, data_dir, output)
-    listens.start_daily_audit(feed, store.root).awaitTermination()
-    return store.read_or_empty("audit", listens.AUDIT_SCHEMA)
+    audit.start_daily_audit(feed, store.root).awaitTermination()
+    return store.read_or_empty("audit", audit.AUDIT_SCHEMA)
 
 
 def stream_popularity_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the popular top 100 current, starting from the history."""
     data, feed, store = _open(spark, data_dir, output)
     charts.start_running_chart(feed, data.history(), store.root).awaitTermination()
-    return store.read("list")
+    return store.read_or_empty("list", charts.LIST_SCHEMA)
 
 
 def stream_daily_popularity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,12 @@ Each named change goes into a folder of its own and counts only once its marker
 
 Nothing is renamed, overwritten or removed, so this holds on object stores too. A stopped job
 leaves an unmarked folder, which readers ignore. One application at a time may write to a store.
+Its threads may commit side by side, provided that they change different tables.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -51,16 +52,24 @@ class Store:
         if not re.fullmatch(r"[\w.+=-]+", name):
             raise ValueError(f"commit name {name!r} may hold only letters, digits and _ . + = -")
         number = max((int(folder.partition(".")[0]) for folder in self._finished()), default=0) + 1
-        folder = files.join(self.root, f"{number:08d}.{uuid.uuid4().hex[:12]}.{name}")
+        folder = f"{number:08d}.{uuid.uuid4().hex[:12]}.{name}"
         yield Commit(self, folder)
-        files.touch(self.spark, files.join(folder, MARKER))
+        files.touch(self.spark, files.join(self.root, folder, MARKER))
 
-    def parts(self, table: str) -> list[str]:
-        """List the folders that make up a table: its last whole copy and the changes since."""
-        finished = set(self._finished())
-        parts = [part for part in files.find(self.spark, self.root, f"*/{table}.*") if part.split("/")[0] in finished]
-        first = max((index for index, part in enumerate(parts) if part.endswith(".whole")), default=0)
-        return [files.join(self.root, part) for part in parts[first:]]
+    def parts(self, table: str, pending: Iterable[str] = ()) -> list[str]:
+        """List the folders that make up a table: its last whole copy and the changes since.
+
+        ``pending`` names unfinished commit folders that are to count as well.
+        """
+        return self._parts_in([*self._finished(), *pending], table)
+
+    def superseded(self) -> list[str]:
+        """List the table folders that later commits have replaced, for whoever reclaims the space."""
+        finished = self._finished()
+        written = self._written_in(finished, "*")
+        tables = {part.split("/")[1].rpartition(".")[0] for part in written}
+        in_use = {part for table in tables for part in self._parts_in(finished, table)}
+        return sorted({files.join(self.root, part) for part in written} - in_use)
 
     def path(self, table: str) -> str:
         """Locate the current copy of something that is always written whole, such as a model."""
@@ -78,6 +87,15 @@ class Store:
     def _finished(self) -> list[str]:
         return [marker.split("/")[0] for marker in files.find(self.spark, self.root, f"*/{MARKER}")]
 
+    def _written_in(self, commits: Iterable[str], table: str) -> list[str]:
+        wanted, found = set(commits), files.find(self.spark, self.root, f"*/{table}.{{changes,whole}}")
+        return [part for part in found if part.split("/")[0] in wanted]
+
+    def _parts_in(self, commits: Iterable[str], table: str) -> list[str]:
+        parts = self._written_in(commits, table)
+        first = max((index for index, part in enumerate(parts) if part.endswith(".whole")), default=0)
+        return [files.join(self.root, part) for part in parts[first:]]
+
     def _required_parts(self, table: str) -> list[str]:
         parts = self.parts(table)
         if not parts:
@@ -94,7 +112,7 @@ class Commit:
 
     def path(self, table: str) -> str:
         """Name the folder for a whole new copy of ``table`` that the caller writes itself."""
-        return files.join(self.folder, f"{table}.whole")
+        return files.join(self.store.root, self.folder, f"{table}.whole")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -102,7 +120,7 @@ class Commit:
 
     def append(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Add rows to the table. Earlier parts are left alone, unless ``compact`` allows merging them."""
-        written = write_table(rows, self._changes_path(table))
+        written = write_table(rows, files.join(self.store.root, self.folder, f"{table}.changes"))
         if compact:
             self._compact(table, key=())
         return written
@@ -113,13 +131,13 @@ class Commit:
         self._compact(table, key)
         return written
 
-    def _changes_path(self, table: str) -> str:
-        return files.join(self.folder, f"{table}.changes")
+    def read(self, table: str, key: Sequence[str] = ()) -> DataFrame:
+        """Scan a table that this commit has written to, as it will be once the commit has finished."""
+        return _read_parts(self.store.spark, self.store.parts(table, [self.folder]), key)
 
     def _compact(self, table: str, key: Sequence[str]) -> None:
-        earlier = self.store.parts(table)
-        if len(earlier) >= MAX_PARTS:
-            self.replace(table, _read_parts(self.store.spark, [*earlier, self._changes_path(table)], key))
+        if len(self.store.parts(table)) >= MAX_PARTS:
+            self.replace(table, self.read(table, key))
 
 
 def _read_parts(spark: SparkSession, parts: Sequence[str], key: Sequence[str]) -> DataFrame:

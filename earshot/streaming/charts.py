@@ -1,4 +1,8 @@
-"""Streams that keep damped-popularity lists current."""
+"""Streams that keep damped-popularity lists current.
+
+Who has heard what, and each recording's totals, live in the state store. A batch therefore costs
+its own rows plus one top-k over the totals, never a pass over earlier listens.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,16 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from earshot.columns import LIST_LENGTH, PAIR
 from earshot.operators.ordering import top_by_score
-from earshot.operators.popularity import DEFAULT_BETA, count_plays, lists_from_plays, with_score
+from earshot.operators.popularity import DEFAULT_BETA, lists_from_plays, with_score
 from earshot.operators.ratings import count_listens, identified
-from earshot.operators.skew import unseen_rows
-from earshot.sources.scratch import materialize
+from earshot.sources import files
 from earshot.sources.store import Commit, Store
 from earshot.streaming.feed import first_sightings, start_commits
 
 MAX_DELAY_HOURS = 168
 
-DAILY_LISTS_SCHEMA = "listen_day date, list_pos int, recording_msid string, listens long, listeners long, score double"
+LIST_SCHEMA = "list_pos int, recording_msid string, listens long, listeners long, score double"
+DAILY_LISTS_SCHEMA = f"listen_day date, {LIST_SCHEMA}"
 
 
 def start_running_chart(
@@ -28,27 +32,21 @@ def start_running_chart(
 ) -> StreamingQuery:
     """Keep ``list`` current over the history and everything the feed has brought since.
 
-    The history is reduced once to its ``pairs`` and per-recording ``plays``. These stay Parquet
-    tables, since the history's pairs would dwarf a state store.
+    The history is reduced once to ratings, which enter the first batch as a second source.
     """
-
-    def publish(plays: DataFrame, commit: Commit) -> None:
-        commit.replace("list", lists_from_plays(commit.replace("plays", plays), [beta], k).drop("beta"))
-
-    def add(batch: DataFrame, commit: Commit) -> None:
-        ratings = materialize(count_listens(batch))
-        new_pairs = commit.append("pairs", unseen_rows(ratings.select(*PAIR), store.read("pairs"), PAIR), compact=True)
-        listens = ratings.select("recording_msid", F.col("listen_count").alias("listens"), F.lit(0).alias("listeners"))
-        changes = store.read("plays").union(listens).union(new_pairs.select("recording_msid", F.lit(0), F.lit(1)))
-        publish(_total_plays(changes, "recording_msid"), commit)
-
-    store = Store(feed.sparkSession, output)
+    spark, ratings = feed.sparkSession, count_listens(history)
+    store = Store(spark, output)
     if not store.has("history"):
         with store.commit("history") as first:
-            known = materialize(count_listens(history))
-            first.replace("pairs", known.select(*PAIR))
-            publish(count_plays(known), first)
-    return start_commits(feed.select(*PAIR), output, add, every)
+            first.replace("history_ratings", ratings)
+    known = spark.readStream.schema(ratings.schema).parquet(files.escape_glob(store.path("history_ratings")))
+
+    def revise(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("plays", changed, ["recording_msid"])
+        commit.replace("list", lists_from_plays(commit.read("plays", ["recording_msid"]), [beta], k).drop("beta"))
+
+    arriving = identified(feed).select(*PAIR, F.lit(1).alias("listen_count"))
+    return start_commits(_running_plays(known.union(arriving), ["recording_msid"]), output, revise, every)
 
 
 def start_daily_charts(
@@ -61,20 +59,22 @@ def start_daily_charts(
     """
     oldest = F.col("received_at") - F.make_dt_interval(hours=F.lit(MAX_DELAY_HOURS))
     timely = identified(feed).where(F.col("ts").between(oldest, F.col("received_at")))
-    rows = timely.select(F.col("ts").cast("date").alias("listen_day"), *PAIR)
-    listens = rows.withColumns({"listens": F.lit(1), "listeners": F.lit(0)})
-    listeners = first_sightings(rows).withColumns({"listens": F.lit(0), "listeners": F.lit(1)})
+    arriving = timely.select(F.col("ts").cast("date").alias("listen_day"), *PAIR, F.lit(1).alias("listen_count"))
     key = ["listen_day", "recording_msid"]
 
     def revise(changed: DataFrame, commit: Commit) -> None:
-        stored = commit.store.read_or_empty("plays", changed.schema, key)
-        same_days = stored.join(changed.select("listen_day").distinct(), "listen_day", "left_semi")
-        plays = same_days.join(changed, key, "left_anti").unionByName(changed)
-        commit.upsert("lists", top_by_score(with_score(plays, beta), k, by=["listen_day"]), ["listen_day"])
         commit.upsert("plays", changed, key)
+        # One row per calendar day at most.
+        touched = F.broadcast(changed.select("listen_day").distinct())
+        plays = commit.read("plays", key).join(touched, "listen_day", "left_semi")
+        commit.upsert("lists", top_by_score(with_score(plays, beta), k, by=["listen_day"]), ["listen_day"])
 
-    return start_commits(_total_plays(listens.union(listeners), *key), output, revise, every)
+    return start_commits(_running_plays(arriving, key), output, revise, every)
 
 
-def _total_plays(changes: DataFrame, *key: str) -> DataFrame:
-    return changes.groupBy(*key).agg(F.sum("listens").alias("listens"), F.sum("listeners").alias("listeners"))
+def _running_plays(ratings: DataFrame, key: list[str]) -> DataFrame:
+    """Total ``listens`` and exact distinct ``listeners`` per key, over a stream in which pairs may recur."""
+    listens = ratings.select(*key, F.col("listen_count").alias("listens"), F.lit(0).alias("listeners"))
+    listeners = first_sightings(ratings.select(*key, "user_id")).select(*key, F.lit(0), F.lit(1))
+    totals = F.sum("listens").alias("listens"), F.sum("listeners").alias("listeners")
+    return listens.union(listeners).groupBy(*key).agg(*totals)

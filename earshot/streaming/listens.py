@@ -1,6 +1,4 @@
-"""Streams that take in listens: de-duplicating, encoding, counting and auditing them."""
-
-from functools import reduce
+"""Streams that take in listens: de-duplicating, encoding and counting them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from earshot.columns import LISTEN, PAIR
-from earshot.operators.audit import is_incomplete
 from earshot.operators.dictionary import catalog_of, encode_recordings
 from earshot.operators.ratings import timed_counts
-from earshot.operators.skew import join_null_safe
 from earshot.sources import schemas
-from earshot.sources.scratch import materialize
 from earshot.sources.store import Commit
 from earshot.streaming.feed import first_sightings, start_commits, start_writer
 
-LATE_AFTER_HOURS = 24
-
-AUDIT_SCHEMA = "received_day date, n_rows long, null_rows long, duplicate_rows long, late_rows long, future_rows long"
 ENCODED_SCHEMA = StructType([*schemas.FEED, schemas.DICTIONARY["recording_intid"]])
 RATINGS_SCHEMA = "user_id long, recording_msid string, listen_count long, first_ts timestamp_ntz, last_ts timestamp_ntz"
 
@@ -45,39 +37,3 @@ def start_encoding(feed: DataFrame, dictionary: DataFrame, output: str, every: s
 def start_counting(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep ``ratings``, keyed by user and recording, current with each pair's count and first and last time."""
     return start_commits(timed_counts(feed), output, lambda pairs, commit: commit.upsert("ratings", pairs, PAIR), every)
-
-
-def start_daily_audit(feed: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``audit`` current: per day of arrival, the incomplete, repeated, late and future-dated rows.
-
-    A listen's earliest arrival is its original, even when that row is processed after a later copy.
-    """
-    return start_commits(feed.withColumn("received_day", F.col("received_at").cast("date")), output, _audit, every)
-
-
-def _audit(batch: DataFrame, commit: Commit) -> None:
-    """Count every row as a duplicate, then take one off the day of each original."""
-    overdue = F.col("received_at") - F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
-    counts = batch.groupBy("received_day").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_incomplete()).alias("null_rows"),
-        F.count("*").alias("duplicate_rows"),
-        F.count_if(F.col("ts") < overdue).alias("late_rows"),
-        F.count_if(F.col("ts") > F.col("received_at")).alias("future_rows"),
-    )
-    originals = _record_originals(batch, commit)
-    credited = originals.select("received_day", F.lit(-1).alias("duplicate_rows"))
-    displaced = originals.select("displaced_day", F.lit(1)).dropna()
-    parts = [commit.store.read_or_empty("audit", AUDIT_SCHEMA), counts, credited.union(displaced)]
-    changes = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    totals = [F.sum(name).alias(name) for name in counts.drop("received_day").columns]
-    commit.replace("audit", changes.groupBy("received_day").agg(*totals))
-
-
-def _record_originals(batch: DataFrame, commit: Commit) -> DataFrame:
-    """Store the listens that are new, or that arrived before the ``displaced_day`` credited so far."""
-    arrivals = materialize(batch.groupBy(*LISTEN).agg(F.min("received_day").alias("received_day")))
-    stored = join_null_safe(commit.store.read_or_empty("originals", arrivals.schema), arrivals, LISTEN, "left_semi")
-    known = stored.groupBy(*LISTEN).agg(F.min("received_day").alias("displaced_day"))
-    is_earliest = F.isnull("displaced_day") | (F.col("received_day") < F.col("displaced_day"))
-    return commit.append("originals", join_null_safe(arrivals, known, LISTEN, "left").where(is_earliest), compact=True)

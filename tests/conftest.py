@@ -79,6 +79,12 @@ def tiny_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(params=[("spark", "realistic_dir"), ("strained", "awkward_dir"), ("spark", "empty_dir")], ids="-".join)
+def case(request):
+    """A session and a data folder, ready to be passed to a query."""
+    return tuple(map(request.getfixturevalue, request.param))
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

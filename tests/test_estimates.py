@@ -35,11 +35,6 @@ MEASURES = {
 }
 
 
-@pytest.fixture(params=[("spark", "realistic_dir"), ("strained", "awkward_dir"), ("spark", "empty_dir")], ids="-".join)
-def case(request):
-    return tuple(map(request.getfixturevalue, request.param))
-
-
 def stands_near(value, ordered, position, tolerance):
     return any(found == value and abs(place - position) <= tolerance for place, found in enumerate(ordered, 1))
 

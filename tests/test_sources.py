@@ -1,5 +1,6 @@
 """Schema checks, scratch tables and the store."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -85,6 +86,11 @@ def test_upserts_and_appends_read_the_same_before_and_after_compaction(spark, tm
         assert bag(store.read("growing")) == bag(appended)
         assert len(store.parts("keyed")) == len(store.parts("growing")) <= 2
 
+    assert len(store.superseded()) == 6
+    for part in store.superseded():
+        shutil.rmtree(part)
+    assert (bag(store.read("keyed", ["key"])), bag(store.read("growing"))) == (bag(current), bag(appended))
+
 
 def test_commit_names_cannot_leave_the_store(spark, output):
     with pytest.raises(ValueError, match="commit name"), Store(spark, output).commit("../elsewhere"):
