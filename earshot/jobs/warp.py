@@ -1,17 +1,21 @@
 """WARP experiments: precision on the training matrix, and choosing the number of epochs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH
 from earshot.models.protocols import match_catalog
+from earshot.models.retrieval import recommend
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import DEFAULT_SETTING, WarpTrainer, fit_warp, initial_state, to_model
-from earshot.operators.evaluation import summarize, user_metric
+from earshot.operators.evaluation import match_lists, summarize, user_metric
 from earshot.operators.ratings import build_matrix, count_listens
 from earshot.operators.skew import lookup
+from earshot.session import concurrently
 from earshot.sources.prepared import read_splits
-from earshot.sources.scratch import materialize
+from earshot.sources.scratch import materialize, release, scratch_scope
 from earshot.sources.store import Store
 
 
@@ -45,20 +49,35 @@ def select_epoch(
     ``model`` there is the best epoch's, the earliest on ties.
     """
     store = Store(train.sparkSession, output)
-    results = store.read("results").collect() if store.parts("results") else []
-    if len(results) < epochs:
-        state = store.read("state") if results else materialize(initial_state(train, setting=setting))
-        trainer = WarpTrainer(train, state, setting)
-        warm_val = materialize(lookup(val, train.select("user_id").distinct(), "user_id", "left_semi"))
-        for epoch in range(len(results) + 1, epochs + 1):
-            state = trainer.run_epoch(state, epoch)
-            with store.commit(f"epoch-{epoch}") as commit:
-                model = to_model(commit.replace("state", state), train, setting)
-                report = summarize(match_catalog(model, warm_val), names=["precision_at_100"])
-                results.append(commit.append("results", report.select(F.lit(epoch).alias("epoch_no"), "*")).first())
-                if _best_epoch(results) == epoch:
-                    model.save(commit.path("model"))
-    return store.read("results").withColumn("is_best", F.col("epoch_no") == _best_epoch(results))
+    remaining = range(len(store.parts("results")) + 1, epochs + 1)
+    if remaining:
+        with scratch_scope(store.spark):
+            _train_and_record(store, train, val, setting, remaining)
+    results = store.read("results")
+    return results.withColumn("is_best", F.col("epoch_no") == _best_epoch(results.collect()))
+
+
+def _train_and_record(store: Store, train: DataFrame, val: DataFrame, setting: WarpSetting, epochs: range) -> None:
+    """Run the given epochs. Each is evaluated and committed while the next one trains."""
+    start = store.read("state") if epochs.start > 1 else materialize(initial_state(train, setting=setting))
+    trainer = WarpTrainer(train, start, setting)
+    warm_val = materialize(lookup(val, train.select("user_id").distinct(), "user_id", "left_semi"))
+
+    def record(state: DataFrame, epoch: int) -> None:
+        with store.commit(f"epoch-{epoch}") as commit:
+            model = to_model(commit.replace("state", state), train, setting)
+            report = summarize(match_lists(recommend(model), warm_val), names=["precision_at_100"])
+            commit.append("results", report.select(F.lit(epoch).alias("epoch_no"), "*"))
+            if _best_epoch(commit.read("results").collect()) == epoch:
+                model.save(commit.path("model"))
+
+    state = trainer.run_epoch(start, epochs.start)
+    for epoch in epochs[:-1]:
+        both = [partial(record, state, epoch), partial(trainer.run_epoch, state, epoch + 1)]
+        _, following = concurrently(store.spark, both)
+        release(state)
+        state = following
+    record(state, epochs[-1])
 
 
 def _best_epoch(results: list[Row]) -> int:

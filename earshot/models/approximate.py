@@ -50,12 +50,15 @@ class ShardMap:
 def recommend_approximately(
     model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, seed: int = 42
 ) -> DataFrame:
-    """List ``k`` recordings per user with their true scores. About ``recall`` of them are in the exact lists."""
-    model = model.without_bias()
-    spark = model.users.sparkSession
-    n_recordings = model.recordings.count()
-    n_first = max(4 * k, min(TILE_ROWS.of(spark), 8 * math.isqrt(n_recordings)))
-    if n_recordings <= n_first:
+    """List ``k`` recordings per user with their true scores. About ``recall`` of them are in the exact lists.
+
+    A catalog that fits into one shard is searched exactly, which is cheaper than indexing it.
+    """
+    model, spark = model.without_bias(), model.users.sparkSession
+    n_recordings, shard_size = model.recordings.count(), TILE_ROWS.of(spark)
+    # The longest vectors form a first shard that everyone searches, to fill each list and set its floor.
+    n_first = max(4 * k, min(shard_size, 8 * math.isqrt(n_recordings)))
+    if n_recordings <= max(n_first, shard_size):
         return recommend(model, k)
 
     catalog = longest_first(model)

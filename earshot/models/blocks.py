@@ -12,10 +12,13 @@ from earshot.limits import BLOCK_BYTES
 # Fewer rows than this are not worth a task of their own.
 MIN_BLOCK_ROWS = 2500
 
+# What a row takes besides its vector: keys, counts and indexes.
+KEY_BYTES = 100
 
-def block_capacity(spark: SparkSession, row_bytes: int) -> int:
-    """How many rows of the given size fit into one block."""
-    return max(1, BLOCK_BYTES.of(spark) // row_bytes)
+
+def block_capacity(spark: SparkSession, vector_bytes: int, copies: int = 1) -> int:
+    """How many rows fit into one block if each brings ``copies`` vectors of the given size."""
+    return max(1, BLOCK_BYTES.of(spark) // ((vector_bytes + KEY_BYTES) * copies))
 
 
 def count_blocks(n_rows: int, capacity: int, copies: int = 1) -> int:

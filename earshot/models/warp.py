@@ -45,7 +45,8 @@ def fit_warp(
     state = materialize(initial_state(ratings, catalog, setting))
     trainer = WarpTrainer(ratings, state, setting)
     for epoch in range(1, epochs + 1):
-        state = trainer.run_epoch(state, epoch)
+        previous, state = state, trainer.run_epoch(state, epoch)
+        release(previous)
     model = to_model(state, ratings, setting).materialized()
     release(state)
     return model
@@ -90,7 +91,8 @@ class WarpTrainer:
             spark,
             [ratings.count, state.where(F.col("side") == "recording").count, lambda: heavy_keys(self._pairs, "user")],
         )
-        capacity = block_capacity(spark, 32 * setting.n_factors + 200)
+        # At worst every pair brings a user and a recording, each with weights and squares in doubles.
+        capacity = block_capacity(spark, 2 * 8 * setting.n_factors, copies=2)
         n_blocks = count_blocks(math.ceil(n_pairs / setting.steps_per_epoch), capacity)
         self._n_pools = max(1, math.ceil(n_recordings / capacity), min(n_blocks, n_recordings // MIN_POOL))
         # With few pairs and a large catalog, a step needs only some of the pools.
@@ -98,10 +100,11 @@ class WarpTrainer:
         self._n_blocks = self._n_used * math.ceil(n_blocks / self._n_used)
 
     def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
-        """Visit every pair once and return the new state. A scratch table given as ``state`` is used up."""
+        """Visit every pair once, and return the new state as a scratch table."""
         for step in range(self._setting.steps_per_epoch):
             moved = materialize(_move(state.join(self._changes(state, epoch, step), ENTITY, "left"), self._width))
-            release(state)
+            if step > 0:
+                release(state)
             state = moved
         return state
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from earshot.jobs.als import continue_training
+from earshot.models import least_squares
 from earshot.models.factors import FactorModel
 from earshot.models.least_squares import SideSolver
 from earshot.models.packing import Packing
@@ -12,11 +13,12 @@ from earshot.operators.ratings import count_listens
 from earshot.plans.als import als_warm_start
 from earshot.plans.imported_model import fold_in_new_users
 from earshot.plans.inputs import imported_model
+from earshot.sources import schemas
 from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
 from earshot.sources.tables import DataFolder
 from tests.dense import dense_counts, dense_loss, dense_solve
-from tests.helpers import Stopped, frame, stop_at_call, vectors_of
+from tests.helpers import RATINGS, Stopped, frame, stop_at_call, vectors_of
 
 
 def dense_training(spark, data_dir, iterations):
@@ -47,6 +49,14 @@ def test_one_solve_equals_the_dense_solution_for_every_setting(any_session, awkw
     np.testing.assert_allclose([row.features for row in rows], expected, rtol=1e-6, atol=1e-10)
 
 
+def test_blocks_without_ratings_do_no_harm(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "count_blocks", lambda *sizes: 5)
+    packing = Packing([AlsSetting(n_factors=1, reg=1, alpha=1)])
+    fixed = packing.pack(frame(spark, [("a", [1.0]), ("b", [2.0])], schemas.RECORDING_VECTORS), "recording_msid")
+    solved = SideSolver(frame(spark, [(7, "a", 3)], RATINGS), "user_id", packing).solve(materialize(fixed))
+    assert packing.unpack(solved, "user_id").collect() == [(0, 7, 1, [pytest.approx(4 / 9)])]
+
+
 def test_warm_start_follows_the_dense_iteration(spark, sample_dir):
     losses = dict(als_warm_start(spark, sample_dir).collect())
     assert losses == pytest.approx(dense_training(spark, sample_dir, 10)[0], rel=1e-8)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from earshot.limits import TILE_ROWS
 from earshot.models import approximate, retrieval
 from earshot.models.factors import FactorModel
 from earshot.plans.imported_model import approx_recommend_top_k
@@ -56,6 +57,14 @@ def count_scored_pairs(monkeypatch, module):
     return scored
 
 
+@pytest.fixture
+def sharded(spark):
+    """A session in which a catalog of over 1,000 recordings is large enough to index."""
+    session = spark.newSession()
+    session.conf.set(TILE_ROWS.key, "1000")
+    return session
+
+
 @pytest.fixture
 def odd_model(any_session):
     """Inexact numbers, a third of the catalog sharing one vector, zero vectors and a user who dislikes everything."""
@@ -96,18 +105,18 @@ def test_a_stored_model_scores_and_ranks_with_its_bias(spark, output):
     assert sorted(retrieval.recommend(model).collect()) == [(1, 1, "b", 2.5), (1, 2, "a", 1.0)]
 
 
-def test_approximate_lists_of_the_imported_model(spark, realistic_dir):
-    lists = approx_recommend_top_k(spark, realistic_dir)
-    assert share_of_good_entries(imported_model(spark, realistic_dir), lists, 100) >= 0.9
+def test_approximate_lists_of_the_imported_model(sharded, realistic_dir):
+    lists = approx_recommend_top_k(sharded, realistic_dir)
+    assert share_of_good_entries(imported_model(sharded, realistic_dir), lists, 100) >= 0.9
 
 
 def test_approximate_lists_cope_with_odd_vectors(odd_model):
     assert share_of_good_entries(odd_model, approximate.recommend_approximately(odd_model, 20), 20) >= 0.9
 
 
-def test_approximate_search_saves_work_where_lengths_say_nothing(spark, monkeypatch):
+def test_approximate_search_saves_work_where_lengths_say_nothing(sharded, monkeypatch):
     random, scored = np.random.default_rng(4), count_scored_pairs(monkeypatch, approximate)
     traits = random.normal(size=(6500, 4))
-    model = model_of(spark, random.normal(size=(600, 4)), traits / np.linalg.norm(traits, axis=1, keepdims=True))
+    model = model_of(sharded, random.normal(size=(600, 4)), traits / np.linalg.norm(traits, axis=1, keepdims=True))
     assert share_of_good_entries(model, approximate.recommend_approximately(model, 10), 10) >= 0.9
     assert sum(scored) < 0.5 * 600 * 6500

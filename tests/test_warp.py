@@ -85,6 +85,7 @@ def test_a_resumed_selection_equals_an_unbroken_one(spark, sample_dir, tmp_path,
     with pytest.raises(Stopped):
         select_epoch(train, val, output, setting, epochs=2)
 
+    assert Store(spark, output).commits() == ["epoch-1"]
     assert_same_table(select_epoch(train, val, output, setting, epochs=2).toArrow(), unbroken.toArrow())
     states = [Store(spark, root).read("state").toArrow() for root in (output, str(tmp_path / "unbroken"))]
     assert_same_table(*states)
