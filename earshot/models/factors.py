@@ -39,7 +39,7 @@ class FactorModel:
     def load(cls, spark: SparkSession, path: str) -> "FactorModel":
         """Open a model that ``save`` wrote."""
         users, recordings = (spark.read.parquet(files.escape_glob(files.join(path, side))) for side in SIDES)
-        sample = recordings.select(F.size("features")).first()
+        sample = users.select(F.size("features")).first() or recordings.select(F.size("features")).first()
         return cls(users, recordings, sample[0] if sample else 0)
 
     def save(self, path: str) -> "FactorModel":

@@ -64,6 +64,11 @@ def awkward_dir(tmp_path_factory):
     return datasets.write_folder(tmp_path_factory.mktemp("awkward"), n_files=3, **datasets.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def lopsided_dir(tmp_path_factory):
+    return datasets.write_folder(tmp_path_factory.mktemp("lopsided"), **datasets.lopsided_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return datasets.write_folder(tmp_path_factory.mktemp("empty"))

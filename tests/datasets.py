@@ -67,6 +67,20 @@ def planted_ratings() -> tuple[list[tuple], list[tuple]]:
     return train, held
 
 
+def lopsided_tables() -> dict[str, list[tuple]]:
+    """Tables in which one side of most joins is empty: val without train, users without usable recordings."""
+    return {
+        "interactions_train": [*listens({1: "a1", 2: "b2"}), (3, None, day(1)), (3, "c", day(2))],
+        "interactions_test": TINY_TEST,
+        "interactions_feed": [(1, "a", day(1), day(2)), (9, "z", None, day(2))],
+        "user_vectors": [(1, [0.5] * 16), (8, None)],
+        "recording_vectors": [("a", [0.5])],
+        "candidate_lists": [(1, "stranger", 99, ["a"])],
+        "orders": [(1, 1, datetime(1999, 1, 1))],
+        "lineitem": [(1, 1)],
+    }
+
+
 def awkward_tables(seed: int = 5) -> dict[str, list[tuple]]:
     """Tables full of nulls, ties, wrong clocks and unusable vectors, with a heavy user, recording and listen."""
     chance = random.Random(seed)
