@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 write_table(result, result_path)
             elif result is not None:
                 result.show(SHOWN_ROWS, truncate=40)
-    except (SchemaError, FileExistsError) as problem:
+    except (SchemaError, FileExistsError, FileNotFoundError) as problem:
         parser.exit(1, f"earshot: {problem}\n")
 
 

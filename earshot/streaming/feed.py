@@ -32,14 +32,17 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no feed at {path}")
-    if files.is_file(spark, path) or files.find(spark, path, "[^_.]*"):
+    is_file = files.is_file(spark, path)
+    if is_file or files.find(spark, path, "[^_.]*"):
         missing = set(schemas.FEED.names) - set(spark.read.parquet(path).columns)
         if missing:
             raise schemas.SchemaError(f"{path}: missing {', '.join(sorted(missing))}")
+    if is_file:
+        # Spark streams a single file only through a pattern.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    parent, separator, name = str(path).rstrip("/").rpartition("/")
-    # Spark streams a single file only through a pattern. This one matches the file or the folder alike.
-    return spark.readStream.schema(schemas.FEED).options(**limit).parquet(f"{parent}{separator}{{{name}}}")
+    return spark.readStream.schema(schemas.FEED).options(**limit).parquet(path).select(*schemas.FEED.names)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from earshot.functions.vectors import constant_array
 from earshot.operators.ordering import top_by_score
 from earshot.operators.ratings import split_ratings
 from earshot.operators.splits import split_in_order
@@ -53,6 +55,12 @@ def test_counting_reads_two_columns_and_filters_in_the_scan(spark, sample_dir):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(recording_msid)]" in plan
 
 
+def test_constant_arrays_are_parsed_once_and_not_per_row(spark):
+    picked = spark.range(3).select(constant_array([0.1, 2**-1074, 3], "double")[F.col("id")].alias("value"))
+    assert "json" not in plan_of(picked).lower()
+    assert [row.value for row in picked.collect()] == [0.1, 2**-1074, 3]
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     scored = spark.range(10_000).selectExpr("id DIV 7 AS user_id", "id AS recording_intid", "-id AS score")
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan_of(top_by_score(scored)))

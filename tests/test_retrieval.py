@@ -95,6 +95,15 @@ def test_shards_of_short_vectors_are_skipped(strained, monkeypatch):
     assert sum(scored) < 0.15 * 50 * 3000
 
 
+def test_zero_users_and_equal_recordings_cause_no_extra_search(strained, monkeypatch):
+    random, scored = np.random.default_rng(3), count_scored_pairs(monkeypatch, retrieval)
+    tastes, traits = random.normal(size=(50, 4)), random.normal(size=(3000, 4)) * random.lognormal(size=(3000, 1))
+    tastes[::2], traits[::3] = 0, 30
+    model = model_of(strained, tastes, traits)
+    assert sorted(retrieval.recommend(model, 10).collect()) == list(brute_force(model, 10))
+    assert sum(scored) < 0.1 * 50 * 3000
+
+
 def test_a_stored_model_scores_and_ranks_with_its_bias(spark, output):
     users = frame(spark, [(1, [1.0, 0.0], 0.0)], "user_id long, features array<float>, bias double")
     rows = [("a", [1.0, 0.0], 0.0), ("b", [0.5, 9.0], 2.0)]
