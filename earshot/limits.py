@@ -1,6 +1,6 @@
 """Size limits that decide how work is cut into tasks. Each is a Spark setting.
 
-They choose between equivalent plans and never drop rows.
+They never drop rows, and exact results do not depend on them.
 """
 
 from dataclasses import dataclass

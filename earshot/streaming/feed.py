@@ -16,8 +16,14 @@ from earshot.sources import files, schemas
 from earshot.sources.scratch import materialize, scratch_scope
 from earshot.sources.store import Commit, Store
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State store settings for sessions that have not chosen their own. Counting rows costs a lookup on every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A backlog is worked off in micro-batches of about this much Parquet.
 MAX_BATCH_BYTES = 16 * 2**30
@@ -65,13 +71,14 @@ def start_writer(spark: SparkSession, writer: DataStreamWriter, output: str, eve
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so the caller's session can be restored at once.
     with _starting:
-        if spark.conf.get(STATE_PROVIDER, None):
-            return writer.start()
-        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
         try:
             return writer.start()
         finally:
-            spark.conf.unset(STATE_PROVIDER)
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def start_commits(

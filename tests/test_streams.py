@@ -12,8 +12,8 @@ from earshot.plans.registry import sql_of
 from earshot.sources import schemas
 from earshot.sources import store as store_module
 from earshot.sources.store import Store
-from earshot.streaming.feed import STATE_PROVIDER, read_feed
-from earshot.streaming.listens import start_encoding
+from earshot.streaming.feed import STATE_SETTINGS, read_feed
+from earshot.streaming.listens import start_counting, start_encoding
 from tests.datasets import TINY_HISTORY, arrow_table, awkward_tables, day, write_folder
 from tests.helpers import assert_same_table, bag, frame, run_sql
 
@@ -76,7 +76,13 @@ def test_a_running_stream_reports_each_unknown_recording_once(spark, tmp_path, o
         running.stop()
     assert bag(Store(spark, output).read("unknown_recordings")) == bag([("new",), ("newer",)])
     assert Store(spark, output).read("listens").count() == 5
-    assert spark.conf.get(STATE_PROVIDER, None) is None
+
+
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, sample_dir, output):
+    counting = start_counting(read_feed(spark, f"{sample_dir}/interactions_feed.parquet"), output)
+    counting.awaitTermination()
+    assert "rocksdbGetCount" in counting.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_warp_training_adds_newcomers_and_takes_each_batch_once(spark, tmp_path, output):
