@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import bucket
 from earshot.limits import HEAVY_KEY_ROWS, shuffle_partitions
 
-# Bounds the list of heavy keys. A key beyond it holds under 1/10,000 of the rows and takes the ordinary path.
-MAX_HEAVY_KEYS = 10_000
+# A key is heavy only if it fills more than this part of an average shuffle partition.
+HEAVY_SHARE = 0.5
 
 # The numbers of pieces into which a heavy key can be cut.
 PIECE_COUNTS = (16, 128, 1024, 8192, 65_536)
 
 
-def heavy_keys(frame: DataFrame, key: str) -> dict:
-    """Map the values of ``key``, null included, that have too many rows for one task to their row counts."""
-    sizes = frame.groupBy(key).count().where(F.col("count") > HEAVY_KEY_ROWS.of(frame.sparkSession))
-    return dict(sizes.orderBy(F.desc("count"), key).take(MAX_HEAVY_KEYS))
+def heavy_keys(frame: DataFrame, key: str, at_least: int | None = None) -> dict:
+    """Map all values of ``key``, null included, that would unbalance a shuffle to their row counts.
+
+    Such a value has over ``at_least`` rows, by default the session's limit, and over half of a shuffle
+    partition's share of the table. So there are fewer than two per partition, at any size of table.
+    """
+    spark, sizes = frame.sparkSession, frame.groupBy(key).count()
+    share = sizes.agg(F.sum("count") * (HEAVY_SHARE / shuffle_partitions(spark))).scalar()
+    return dict(sizes.where(F.col("count") > F.greatest(share, F.lit(at_least or HEAVY_KEY_ROWS.of(spark)))).collect())
 
 
 def is_among(key: str, values: Collection) -> Column:
@@ -28,10 +33,11 @@ def is_among(key: str, values: Collection) -> Column:
     return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
 
 
-def pieces_per_key(frame: DataFrame, *columns: str) -> Column | None:
+def pieces_per_key(frame: DataFrame, *columns: str, at_least: int | None = None) -> Column | None:
     """Give each key in ``columns`` a number of pieces, such that no piece is heavy. None if no key is."""
-    key, limit, keys_by_count = F.xxhash64(*columns), HEAVY_KEY_ROWS.of(frame.sparkSession), defaultdict(list)
-    for value, n_rows in heavy_keys(frame.select(key.alias("key")), "key").items():
+    key, limit = F.xxhash64(*columns), at_least or HEAVY_KEY_ROWS.of(frame.sparkSession)
+    keys_by_count = defaultdict(list)
+    for value, n_rows in heavy_keys(frame.select(key.alias("key")), "key", limit).items():
         enough = (count for count in PIECE_COUNTS if count * limit >= n_rows)
         keys_by_count[next(enough, PIECE_COUNTS[-1])].append(value)
     choices = [F.when(key.isin(values), count) for count, values in keys_by_count.items()]

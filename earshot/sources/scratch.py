@@ -4,6 +4,8 @@ A result that is read more than once, or that ends an iteration, is written as P
 its lineage, survives the loss of any executor and gives the planner its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,18 +19,20 @@ from earshot.sources import files
 
 # Both hold only folders that ``materialize`` made in this process. Nothing else is ever removed.
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_folders")
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Find the folder that every executor can reach. Only a local session may go without one."""
+    """Find the folder that every executor can reach. A local session without one gets one until the process ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
+    own_folder = tempfile.mkdtemp(prefix="earshot-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -47,7 +51,8 @@ def write_table(frame: DataFrame, path: str, reader: SparkSession | None = None)
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of it."""
     folder = new_folder(frame.sparkSession, "scratch")
-    _made_in_scope.get([]).append(folder)
+    for innermost in _open_scopes.get()[-1:]:
+        innermost.append(folder)
     table = write_table(frame, folder, reader)
     _folder_of[table] = folder
     return table
@@ -59,15 +64,23 @@ def release(table: DataFrame) -> None:
         _remove(table.sparkSession, _folder_of.pop(table))
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table that ``materialize`` made in the current ``scratch_scope`` last as long as the enclosing one."""
+    *_, enclosing, innermost = [], *_open_scopes.get()
+    innermost.remove(_folder_of[table])
+    enclosing.append(_folder_of[table])
+    return table
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the scratch tables made inside it. Consume results before then."""
     folders: list[str] = []
-    outer = _made_in_scope.set(folders)
+    outer = _open_scopes.set((*_open_scopes.get(), folders))
     try:
         yield
     finally:
-        _made_in_scope.reset(outer)
+        _open_scopes.reset(outer)
         for folder in folders:
             _remove(spark, folder)
 
