@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.arrow import from_matrix, to_matrix
-from earshot.llm.batches import SLICE_BYTES, slices, text_function
+from earshot.llm.batches import SLICE_BYTES, slices, sorted_distinct, text_function
 from earshot.llm.frames import small_table
 from earshot.llm.minhash import shingle_sets
 from earshot.llm.voters import STEM_LENGTHS, lower_words, stems_of
@@ -17,8 +17,11 @@ from earshot.llm.voters import STEM_LENGTHS, lower_words, stems_of
 # Texts that agree in one of this many minimum hashes of their shingles count as one example.
 FAMILY_HASHES = 4
 
-# An entry needs this many toxic documents, and this share of toxic ones among those that hold it.
-MIN_SUPPORT, MIN_PRECISION = 3, 0.7
+# An entry needs this many toxic texts, this many uses in them, and this share of all its uses there.
+# A text uses a word at most once, and a stem once for each different word that begins with it.
+MIN_TEXTS, MIN_USES, MIN_PRECISION = 2, 4, 0.7
+
+COUNTS = "term string, texts long, toxic long, clean long"
 
 
 def mine_lexicons(documents: DataFrame, labels: DataFrame, max_entries: int) -> dict[str, tuple[str, ...]]:
@@ -29,10 +32,10 @@ def mine_lexicons(documents: DataFrame, labels: DataFrame, max_entries: int) ->
     """
     examples = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     examples = examples.join(F.broadcast(_one_per_family(examples)), "doc_id", "left_semi")
-    counts = examples.select("text", "label").mapInArrow(_count_terms, "term string, toxic long, clean long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    marking = totals.where((toxic >= MIN_SUPPORT) & (toxic >= MIN_PRECISION * (toxic + clean + 1)))
+    counts = examples.select("text", "label").mapInArrow(_count_terms, COUNTS)
+    totals = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "clean")])
+    texts, toxic, clean = F.col("texts"), F.col("toxic"), F.col("clean")
+    marking = totals.where((texts >= MIN_TEXTS) & (toxic >= MIN_USES) & (toxic >= MIN_PRECISION * (toxic + clean + 1)))
     terms = [row.term for row in marking.orderBy(clean - toxic, "term").take(max_entries)]
     return {
         "learned_words": tuple(term for term in terms if not term.endswith("*")),
@@ -58,13 +61,15 @@ def _minimum_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count, slice by slice, the toxic and the clean texts that hold each word and stem."""
+    """Count for each word and stem, slice by slice, its toxic texts and its toxic and clean uses."""
     for batch in batches:
         for part in slices(batch, pc.fill_null(pc.binary_length(batch["text"]), 0), 4 * SLICE_BYTES):
-            words, is_toxic = lower_words(pc.fill_null(part["text"], "")), np.asarray(part["label"]) == 1
+            words = lower_words(pc.fill_null(part["text"], ""))
+            rows, ids = words.distinct()
+            is_toxic = np.asarray(part["label"])[rows] == 1
             for form in (words.vocabulary, *(stems_of(words.vocabulary, length) for length in STEM_LENGTHS)):
-                terms = form.dictionary_encode("encode")
-                rows, codes = words.distinct(np.asarray(terms.indices))
-                counts = np.bincount(2 * codes + is_toxic[rows], minlength=2 * len(terms.dictionary))
-                table = {"term": terms.dictionary.cast(pa.string()), "toxic": counts[1::2], "clean": counts[::2]}
-                yield pa.record_batch(table).drop_null()
+                encoded = form.dictionary_encode("encode")
+                terms, codes = encoded.dictionary.cast(pa.string()), np.asarray(encoded.indices)[ids]
+                once_per_text = sorted_distinct((rows * len(terms) + codes)[is_toxic]) % max(1, len(terms))
+                tallies = [np.bincount(each, minlength=len(terms)) for each in (once_per_text, codes[is_toxic], codes[~is_toxic])]
+                yield pa.record_batch([terms, *tallies], ["term", "texts", "toxic", "clean"]).drop_null()

@@ -10,20 +10,20 @@ import pyarrow.compute as pc
 
 from earshot.llm.batches import WHITE_SPACE, Words, split_words
 
-# The letters of a word that stand for its stem. A lexicon lists a stem as these letters and a star.
-STEM_LENGTHS = (4, 5, 6, 7)
+# A lexicon may list a stem of one of these lengths, followed by a star that stands for one or more letters.
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # Common English abuse, by kind.
 LEXICONS = {
     "insults": (
-        "clown", "creep", "cretin", "dimwit", "fool", "idiot*", "imbecile", "jerk", "loser*", "moron*", "scum",
-        "scumbag", "trash", "vermin",
+        "clown", "creep", "cretin", "dimwit", "fool", "idiot", "idiot*", "imbecile", "jerk", "loser", "losers", "moron",
+        "moron*", "scum", "scumbag", "trash", "vermin",
     ),
     "contempt": (
         "brainless", "despicable", "disgusting", "dumb", "filthy", "pathetic", "repulsive", "stupid", "ugly", "vile",
         "worthless",
     ),
-    "profanity": ("asshole*", "bastard*", "bitch*", "bullshit", "crap", "dickhead", "fuck*", "shit", "shitty"),
+    "profanity": ("asshole", "bastard", "bitch", "bitch*", "bullshit", "dickhead", "fuck", "fuck*", "shit", "shitty"),
 }
 
 # Turns of phrase that suggest abuse, as regular expressions over the lower-cased text.
@@ -33,8 +33,8 @@ PATTERNS = {
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
 }
 
-# A voter fires at this many listed words that also make up this share of all words.
-REPEATED, DENSE = (2, 0.004), (1, 0.012)
+# A voter fires at this many different listed words, if listed words also make up this share of the text.
+VARIED, DENSE = (2, 0.004), (1, 0.012)
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 OTHER_PUNCTUATION = "«»‘’“”„…–—¡¿"
@@ -51,25 +51,23 @@ def lower_words(texts: pa.Array) -> Words:
 
 
 def stems_of(vocabulary: pa.Array, length: int) -> pa.Array:
-    """Give each word's stem of one length as a lexicon lists it, or null if the word is shorter."""
+    """Give each word's stem of one length as a lexicon lists it, or null if no letter follows it."""
     stems = pc.utf8_replace_slice(vocabulary, length, 2**31 - 1, "*")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(vocabulary), length), stems, None)
+    return pc.if_else(pc.greater(pc.utf8_length(vocabulary), length), stems, None)
 
 
 @dataclass(frozen=True)
 class Signals:
-    """What a panel found in some texts. ``hits`` has a column per lexicon, and a last one for all of them together."""
+    """What a panel found in some texts: different listed words, their share of all words, and pattern matches.
+
+    ``hits`` and ``densities`` have a column for each lexicon, and a last one for all of them together.
+    """
 
     words: Words
     hits: np.ndarray
-    n_distinct_hits: np.ndarray
+    densities: np.ndarray
     matches: np.ndarray
 
-    @property
-    def densities(self) -> np.ndarray:
-        """The hits as shares of each text's words."""
-        return self.hits / np.maximum(self.words.counts, 1)[:, None]
-
 
 @dataclass(frozen=True)
 class Panel:
@@ -85,7 +83,7 @@ class Panel:
     @property
     def claims(self) -> dict[str, int]:
         """Map each voter's name, in the order of the votes, to the label that it stands for."""
-        on_lexicons = [f"{rule}_{name}" for rule in ("repeated", "dense") for name in self.lexicons]
+        on_lexicons = [f"{rule}_{name}" for rule in ("varied", "dense") for name in self.lexicons]
         return dict.fromkeys([*on_lexicons, *self.patterns, "varied_abuse"], 1) | {"no_abuse": 0, "stray_abuse": 0}
 
     def read(self, texts: pa.Array) -> Signals:
@@ -97,22 +95,22 @@ class Panel:
         ids, places = np.unique(words.ids[found], return_inverse=True)
         listed = Words(words.vocabulary.take(ids), places, np.searchsorted(found, words.offsets))
 
-        listed_forms = [form.take(ids) for form in forms]
-        hits = [listed.count_where(_among(listed_forms, entries)[places]) for entries in self.lexicons.values()]
-        matches = [pc.match_substring_regex(lowered, pattern) for pattern in self.patterns.values()]
+        forms, (rows, distinct) = [form.take(ids) for form in forms], listed.distinct()
+        members = [*(_among(forms, entries) for entries in self.lexicons.values()), np.ones(len(ids), bool)]
+        uses = np.column_stack([listed.count_where(is_member[places]) for is_member in members])
+        matches = [np.asarray(pc.match_substring_regex(lowered, pattern)) for pattern in self.patterns.values()]
         return Signals(
             words,
-            hits=np.column_stack([*hits, listed.counts]),
-            n_distinct_hits=np.bincount(listed.distinct()[0], minlength=len(texts)),
-            matches=np.array([np.asarray(each) for each in matches], bool).reshape(len(matches), len(texts)).T,
+            hits=np.column_stack([np.bincount(rows, is_member[distinct], len(texts)) for is_member in members]),
+            densities=uses / np.maximum(words.counts, 1)[:, None],
+            matches=np.array(matches, bool).reshape(len(matches), len(texts)).T,
         )
 
     def vote(self, signals: Signals) -> np.ndarray:
         """Tell for each text which voters fire."""
-        repeated, dense = ((signals.hits >= count) & (signals.densities >= share) for count, share in (REPEATED, DENSE))
-        varied = repeated[:, -1] & (signals.n_distinct_hits >= 2)
-        clean = [signals.hits[:, -1] == 0, ~repeated[:, -1] & ~dense[:, -1]] & ~signals.matches.any(axis=1)
-        return np.column_stack([repeated[:, :-1], dense[:, :-1], signals.matches, varied, *clean])
+        varied, dense = ((signals.hits >= count) & (signals.densities >= share) for count, share in (VARIED, DENSE))
+        clean = [signals.hits[:, -1] == 0, ~varied[:, -1] & ~dense[:, -1]] & ~signals.matches.any(axis=1)
+        return np.column_stack([varied[:, :-1], dense[:, :-1], signals.matches, varied[:, -1], *clean])
 
 
 def _among(forms: list[pa.Array], entries: tuple[str, ...] | list[str]) -> np.ndarray:
