@@ -49,14 +49,25 @@ def any_session(request):
     return request.getfixturevalue(request.param)
 
 
+def supplied_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def realistic_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
