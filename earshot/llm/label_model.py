@@ -12,7 +12,8 @@ import numpy as np
 
 from earshot.llm.logistic import sigmoid
 
-EM_STEPS = 30
+# EM stops when the posteriors move by less than this on average.
+MAX_EM_STEPS, TOLERANCE = 500, 1e-6
 
 # The weight, in documents, of the prior belief that a voter is mostly right.
 PRIOR_DOCUMENTS = 4.0
@@ -44,20 +45,27 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, claims: np.ndarray, known: np.ndarray) -> LabelModel:
-    """Fit on boolean rows of ``votes`` that occur ``counts`` times, starting from the majority.
+    """Fit on boolean rows of ``votes`` that occur ``counts`` times, starting from a weighted majority.
 
     ``claims`` is the label that each voter stands for. ``known`` is a row's true label, or NaN; rows
     that have one anchor the model, and none need to.
     """
-    for_one, for_zero = votes[:, claims == 1].sum(axis=1), votes[:, claims == 0].sum(axis=1)
-    belief = (1 + np.sign(for_one - for_zero)) / 2
-    for _ in range(EM_STEPS):
-        belief = np.where(np.isnan(known), belief, known)
-        model = _maximize(votes, counts * np.stack([1 - belief, belief]), claims)
-        belief = model.posterior(votes)
+    belief = (1 + np.sign(votes @ ((2 * claims - 1) * _originality(votes, counts)))) / 2
+    for _ in range(MAX_EM_STEPS):
+        labels = np.where(np.isnan(known), belief, known)
+        model = _maximize(votes, counts * np.stack([1 - labels, labels]), claims)
+        previous, belief = belief, model.posterior(votes)
+        if counts @ np.abs(belief - previous) <= TOLERANCE * counts.sum():
+            break
     return model
 
 
+def _originality(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weigh voters so that those who always fire together share one vote."""
+    together = (votes.T * counts) @ votes + np.eye(votes.shape[1])
+    return 1 / np.square(together**2 / np.outer(np.diag(together), np.diag(together))).sum(axis=1)
+
+
 def _maximize(votes: np.ndarray, mass: np.ndarray, claims: np.ndarray) -> LabelModel:
     """Estimate the model, given the ``mass[label, row]`` of documents."""
     states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * len(claims)).astype(float)

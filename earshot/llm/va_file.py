@@ -168,13 +168,16 @@ class Found:
 
 
 def _search_tile(queries: pa.Table, row: pa.Table, bits: int, k: int, exclude_own_id: bool) -> pa.Table:
+    if not len(queries) or not len(row):
+        no_ids = pa.array([], pa.int64())
+        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": pa.array([], row["vectors"].type.value_type)})
     shard, query_ids = Shard.from_row(row, bits), np.asarray(queries["vec_id"])
     found = shard.search(_padded(queries["vector"], shard.vectors.shape[1]), k, query_ids if exclude_own_id else None)
     return pa.table(
         {
             "query_id": np.repeat(query_ids, [len(each.ids) for each in found]),
-            "vec_id": np.concatenate([shard.ids[:0], *(each.ids for each in found)]),
-            "score": np.concatenate([shard.vectors[0, :0], *(each.scores for each in found)]),
+            "vec_id": np.concatenate([each.ids for each in found]),
+            "score": np.concatenate([each.scores for each in found]),
         }
     )
 
