@@ -33,12 +33,11 @@ class WarpSetting:
     """The parameters of a WARP model and of its training."""
 
     n_factors: int = 10
-    learning_rate: float = 0.1
+    learning_rate: float = 0.12
     max_draws: int = 10
-    steps_per_epoch: int = 2
-    batch_size: int = 256
+    steps_per_epoch: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if min(self.n_factors, self.learning_rate, self.max_draws, self.steps_per_epoch, self.batch_size) <= 0:
+        if min(self.n_factors, self.learning_rate, self.max_draws, self.steps_per_epoch) <= 0:
             raise ValueError(f"all parameters but the seed must be positive, got {self}")

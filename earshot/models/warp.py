@@ -4,11 +4,12 @@ For each heard pair, unheard recordings are drawn until one scores within a marg
 one. The fewer draws that takes, the lower the heard recording must rank, and the harder the two are
 pushed apart. A score is a dot product plus the recording's bias; a user's bias would cancel.
 
-An epoch is a fixed number of steps however large the data. In a step, each task takes some users'
-pairs and a random pool of the catalog to draw from, and runs Adagrad on its own copies of those
-vectors. An aggregation then merges the tasks' changes. The *state* stays a table throughout:
-``side``, ``key``, ``weights`` (the factors, then the bias or a user's constant 1) and ``squares``
-(Adagrad's summed squared gradients).
+Training is synchronous. A step takes a hashed share of all pairs, sums their gradients at the same
+weights, and then moves every vector once. Sums do not depend on how the work is cut, so one block and
+thousands train the same model, up to the luck of the draws. A block holds a fixed set of users and, in
+each step, a fresh *pool* of the catalog to draw from; the pools together are the whole catalog. The
+*state* stays a table throughout: ``side``, ``key``, ``weights`` (the factors, then the bias or a user's
+constant 1) and ``squares`` (Adagrad's summed squared gradients).
 """
 
 import math
@@ -35,6 +36,9 @@ ENTITY = ["side", "key"]
 # A pool smaller than this would give a task too little variety in its draws.
 MIN_POOL = 1000
 
+# Pairs whose draws a task scores at once.
+PAIR_BATCH = 4096
+
 DEFAULT_SETTING = WarpSetting()
 
 
@@ -82,27 +86,36 @@ def to_model(state: DataFrame, ratings: DataFrame, setting: WarpSetting = DEFAUL
 
 
 class WarpTrainer:
-    """Trains on one table of distinct pairs. The state must hold all their users and recordings."""
+    """Trains on one table of distinct pairs. The state must hold all their users and recordings.
+
+    ``also_heard`` lists further pairs of those users, which are not trained on but are never drawn as unheard.
+    """
 
-    def __init__(self, ratings: DataFrame, state: DataFrame, setting: WarpSetting = DEFAULT_SETTING) -> None:
-        spark = ratings.sparkSession
-        self._pairs, self._setting, self._width = _pairs(ratings), setting, setting.n_factors + 1
-        n_pairs, n_recordings, self._heavy_users = concurrently(
+    def __init__(
+        self,
+        ratings: DataFrame,
+        state: DataFrame,
+        setting: WarpSetting = DEFAULT_SETTING,
+        also_heard: DataFrame | None = None,
+    ) -> None:
+        spark, self._setting = ratings.sparkSession, setting
+        self._pairs = _pairs(ratings).withColumn("trains", F.lit(True))
+        if also_heard is not None:
+            self._pairs = self._pairs.union(_pairs(also_heard).withColumn("trains", F.lit(False)))
+        n_pairs, self._n_recordings, self._heavy_users = concurrently(
             spark,
             [ratings.count, state.where(F.col("side") == "recording").count, lambda: heavy_keys(self._pairs, "user")],
         )
-        # At worst every pair brings a user and a recording, each with weights and squares in doubles.
-        capacity = block_capacity(spark, 2 * 8 * setting.n_factors, copies=2)
+        # At worst every pair brings a user and a recording, each with its weights and two sums in doubles.
+        capacity = block_capacity(spark, 3 * 8 * setting.n_factors, copies=2)
         n_blocks = count_blocks(math.ceil(n_pairs / setting.steps_per_epoch), capacity)
-        self._n_pools = max(1, math.ceil(n_recordings / capacity), min(n_blocks, n_recordings // MIN_POOL))
-        # With few pairs and a large catalog, a step needs only some of the pools.
-        self._n_used = min(self._n_pools, n_blocks)
-        self._n_blocks = self._n_used * math.ceil(n_blocks / self._n_used)
+        self._n_pools = max(1, math.ceil(self._n_recordings / capacity), min(n_blocks, self._n_recordings // MIN_POOL))
+        self._n_blocks = self._n_pools * math.ceil(n_blocks / self._n_pools)
 
     def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
         """Visit every pair once, and return the new state as a scratch table."""
         for step in range(self._setting.steps_per_epoch):
-            moved = materialize(_move(state.join(self._changes(state, epoch, step), ENTITY, "left"), self._width))
+            moved = materialize(_move(state.join(self._sums(state, epoch, step), ENTITY, "left"), self._setting))
             if step > 0:
                 release(state)
             state = moved
@@ -110,90 +123,93 @@ class WarpTrainer:
 
     def changed_rows(self, state: DataFrame, epoch: int, step: int = 0) -> DataFrame:
         """Run one step and return only the rows of the state that it changes."""
-        return _move(state.join(self._changes(state, epoch, step), ENTITY), self._width)
+        return _move(state.join(self._sums(state, epoch, step), ENTITY), self._setting)
 
-    def _changes(self, state: DataFrame, epoch: int, step: int) -> DataFrame:
-        """Train every block on its share of the step's pairs, and sum ``push`` and ``added`` per entity."""
-        setting, salt = self._setting, F.lit(f"{self._setting.seed}/{epoch}/{step}")
-        trains = bucket(setting.steps_per_epoch, "user", "recording", F.lit(f"{setting.seed}/{epoch}")) == step
-        # Pairs of other steps come along if their recording is in the pool, so that it is not drawn as unheard.
-        pairs = self._place_pairs(salt).withColumn("trains", trains).where(F.col("trains") | F.col("in_pool"))
-        vectors = self._place_vectors(state, pairs.where("trains"), salt)
+    def _sums(self, state: DataFrame, epoch: int, step: int) -> DataFrame:
+        """Sum per entity the step's gradients, as ``push``, and their squares, as ``added``."""
+        setting, n_recordings, salt = self._setting, self._n_recordings, F.lit(f"{self._setting.seed}/{epoch}/{step}")
+        is_due = bucket(setting.steps_per_epoch, "user", "recording", F.lit(f"{setting.seed}/{epoch}")) == step
+        # Other pairs come along if their recording is in the pool, so that it is not drawn as unheard.
+        pairs = self._place_pairs(salt).withColumn("trains", F.col("trains") & is_due).where("trains OR in_pool")
+        vectors = self._place_users(state).unionByName(self._place_recordings(state, pairs, salt))
 
         def train(block_pairs: pa.Table, block_vectors: pa.Table) -> pa.Table:
             random = np.random.default_rng([setting.seed, epoch, step, block_vectors["block"][0].as_py()])
-            return _train_block(block_pairs, block_vectors, setting, random)
+            return _sum_block(block_pairs, block_vectors, setting, n_recordings, random)
 
         schema = f"side string, key {sql_type(state, 'key')}, push array<float>, added array<float>"
-        sums = [elementwise(f"sum({name}[{{i}}])", self._width).alias(name) for name in ("push", "added")]
-        return apply_to_blocks(pairs, vectors, self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
+        sums = [elementwise(f"sum({name}[{{i}}])", setting.n_factors + 1).alias(name) for name in ("push", "added")]
+        return apply_to_blocks(pairs, vectors.drop("squares"), self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
 
     def _place_pairs(self, salt: Column) -> DataFrame:
         """Give each pair its user's ``block``, and tell whether its recording is ``in_pool`` there.
 
-        Blocks take the pools in turn. A heavy user's pairs each go to a block with their recording's pool.
+        Blocks take the pools in turn. A heavy user has a block of every pool, and each pair goes to its recording's.
         """
-        n_used, pool = self._n_used, bucket(self._n_pools, "recording", salt)
-        own = bucket(self._n_blocks, salt, "user")
-        block = F.when(is_among("user", self._heavy_users), own - own % n_used + pool % n_used).otherwise(own)
-        return self._pairs.withColumn("block", block).withColumn("in_pool", F.col("block") % n_used == pool)
-
-    def _place_vectors(self, state: DataFrame, training: DataFrame, salt: Column) -> DataFrame:
-        """Copy to each ``block`` its pool and the other vectors that its training pairs need, each once."""
-        entities = training.select("block", "in_pool", F.inline(_both_entities()))
-        wanted = entities.where((F.col("side") == "user") | ~F.col("in_pool")).select("block", *ENTITY).distinct()
-        pool = bucket(self._n_pools, "key", salt)
-        pools = state.where((F.col("side") == "recording") & (pool < self._n_used)).withColumn("in_pool", F.lit(True))
-        copies = pools.withColumn("block", F.explode(F.sequence(pool, F.lit(self._n_blocks - 1), F.lit(self._n_used))))
-        return state.join(wanted, ENTITY).withColumn("in_pool", F.lit(False)).unionByName(copies)
-
-
-def _move(changed: DataFrame, width: int) -> DataFrame:
-    """Apply summed changes as one Adagrad run would have.
-
-    Under a steady gradient, Adagrad moves a weight by push / (sqrt(squares before) + sqrt(squares
-    after)). Each task reports the push that explains its own move, so the moves of many tasks add up
-    at a shrinking rate. Tasks do not see each other, and thousands of them can still overshoot. asinh
-    damps such long moves but, unlike a clip, keeps the popular recordings in their order.
+        pool, own = bucket(self._n_pools, "recording", salt), bucket(self._n_blocks, "user")
+        block = F.when(is_among("user", self._heavy_users), own - own % self._n_pools + pool).otherwise(own)
+        return self._pairs.withColumn("block", block).withColumn("in_pool", F.col("block") % self._n_pools == pool)
+
+    def _place_users(self, state: DataFrame) -> DataFrame:
+        """Give users their blocks, which follow from their keys without a look at the pairs."""
+        own = bucket(self._n_blocks, "key")
+        first = own - own % self._n_pools
+        blocks = F.when(is_among("key", self._heavy_users), F.sequence(first, first + (self._n_pools - 1)))
+        users = state.where(F.col("side") == "user").withColumn("in_pool", F.lit(False))
+        return users.withColumn("block", F.explode(blocks.otherwise(F.array(own))))
+
+    def _place_recordings(self, state: DataFrame, pairs: DataFrame, salt: Column) -> DataFrame:
+        """Copy to each ``block`` its pool and the other recordings of its pairs, each once."""
+        recordings = state.where(F.col("side") == "recording")
+        wanted = pairs.where("NOT in_pool").select("block", "in_pool", F.col("recording").alias("key")).distinct()
+        blocks = F.sequence(bucket(self._n_pools, "key", salt), F.lit(self._n_blocks - 1), F.lit(self._n_pools))
+        pools = recordings.withColumn("in_pool", F.lit(True)).withColumn("block", F.explode(blocks))
+        return recordings.join(wanted, "key").unionByName(pools)
+
+
+def _move(summed: DataFrame, setting: WarpSetting) -> DataFrame:
+    """Take an Adagrad step, damped by asinh.
+
+    The plain step grows with the root of a vector's pairs, and would overshoot on large data. The damped
+    one grows with their logarithm, which, unlike a clip, keeps the popular recordings in their order.
     """
-    after = "squares[{i}] + coalesce(added[{i}], 0)"
-    move = f"coalesce(push[{{i}}], 0) / (sqrt(squares[{{i}}]) + sqrt({after}))"
-    weights = elementwise(f"float(weights[{{i}}] + asinh({move}))", width)
-    return changed.select(*ENTITY, weights.alias("weights"), elementwise(f"float({after})", width).alias("squares"))
+    after, width = "squares[{i}] + coalesce(added[{i}], 0)", setting.n_factors + 1
+    move = f"{setting.learning_rate}D * asinh(coalesce(push[{{i}}], 0) / sqrt({after}))"
+    weights = elementwise(f"float(weights[{{i}}] + {move})", width)
+    return summed.select(*ENTITY, weights.alias("weights"), elementwise(f"float({after})", width).alias("squares"))
 
 
-def _train_block(pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, random: np.random.Generator) -> pa.Table:
-    """Run minibatch Adagrad over one block. Its input is sorted first, so that a retry draws the same."""
+def _sum_block(
+    pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, n_recordings: int, random: np.random.Generator
+) -> pa.Table:
+    """Sum the gradients of one block's training pairs. Its input is sorted first, so that a retry draws the same."""
     vectors = vectors.sort_by([("side", "descending"), ("key", "ascending")])
     n_users = pc.sum(pc.equal(vectors["side"], "user")).as_py()
-    pairs = pairs.filter(pc.is_in(pairs["user"], vectors["key"][:n_users]))
     users = positions_in(pairs["user"], vectors["key"][:n_users]).astype(np.int64)
     cells = users * len(vectors) + n_users + positions_in(pairs["recording"], vectors["key"][n_users:])
-    heard = np.append(np.sort(cells), len(vectors) ** 2)
-    visits = random.permutation(np.sort(cells[np.asarray(pairs["trains"], bool)]))
+    heard, visits = np.append(np.sort(cells), len(vectors) ** 2), np.sort(cells[np.asarray(pairs["trains"], bool)])
     pool = np.flatnonzero(np.asarray(vectors["in_pool"], bool))
 
-    old_weights, old_squares = (to_matrix(vectors[name], setting.n_factors + 1) for name in ("weights", "squares"))
-    weights, squares = old_weights.copy(), old_squares.copy()
-    for start in range(0, len(visits) if len(pool) else 0, setting.batch_size):
-        user, liked = np.divmod(visits[start : start + setting.batch_size], len(vectors))
+    weights = to_matrix(vectors["weights"], setting.n_factors + 1)
+    push, added = np.zeros_like(weights), np.zeros_like(weights)
+    for start in range(0, len(visits) if len(pool) else 0, PAIR_BATCH):
+        user, liked = np.divmod(visits[start : start + PAIR_BATCH], len(vectors))
         draws = random.choice(pool, (len(user), setting.max_draws))
         drawn_cells = user[:, None] * len(vectors) + draws
         unheard = heard[np.searchsorted(heard, drawn_cells)] != drawn_cells
-        rows, gradients = _gradients(weights, user, liked, draws, unheard, len(pool))
-        np.add.at(squares, rows, np.square(gradients))
-        np.add.at(weights, rows, setting.learning_rate * gradients / np.sqrt(squares[rows]))
+        rows, gradients = _gradients(weights, user, liked, draws, unheard, n_recordings)
+        np.add.at(push, rows, gradients)
+        np.add.at(added, rows, np.square(gradients))
 
-    touched = np.flatnonzero((squares != old_squares).any(axis=1))
-    push = (weights - old_weights) * (np.sqrt(old_squares) + np.sqrt(squares))
-    changes = vectors.select(ENTITY).take(touched)
-    for name, values in (("push", push), ("added", squares - old_squares)):
-        changes = changes.append_column(name, from_matrix(values[touched].astype(np.float32)))
-    return changes
+    touched = np.flatnonzero(added.any(axis=1))
+    sums = vectors.select(ENTITY).take(touched)
+    for name, values in (("push", push), ("added", added)):
+        sums = sums.append_column(name, from_matrix(values[touched].astype(np.float32)))
+    return sums
 
 
 def _gradients(
-    weights: np.ndarray, user: np.ndarray, liked: np.ndarray, draws: np.ndarray, unheard: np.ndarray, pool_size: int
+    weights: np.ndarray, user: np.ndarray, liked: np.ndarray, draws: np.ndarray, unheard: np.ndarray, n_recordings: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Find each pair's first draw within the margin, and return the rows to move and their directions."""
     lead = np.einsum("pf,pdf->pd", weights[user], weights[liked][:, None] - weights[draws])
@@ -201,8 +217,8 @@ def _gradients(
     found = np.flatnonzero(too_close.any(axis=1))
     first = too_close[found].argmax(axis=1)
     user, liked, rival = user[found], liked[found], draws[found, first]
-    # Needing d draws suggests about pool_size / d rivals. The logarithm stands for their harmonic number.
-    urgency = np.log1p(pool_size / (first + 1))[:, None]
+    # Needing d draws suggests that a d-th of the catalog are rivals. The logarithm stands for their harmonic number.
+    urgency = np.log1p((n_recordings - 1) / (first + 1))[:, None]
     for_user, for_liked = urgency * (weights[liked] - weights[rival]), urgency * weights[user]
     for_user[:, -1] = 0
     return np.concatenate([user, liked, rival]), np.concatenate([for_user, for_liked, -for_liked])

@@ -1,5 +1,7 @@
 """The distributed WARP model."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,10 +9,11 @@ from pyspark.sql import functions as F
 from earshot.jobs.warp import select_epoch
 from earshot.models import warp
 from earshot.models.factors import FactorModel
-from earshot.models.protocols import match_catalog
+from earshot.models.protocols import evaluate_model, match_catalog
 from earshot.models.settings import WarpSetting
-from earshot.models.warp import WarpTrainer, fit_warp
-from earshot.operators.evaluation import summarize
+from earshot.models.warp import WarpTrainer, fit_warp, initial_state
+from earshot.operators.evaluation import match_lists, summarize
+from earshot.operators.popularity import popular_lists
 from earshot.operators.ratings import count_listens, only_split
 from earshot.plans import warp as queries
 from earshot.plans.inputs import full_dictionary, history_ratings, train_ratings
@@ -32,6 +35,27 @@ def test_planted_tastes_are_recovered_where_popularity_says_nothing(spark):
     assert planted_precision(fit_warp(frame(spark, planted_ratings()[0], RATINGS), epochs=3)) >= 0.9
 
 
+def test_one_epoch_beats_popularity_and_its_own_biases_in_any_number_of_blocks(spark, large_dir, monkeypatch):
+    ratings, mean_aps = history_ratings(spark, large_dir), []
+    train, val = only_split(ratings, "train"), only_split(ratings, "val")
+    popular = summarize(match_lists(popular_lists(train), val)).first().mean_ap
+    for n_blocks in (1, 5, 48):
+        monkeypatch.setattr(warp, "count_blocks", lambda *sizes, count=n_blocks: count)
+        model = fit_warp(train)
+        no_tastes = model.users.withColumn("features", F.array_repeat(F.lit(0.0), model.n_factors))
+        full, biases = (evaluate_model(each, val).first().mean_ap for each in (model, replace(model, users=no_tastes)))
+        assert full > 1.05 * max(popular, biases)
+        mean_aps.append(full)
+    assert min(mean_aps) > 0.9 * max(mean_aps)
+
+
+def test_recordings_heard_earlier_are_never_drawn(spark):
+    pairs, earlier = frame(spark, [(1, "new", 1)], RATINGS), frame(spark, [(1, key, 1) for key in "abc"], RATINGS)
+    state, setting = materialize(initial_state(pairs.union(earlier))), WarpSetting(steps_per_epoch=1)
+    assert WarpTrainer(pairs, state, setting).changed_rows(state, 1).count() == 3
+    assert WarpTrainer(pairs, state, setting, also_heard=earlier).changed_rows(state, 1).isEmpty()
+
+
 def test_heard_recordings_outscore_unheard_ones_after_one_epoch(spark, realistic_dir, output):
     rows = queries.warp_fit(spark, realistic_dir, output).collect()
     catalog = [row.recording_msid for row in full_dictionary(spark, realistic_dir).collect()]
