@@ -19,7 +19,7 @@ def is_usable(vector: str, length: int) -> Column:
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two array columns in double precision, summed from first term to last."""
     if length <= MAX_SPELLED_OUT:
-        terms = [f"double({left}[{index}]) * double({right}[{index}])" for index in range(length)]
+        terms = [f"double(get({left}, {index})) * double(get({right}, {index}))" for index in range(length)]
         return F.expr(" + ".join(["0D", *terms]))
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)

@@ -1,141 +1,126 @@
-"""Approximate top-k recommendations with a measured recall.
+"""Approximate top-k recommendations from an index of lengths and directions.
 
-Exact retrieval must assume that any shard could point straight at the user. Here recordings are
-also clustered by direction, and a cell (one direction, one band of lengths) is searched only if
+Exact retrieval must assume that any shard could point straight at the user. Here recordings are also
+clustered by direction, and each *cell* (one direction, one band of lengths) has a measured angular
+radius. No score in a cell exceeds
 
-    cell's longest norm * user's norm * (cosine to the cell's direction + margin)
+    cell's longest norm * user's norm * cos(angle to the cell's direction - radius).
 
-beats the user's k-th score so far. The margin is not guessed: exact lists for a sample of users
-show the smallest one that reaches the wanted recall on this very model.
+Few vectors lie at the rim of their cell, and fewer still on the user's side of it. So a cell is searched
+only if this bound, with a share of the radius, beats the user's k-th score so far.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH
-from earshot.functions.arrow import to_matrix
+from earshot.functions.arrow import from_matrix, to_matrix
 from earshot.functions.hashing import bucket
-from earshot.functions.vectors import constant_array, dot
+from earshot.functions.vectors import constant_array, elementwise
 from earshot.limits import TILE_ROWS
-from earshot.models.blocks import sql_type
 from earshot.models.factors import FactorModel
-from earshot.models.retrieval import longest_first, recommend, search_first_shard, with_floors
-from earshot.models.tiles import USER_BATCH, search_shards
-from earshot.operators.ordering import top_by_score
-from earshot.session import concurrently
+from earshot.models.retrieval import longest_first, search_in_waves
+from earshot.models.tiles import BOUND_SLACK
 from earshot.sources.scratch import materialize
 
-MAX_DIRECTIONS = 1024
-TRAINING_VECTORS_PER_DIRECTION = 64
-CALIBRATION_USERS = 512
+CLUSTERING_PASSES = 4
+
+# Vectors that are compared with all directions at once.
+VECTOR_BATCH = 256
 
 
 @dataclass(frozen=True)
-class ShardMap:
-    """The centre of each direction, and for each shard its direction and its longest norm."""
+class Cones:
+    """Some ``shards``, each with the unit ``axes``, the angular ``radii`` and the ``longest`` norm of its cell."""
 
-    centres: np.ndarray
-    direction: np.ndarray
+    shards: np.ndarray
+    axes: np.ndarray
+    radii: np.ndarray
     longest: np.ndarray
 
+    def bounds(self, tastes: np.ndarray) -> np.ndarray:
+        """Bound each user's scores in each shard."""
+        angles = np.arccos(np.clip(_unit(tastes) @ self.axes.T, -1, 1))
+        cosines = np.cos(np.clip(angles - self.radii, 0, math.pi / 2))
+        return np.linalg.norm(tastes, axis=1, keepdims=True) * cosines * self.longest * BOUND_SLACK
 
-def recommend_approximately(
-    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.96, seed: int = 42
-) -> DataFrame:
-    """List ``k`` recordings per user with their true scores. About ``recall`` of them are in the exact lists.
 
-    A catalog that fits into one shard is searched exactly, which is cheaper than indexing it.
-    """
-    model, spark = model.without_bias(), model.users.sparkSession
-    n_recordings, shard_size = model.recordings.count(), TILE_ROWS.of(spark)
-    # The longest vectors form a first shard that everyone searches, to fill each list and set its floor.
-    n_first = max(4 * k, min(shard_size, 8 * math.isqrt(n_recordings)))
-    if n_recordings <= max(n_first, shard_size):
-        return recommend(model, k)
+def recommend_approximately(model: FactorModel, k: int = LIST_LENGTH, slack: float = 0.6, seed: int = 42) -> DataFrame:
+    """List ``k`` recordings per user with their true scores, nearly all of them as good as the exact lists'.
 
+    ``slack`` is the share of each cell's radius that counts. At 1, no better score is missed; less searches
+    fewer cells. The method is the same for a catalog of any size.
+    """
+    model = model.without_bias()
     catalog = longest_first(model)
-    is_first = F.col("place") < n_first
-    n_directions = min(MAX_DIRECTIONS, max(2, math.isqrt(n_recordings) // 16))
-    first, (cells, shard_map), exact = concurrently(
-        spark,
-        [
-            lambda: materialize(search_first_shard(model, catalog.where(is_first).withColumn("shard", F.lit(0)), k)),
-            lambda: _build_cells(catalog.where(~is_first), model.item, n_first, n_directions, seed),
-            lambda: _exact_sample(model, k, seed),
-        ],
-    )
-    users = with_floors(model, first, k)
-    margin = _calibrate(exact.join(users, "user_id"), cells, shard_map, model, recall)
-    requests = materialize(_route(users, shard_map, margin)).withColumn("shard", F.explode("shards")).drop("shards")
-    return top_by_score(first.union(search_shards(requests, cells, model.n_factors, k)), k)
-
-
-def _build_cells(
-    catalog: DataFrame, item: str, n_first: int, n_directions: int, seed: int
-) -> tuple[DataFrame, ShardMap]:
-    """Put recordings into cells and cut large cells into shards. Each band is twice the size of the last."""
-    unit = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "norm"), F.lit(0.0)))
-    points = catalog.withColumn("unit", array_to_vector(unit))
-    sample = points.orderBy(F.xxhash64(item, F.lit(seed))).limit(TRAINING_VECTORS_PER_DIRECTION * n_directions)
-    clusters = KMeans(k=n_directions, featuresCol="unit", initMode="random", maxIter=8, seed=seed).fit(sample)
-    band = F.floor(F.log2(F.col("place") / n_first)).cast("int")
-    cell = band * n_directions + F.col("prediction")
-    placed = materialize(clusters.transform(points).select(item, "features", "norm", cell.alias("cell")))
-
-    # At most MAX_DIRECTIONS cells per band, and the bands double in size.
-    found = placed.groupBy("cell").agg(F.count("*"), F.max("norm")).collect()
-    numbers, sizes, longest = map(np.array, zip(*sorted(found)))
-    n_shards = np.zeros(numbers.max() + 1, int)
-    n_shards[numbers] = np.ceil(sizes / TILE_ROWS.of(catalog.sparkSession))
-    first_shard, width = (
-        constant_array(values.tolist(), "int")[F.col("cell")] for values in (n_shards.cumsum() - n_shards, n_shards)
-    )
-    shard_map = ShardMap(
-        np.array(clusters.clusterCenters()),
-        np.repeat(numbers % n_directions, n_shards[numbers]),
-        np.repeat(longest, n_shards[numbers]),
-    )
-    return placed.select(item, "features", (first_shard + bucket(width, item)).alias("shard")), shard_map
-
-
-def _exact_sample(model: FactorModel, k: int, seed: int) -> DataFrame:
-    sample = model.users.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(CALIBRATION_USERS)
-    return materialize(recommend(replace(model, users=materialize(sample)), k))
-
-
-def _calibrate(exact: DataFrame, cells: DataFrame, shard_map: ShardMap, model: FactorModel, recall: float) -> float:
-    """Find the margin at which ``recall`` of the sample's exact entries lie in a searched shard."""
-    direction = constant_array(shard_map.direction.tolist(), "int")[F.col("shard")]
-    longest = constant_array(shard_map.longest.tolist(), "double")[F.col("shard")]
-    centre = constant_array(shard_map.centres.tolist(), "array<double>")[direction]
-    entries = exact.join(cells.select(model.item, "shard"), model.item, "left").withColumn("centre", centre)
-    needed = F.try_divide(F.try_divide("floor", longest) - dot("features", "centre", model.n_factors), "norm")
-    # An entry of the first shard, or one that only ties with the floor, needs no search at all.
-    margins = F.coalesce(F.when(F.col("score") > F.col("floor"), needed), F.lit(-2.0))
-    return (entries.agg(F.percentile(margins, recall)).first()[0] or 0.0) + 1e-9
-
-
-def _route(users: DataFrame, shard_map: ShardMap, margin: float) -> DataFrame:
-    """Give each user the array of ``shards`` worth searching. The broadcast holds two numbers per shard."""
-    shared = users.sparkSession.sparkContext.broadcast(astuple(shard_map))
+    axes = _find_directions(catalog, model.n_factors, max(1, math.isqrt(catalog.count())), seed)
+    # The 2k longest vectors form cell 0, which everyone searches to fill their list. Each band doubles the last.
+    band = F.floor(F.log2(F.greatest(F.col("place") / k, F.lit(1)))).cast("int")
+    cell = F.when(band > 0, band * len(axes) + F.col("direction")).otherwise(0)
+    placed = materialize(_assign(catalog, axes).withColumn("cell", cell))
+
+    # One row per cell: about the root of the catalog's size times its logarithm.
+    measured = placed.where("cell > 0").groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("norm"))
+    cells, sizes, radii, longest = map(np.asarray, measured.toArrow().sort_by("cell").columns)
+    n_shards = np.bincount([0], minlength=cells.max(initial=0) + 1)
+    n_shards[cells] = np.ceil(sizes / TILE_ROWS.of(catalog.sparkSession))
+    first, width = (constant_array(each.tolist(), "int")[placed.cell] for each in (n_shards.cumsum() - n_shards, n_shards))
+
+    cells, radii, longest = (np.repeat(values, n_shards[cells]) for values in (cells, radii, longest))
+    bands, directions = np.divmod(cells, len(axes))
+    waves = [
+        partial(_request_promising, Cones(own + 1, axes[directions[own]], slack * radii[own], longest[own]))
+        for own in (np.flatnonzero(bands == number) for number in np.unique(bands))
+    ]
+    return search_in_waves(model, placed.withColumn("shard", first + bucket(width, model.item)), waves, k)
+
+
+def _find_directions(catalog: DataFrame, n_factors: int, n_directions: int, seed: int) -> np.ndarray:
+    """Cluster all vectors by spherical k-means, from random directions. One sum per direction is collected."""
+    axes = _unit(np.random.default_rng(seed).normal(size=(n_directions, n_factors)))
+    for _ in range(CLUSTERING_PASSES):
+        total = elementwise("sum(unit[{i}])", n_factors).alias("total")
+        sums = _assign(catalog.select("features"), axes).groupBy("direction").agg(total).toArrow()
+        axes = _unit(to_matrix(sums.sort_by("direction")["total"], n_factors))
+    return axes
+
+
+def _assign(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
+    """Add each vector's ``unit`` vector, its nearest ``direction`` and its ``angle`` to that."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            units = _unit(to_matrix(batch["features"], axes.shape[1]))
+            cosines = np.clip(units @ axes.T, -1, 1)
+            added = [from_matrix(units), cosines.argmax(axis=1), np.arccos(cosines.max(axis=1)) * units.any(axis=1)]
+            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "unit", "direction", "angle"])
+
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, unit array<double>, direction long, angle double")
+
+
+def _request_promising(cones: Cones, users: DataFrame) -> DataFrame:
+    """Pick the shards of one band whose bound beats a user's floor. Users beyond the band's reach are finished."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = ShardMap(*shared.value)
-        for whole in batches:
-            for batch in pa.Table.from_batches([whole]).to_batches(USER_BATCH):
-                tastes = to_matrix(batch["features"], shards.centres.shape[1])
-                pull = tastes @ shards.centres.T + margin * np.asarray(batch["norm"])[:, None]
-                worth = pull[:, shards.direction] * shards.longest > np.asarray(batch["floor"])[:, None]
-                chosen = pa.array([np.flatnonzero(row) for row in worth], pa.list_(pa.int32()))
-                yield batch.select(["user_id", "features", "floor"]).append_column("shards", chosen)
-
-    kept = ", ".join(f"{name} {sql_type(users, name)}" for name in ("user_id", "features", "floor"))
-    return users.mapInArrow(route, f"{kept}, shards array<int>")
+        for batch in _small(batches):
+            bounds = cones.bounds(to_matrix(batch["features"], cones.axes.shape[1]))
+            chosen = [cones.shards[row] for row in bounds > np.asarray(batch["floor"])[:, None]]
+            yield batch.append_column("shards", pa.array(chosen, pa.list_(pa.int32())))
+
+    in_reach = users.where(F.col("norm") * float(cones.longest.max() * BOUND_SLACK) > F.col("floor"))
+    return in_reach.mapInArrow(route, f"{users.schema.toDDL()}, shards array<int>")
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, VECTOR_BATCH) for batch in batches for start in range(0, len(batch), VECTOR_BATCH))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)

@@ -31,18 +31,18 @@ def count_blocks(n_rows: int, capacity: int, copies: int = 1) -> int:
 
 
 def apply_to_blocks(
-    left: DataFrame, right: DataFrame, n_blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame, right: DataFrame, n_tasks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``work`` on the rows of both sides that share a ``block`` number below ``n_blocks``.
+    """Call ``work`` on the rows of both sides that share a ``block`` number.
 
-    Each block gets the partition of its own number. Hashing would stack some blocks on one core,
+    Blocks are dealt to the tasks in turn. Hashing would stack some blocks on one core,
     and adaptive execution would merge blocks that are small in bytes but long in arithmetic.
     """
 
     def by_block(side: DataFrame) -> GroupedData:
         # Fresh aliases keep the sides apart when both come from the same table.
         renamed = side.select(*[F.col(name).alias(name) for name in side.columns])
-        return renamed.repartitionById(n_blocks, "block").groupBy("block")
+        return renamed.repartitionById(n_tasks, "block").groupBy("block")
 
     return by_block(left).cogroup(by_block(right)).applyInArrow(work, schema)
 

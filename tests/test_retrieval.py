@@ -9,7 +9,7 @@ from earshot.models.factors import FactorModel
 from earshot.plans.imported_model import approx_recommend_top_k
 from earshot.plans.inputs import imported_model
 from earshot.sources import schemas
-from tests.helpers import frame, vectors_of
+from tests.helpers import assert_same_table, frame, vectors_of
 
 
 def model_of(spark, tastes, traits):
@@ -45,26 +45,18 @@ def share_of_good_entries(model, lists, k):
     return good / len(rows)
 
 
-def count_scored_pairs(monkeypatch, module):
-    scored, search = [], module.search_shards
+def count_scored_pairs(monkeypatch):
+    scored, search = [], retrieval.search_shards
 
     def counting(requests, catalog, *arguments):
         sizes = dict(catalog.groupBy("shard").count().collect())
         scored.append(sum(sizes.get(shard, 0) * n for shard, n in requests.groupBy("shard").count().collect()))
         return search(requests, catalog, *arguments)
 
-    monkeypatch.setattr(module, "search_shards", counting)
+    monkeypatch.setattr(retrieval, "search_shards", counting)
     return scored
 
 
-@pytest.fixture
-def sharded(spark):
-    """A session in which a catalog of over 1,000 recordings is large enough to index."""
-    session = spark.newSession()
-    session.conf.set(TILE_ROWS.key, "1000")
-    return session
-
-
 @pytest.fixture
 def odd_model(any_session):
     """Inexact numbers, a third of the catalog sharing one vector, zero vectors and a user who dislikes everything."""
@@ -89,14 +81,24 @@ def test_heard_recordings_leave_before_the_cut(any_session, odd_model):
 
 
 def test_shards_of_short_vectors_are_skipped(strained, monkeypatch):
-    random, scored = np.random.default_rng(2), count_scored_pairs(monkeypatch, retrieval)
+    random, scored = np.random.default_rng(2), count_scored_pairs(monkeypatch)
     traits = random.normal(size=(3000, 4)) * random.lognormal(size=(3000, 1))
     retrieval.recommend(model_of(strained, random.normal(size=(50, 4)), traits), 10)
     assert sum(scored) < 0.15 * 50 * 3000
 
 
+def test_rising_floors_spare_most_shards_of_the_imported_model(spark, large_dir, monkeypatch):
+    session, scored = spark.newSession(), count_scored_pairs(monkeypatch)
+    model = imported_model(session, large_dir)
+    n_users, n_recordings = model.users.count(), model.recordings.count()
+    session.conf.set(TILE_ROWS.key, n_recordings // 32 + 1)
+    lists = retrieval.recommend(model)
+    assert sum(scored) < 0.45 * n_users * n_recordings
+    assert_same_table(lists.toArrow(), retrieval.recommend(imported_model(spark, large_dir)).toArrow())
+
+
 def test_zero_users_and_equal_recordings_cause_no_extra_search(strained, monkeypatch):
-    random, scored = np.random.default_rng(3), count_scored_pairs(monkeypatch, retrieval)
+    random, scored = np.random.default_rng(3), count_scored_pairs(monkeypatch)
     tastes, traits = random.normal(size=(50, 4)), random.normal(size=(3000, 4)) * random.lognormal(size=(3000, 1))
     tastes[::2], traits[::3] = 0, 30
     model = model_of(strained, tastes, traits)
@@ -114,18 +116,31 @@ def test_a_stored_model_scores_and_ranks_with_its_bias(spark, output):
     assert sorted(retrieval.recommend(model).collect()) == [(1, 1, "b", 2.5), (1, 2, "a", 1.0)]
 
 
-def test_approximate_lists_of_the_imported_model(sharded, realistic_dir):
-    lists = approx_recommend_top_k(sharded, realistic_dir)
-    assert share_of_good_entries(imported_model(sharded, realistic_dir), lists, 100) >= 0.9
+def test_approximate_lists_of_the_imported_model_take_less_work_than_exact_ones(spark, realistic_dir, monkeypatch):
+    model, scored = imported_model(spark, realistic_dir), count_scored_pairs(monkeypatch)
+    retrieval.recommend(model)
+    exact_work = scored.pop()
+    assert share_of_good_entries(model, approx_recommend_top_k(spark, realistic_dir), 100) >= 0.9
+    assert len(scored) > 1 and sum(scored) < 0.8 * exact_work
+
+
+def test_with_full_slack_the_bound_by_direction_misses_nothing(odd_model):
+    assert share_of_good_entries(odd_model, approximate.recommend_approximately(odd_model, 300, slack=1), 300) == 1
+
+
+@pytest.mark.parametrize("n_recordings", [0, 1, 5])
+def test_approximate_lists_of_a_tiny_catalog_are_exact(spark, n_recordings):
+    model = model_of(spark, np.ones((2, 3)), np.arange(3.0 * n_recordings).reshape(-1, 3))
+    assert sorted(approximate.recommend_approximately(model, 2).collect()) == list(brute_force(model, 2) if n_recordings else [])
 
 
 def test_approximate_lists_cope_with_odd_vectors(odd_model):
     assert share_of_good_entries(odd_model, approximate.recommend_approximately(odd_model, 20), 20) >= 0.9
 
 
-def test_approximate_search_saves_work_where_lengths_say_nothing(sharded, monkeypatch):
-    random, scored = np.random.default_rng(4), count_scored_pairs(monkeypatch, approximate)
+def test_approximate_search_saves_work_where_lengths_say_nothing(spark, monkeypatch):
+    random, scored = np.random.default_rng(4), count_scored_pairs(monkeypatch)
     traits = random.normal(size=(6500, 4))
-    model = model_of(sharded, random.normal(size=(600, 4)), traits / np.linalg.norm(traits, axis=1, keepdims=True))
+    model = model_of(spark, random.normal(size=(600, 4)), traits / np.linalg.norm(traits, axis=1, keepdims=True))
     assert share_of_good_entries(model, approximate.recommend_approximately(model, 10), 10) >= 0.9
     assert sum(scored) < 0.5 * 600 * 6500
