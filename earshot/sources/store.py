@@ -26,6 +26,7 @@ from earshot.sources import files
 from earshot.sources.scratch import write_table
 
 MARKER = "_COMMITTED"
+SLICE = "slice"
 
 # A table that is compacted gets rewritten whole once it has this many parts.
 MAX_PARTS = 16
@@ -69,7 +70,9 @@ class Store:
         written = self._written_in(finished, "*")
         tables = {part.split("/")[1].rpartition(".")[0] for part in written}
         in_use = {part for table in tables for part in self._parts_in(finished, table)}
-        return sorted({files.join(self.root, part) for part in written} - in_use)
+        slices = self._slices("*")
+        in_use.update(dict(slices).values())
+        return sorted({*(files.join(self.root, part) for part in written), *(path for _, path in slices)} - in_use)
 
     def path(self, table: str) -> str:
         """Locate the current copy of something that is always written whole, such as a model."""
@@ -84,6 +87,18 @@ class Store:
         empty = self.spark.createDataFrame([], schema).limit(0)
         return self.read(table, key).select(*empty.columns) if self.parts(table) else empty
 
+    def read_slices(self, table: str, values: Iterable[str], schema: StructType) -> DataFrame:
+        """Scan the newest copies of some slices that ``replace_slices`` wrote, and open no others."""
+        newest = dict(self._slices(table))
+        names = [f"{table}.slices/{SLICE}={value}" for value in values]
+        paths = [files.escape_glob(newest[name]) for name in names if name in newest]
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _slices(self, table: str) -> list[tuple[str, str]]:
+        """List the name and folder of every finished copy of a slice, oldest first."""
+        finished, found = set(self._finished()), files.find(self.spark, self.root, f"*/{table}.slices/{SLICE}=*")
+        return [(part.split("/", 1)[1], files.join(self.root, part)) for part in found if part.split("/")[0] in finished]
+
     def _finished(self) -> list[str]:
         return [marker.split("/")[0] for marker in files.find(self.spark, self.root, f"*/{MARKER}")]
 
@@ -118,6 +133,13 @@ class Commit:
         """Make ``rows`` the whole table."""
         return write_table(rows, self.path(table))
 
+    def replace_slices(self, table: str, rows: DataFrame, column: str) -> DataFrame:
+        """Make ``rows`` the whole of each slice that they touch. A slice holds one date or number of ``column``."""
+        path = files.join(self.store.root, self.folder, f"{table}.slices")
+        rows.withColumn(SLICE, F.col(column)).write.mode("errorifexists").partitionBy(SLICE).parquet(path)
+        reader = self.store.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        return reader.parquet(files.escape_glob(path))
+
     def append(self, table: str, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Add rows to the table. Earlier parts are left alone, unless ``compact`` allows merging them."""
         written = write_table(rows, files.join(self.store.root, self.folder, f"{table}.changes"))

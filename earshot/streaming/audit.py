@@ -21,6 +21,7 @@ def start_daily_audit(feed: DataFrame, output: str, every: str | None = None) ->
     A listen's earliest arrival is its original, even when that row is processed after a later copy.
     So the state counts the copies within each day, and notes the days on which each listen came.
     The few listens that came on several days then add one duplicate to all of them but the first.
+    A batch applies only the difference that its own rows make, to tables of one row per day.
     """
     rows = feed.withColumn("received_day", F.col("received_at").cast("date"))
     overdue = F.col("received_at") - F.make_dt_interval(hours=F.lit(LATE_AFTER_HOURS))
@@ -39,18 +40,25 @@ def start_daily_audit(feed: DataFrame, output: str, every: str | None = None) ->
         F.when(for_day, F.col("received_day")).alias("received_day"),
         F.when(for_day, -1).alias("duplicate_rows"),
         F.when(~for_day, F.struct(*LISTEN)).alias("listen"),
-        F.when(~for_day, F.col("received_day")).alias("came_on"),
+        F.when(~for_day, F.struct("received_day", F.current_timestamp().alias("batch"))).alias("came_on"),
     )
     groups = every_row.unionByName(first_of_day, allowMissingColumns=True).groupBy("received_day", "listen")
     state = groups.agg(*_totals(), F.sort_array(F.collect_set("came_on")).alias("days"))
-    return start_commits(state.where(F.isnull("listen") | (F.size("days") > 1)), output, _revise, every)
+    # In a stream, the current timestamp names the batch, and is the same when the batch is replayed.
+    known_days = F.filter("days", lambda day: day["batch"] != F.current_timestamp())
+    changes = state.where(F.isnull("listen") | (F.size("days") > 1)).withColumn("known_days", known_days)
+    return start_commits(changes, output, _revise, every)
 
 
 def _revise(changed: DataFrame, commit: Commit) -> None:
+    def later_days(days: str, sign: int) -> DataFrame:
+        day = F.explode(F.slice(F.col(days)["received_day"], 2, F.size(days))).alias("received_day")
+        return changed.where(F.isnotnull("listen")).select(day, F.lit(sign).alias("duplicate_rows"))
+
+    before = commit.store.read_or_empty("across_days", "received_day date, duplicate_rows long")
+    terms = before.union(later_days("days", 1)).union(later_days("known_days", -1))
+    across_days = commit.replace("across_days", terms.groupBy("received_day").sum().toDF(*before.columns))
     commit.upsert("within_days", changed.where(F.isnull("listen")).select("received_day", *COUNTS), ["received_day"])
-    commit.upsert("resent", changed.where(F.isnotnull("listen")).select("listen.*", "days"), LISTEN)
-    later_day = F.explode(F.slice("days", 2, F.size("days"))).alias("received_day")
-    across_days = commit.read("resent", LISTEN).select(later_day, F.lit(1).alias("duplicate_rows"))
     counts = commit.read("within_days", ["received_day"]).unionByName(across_days, allowMissingColumns=True)
     commit.replace("audit", counts.groupBy("received_day").agg(*_totals()))
 

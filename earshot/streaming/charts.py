@@ -55,7 +55,7 @@ def start_daily_charts(
     """Keep ``lists``, keyed by ``listen_day``, current with the listens that arrive at most a week late.
 
     Lateness compares a row's own two times, so the outcome does not depend on the order of arrival.
-    A batch revises only the days that it touches.
+    A batch reads and revises only the days that it touches.
     """
     oldest = F.col("received_at") - F.make_dt_interval(hours=F.lit(MAX_DELAY_HOURS))
     timely = identified(feed).where(F.col("ts").between(oldest, F.col("received_at")))
@@ -63,10 +63,10 @@ def start_daily_charts(
     key = ["listen_day", "recording_msid"]
 
     def revise(changed: DataFrame, commit: Commit) -> None:
-        commit.upsert("plays", changed, key)
-        # One row per calendar day at most.
-        touched = F.broadcast(changed.select("listen_day").distinct())
-        plays = commit.read("plays", key).join(touched, "listen_day", "left_semi")
+        # One value per calendar day at most.
+        days = [row.listen_day for row in changed.select(F.col("listen_day").cast("string")).distinct().collect()]
+        stored = commit.store.read_slices("plays", days, changed.schema)
+        plays = commit.replace_slices("plays", stored.join(changed, key, "left_anti").union(changed), "listen_day")
         commit.upsert("lists", top_by_score(with_score(plays, beta), k, by=["listen_day"]), ["listen_day"])
 
     return start_commits(_running_plays(arriving, key), output, revise, every)

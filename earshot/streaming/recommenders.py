@@ -10,8 +10,9 @@ from earshot.columns import LIST_LENGTH, PAIR
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import DEFAULT_SETTING, ENTITY, WarpTrainer, initial_state
 from earshot.operators.ratings import distinct_pairs, identified
-from earshot.operators.skew import join_null_safe, unseen_rows
+from earshot.operators.skew import lookup, unseen_rows
 from earshot.operators.submissions import OWNER, top_picks
+from earshot.sources import files
 from earshot.sources.scratch import materialize, scratch_scope
 from earshot.sources.store import Commit, Store
 from earshot.streaming.feed import first_sightings, start_commits
@@ -24,27 +25,32 @@ def start_precision_tracking(
 ) -> StreamingQuery:
     """Keep ``precision`` current: per recommender, the share of its first 100 entries that users have played.
 
-    A user counts from their first listen, and a recording hits once. The lists are fixed at the first start.
+    A user counts from their first listen, and a recording hits once. The lists are fixed at the first start,
+    and enter the first batch as a second source. They then wait in the state, so no later batch reads them.
     """
-    store = Store(feed.sparkSession, output)
-    # On both sides of the join below, a row with a null recording stands for the user as such.
+    spark, store = feed.sparkSession, Store(feed.sparkSession, output)
+    # Among both entries and sightings, a row with a null recording stands for the user as such.
+    picks = top_picks(hand_ins).unionByName(hand_ins.select(*OWNER).distinct(), allowMissingColumns=True)
+    entries = picks.groupBy(*PAIR).agg(F.collect_list("model_name").alias("listed_by"))
     if not store.has("lists"):
         with store.commit("lists") as first:
-            owners = hand_ins.select(*OWNER).distinct()
-            first.replace("entries", top_picks(hand_ins).unionByName(owners, allowMissingColumns=True))
-    entries = store.read("entries")
+            first.replace("entries", entries)
+    listed = spark.readStream.schema(entries.schema).parquet(files.escape_glob(store.path("entries")))
     recording_or_null = F.explode(F.array("recording_msid", F.lit(None))).alias("recording_msid")
-    sightings = identified(feed).select("user_id", recording_or_null)
+    sightings = first_sightings(identified(feed).select("user_id", recording_or_null))
+    # A pair comes at most once from each source, so exactly one batch sees its count reach 2.
+    pairs = listed.unionByName(sightings, allowMissingColumns=True).groupBy(*PAIR)
+    hits = pairs.agg(F.count("*").alias("n_sources"), F.collect_list("listed_by").alias("lists")).where("n_sources = 2")
 
     def add(new: DataFrame, commit: Commit) -> None:
         counts = F.count_if(F.isnull("recording_msid")).alias("n_users"), F.count("recording_msid").alias("n_hits")
-        added = join_null_safe(entries, new, PAIR, "left_semi").groupBy("model_name").agg(*counts)
+        added = new.withColumn("model_name", F.explode(F.flatten("lists"))).groupBy("model_name").agg(*counts)
         both = store.read_or_empty("precision", added.schema).union(added)
         totals = both.groupBy("model_name").agg(F.sum("n_users").alias("n_users"), F.sum("n_hits").alias("n_hits"))
         precision = F.col("n_hits") / (LIST_LENGTH * F.col("n_users"))
         commit.replace("precision", totals.withColumn("precision_at_100", precision))
 
-    return start_commits(first_sightings(sightings), output, add, every)
+    return start_commits(hits, output, add, every)
 
 
 def start_warp_training(
@@ -52,21 +58,30 @@ def start_warp_training(
 ) -> StreamingQuery:
     """Keep training the WARP ``state`` on each batch's pairs, adding the users and recordings that are new.
 
-    The first start trains one epoch on the history. A batch upserts only the vectors that it moves.
+    The first start trains one epoch on the history. A batch reads the model once, never draws what
+    its users have ``heard`` before, and upserts only the vectors that it moves.
     """
     spark = feed.sparkSession
     store, one_step = Store(spark, output), replace(setting, steps_per_epoch=1)
     if not store.has("history"):
         with scratch_scope(spark), store.commit("history") as first:
-            known = materialize(distinct_pairs(identified(history)))
+            known = first.replace("heard", distinct_pairs(identified(history)))
             start = materialize(initial_state(known, setting=setting))
             first.replace("state", WarpTrainer(known, start, setting).run_epoch(start, epoch=1))
 
     def train(batch: DataFrame, commit: Commit) -> None:
-        pairs, stored = materialize(distinct_pairs(batch)), store.read("state", ENTITY)
+        pairs = materialize(distinct_pairs(batch))
+        users = materialize(pairs.select("user_id").distinct())
+        earlier = materialize(lookup(store.read("heard"), users, "user_id", "left_semi"))
+        commit.append("heard", pairs.join(earlier, PAIR, "left_anti"), compact=True)
+
+        active = users.select(F.col("user_id").cast("string").alias("key"), F.lit(True).alias("is_active"))
+        marked = store.read("state", ENTITY).join(active, "key", "left")
+        stored = materialize(marked.where("side = 'recording' OR is_active").select(*ENTITY, "weights", "squares"))
         newcomers = materialize(unseen_rows(initial_state(pairs, setting=setting), stored, ENTITY))
         state = stored.union(newcomers)
-        moved = materialize(WarpTrainer(pairs, state, one_step).changed_rows(state, epoch=len(store.commits()) + 1))
+        trainer = WarpTrainer(pairs, state, one_step, also_heard=earlier)
+        moved = materialize(trainer.changed_rows(state, epoch=len(store.commits()) + 1))
         commit.upsert("state", moved.union(newcomers.join(moved, ENTITY, "left_anti")), ENTITY)
 
     return start_commits(identified(feed).select(*PAIR), output, train, every)

@@ -57,6 +57,33 @@ def test_restarts_replays_and_reversed_arrival_do_not_matter(spark, tmp_path, ou
     assert_same_table(query(spark, data_dir, output).toArrow(), run_sql(data_dir, sql_of(query)))
 
 
+def damage(folder, pattern):
+    """Corrupt stored files on purpose, so that any read of them fails."""
+    paths = list(Path(folder).glob(pattern))
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not Parquet")
+
+
+def test_a_batch_for_one_day_reads_no_other_days_plays(spark, tmp_path, output):
+    query, first_rows = streams.stream_daily_popularity, [(1, "a", day(1), day(2)), (1, "b", day(2), day(2))]
+    data_dir = write_folder(tmp_path / "data", interactions_feed=first_rows)
+    query(spark, data_dir, output)
+    damage(output, "*/plays.slices/slice=2024-01-01/*.parquet")
+    deliver(data_dir, "later", [(2, "c", day(2), day(3))])
+    assert_same_table(query(spark, data_dir, output).toArrow(), run_sql(data_dir, sql_of(query)))
+    assert [Path(path).name for path in Store(spark, output).superseded()] == ["slice=2024-01-02"]
+
+
+def test_only_the_first_batch_reads_the_lists(spark, tmp_path, output):
+    query, lists = streams.stream_list_precision, [(1, "model", 1, ["a", "b"]), (2, "model", 2, ["b"])]
+    data_dir = write_folder(tmp_path / "data", interactions_feed=[(1, "a", None, day(1))], candidate_lists=lists)
+    query(spark, data_dir, output)
+    damage(output, "*/entries.whole/*.parquet")
+    deliver(data_dir, "later", [(1, "a", None, day(2)), (2, "b", None, day(2))])
+    assert query(spark, data_dir, output).collect() == [("model", 2, 2, 0.01)]
+
+
 def test_a_missing_or_malformed_feed_is_refused(spark, tiny_dir):
     with pytest.raises(FileNotFoundError):
         read_feed(spark, f"{tiny_dir}/elsewhere")
@@ -97,6 +124,8 @@ def test_warp_training_adds_newcomers_and_takes_each_batch_once(spark, tmp_path,
     assert Store(spark, output).commits() == ["history", "batch-0", "batch-1"]
     assert Store(spark, output).read("state", ENTITY).count() == len(after) == len(before) + 2
     assert {entity for entity, row in after.items() if row.is_new} == {("user", "8"), ("user", "9"), ("recording", "z")}
+    heard = {row[:2] for row in [*TINY_HISTORY, *first_rows, (2, "z"), (3, "z"), (9, "z")] if None not in row[:2]}
+    assert bag(Store(spark, output).read("heard")) == bag(heard)
     assert after["recording", "z"].bias > 0
     assert after["user", "2"] != before["user", "2"]
     assert all(after["user", idle] == before["user", idle] for idle in ("1", "4", "8"))
