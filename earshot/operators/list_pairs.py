@@ -1,8 +1,8 @@
 """Lists and truth as arrays: ``pred_music`` beside ``true_music``.
 
-Spark's ``RankingEvaluator`` and most outside tools expect one such row per user, which
-``relevant_sets`` provides for export. Inside the library, use ``relevant_pieces`` or
-``earshot.operators.evaluation``, where no value grows with a user's history.
+Spark's ``RankingEvaluator`` and most outside tools expect one such row per user or list, so exports have
+that shape at every size. Inside the library, use ``pair_in_pieces`` or ``earshot.operators.evaluation``,
+where no value grows with a user's history.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earshot.columns import LIST_LENGTH, NDCG_CUTOFF, item_column
 from earshot.functions import metrics
 from earshot.functions.hashing import bucket
-from earshot.operators.ratings import identified
+from earshot.operators.ratings import distinct_pairs, identified
 from earshot.operators.skew import pieces_per_key
 
 
@@ -22,14 +22,6 @@ def relevant_sets(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sort_array(F.collect_list(item_column(ratings))).alias("true_music"))
 
 
-def relevant_pieces(log: DataFrame) -> DataFrame:
-    """Gather each user's distinct recordings like ``relevant_sets``, but into arrays of bounded size.
-
-    A heavy user's recordings are hashed into several rows, told apart by ``piece``. Others have only piece 0.
-    """
-    return _gather(log, _count_pieces(log))
-
-
 def fold_lists(lists: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Fold ranked rows into the array ``pred_music``, best first. Without ``by`` there is exactly one row."""
     entries = F.sort_array(F.collect_list(F.struct("list_pos", F.col(item_column(lists)).alias("item"))))
@@ -43,10 +35,20 @@ def pair_with_shared_list(relevant: DataFrame, ranked: DataFrame) -> DataFrame:
 
 
 def pair_with_user_lists(lists: DataFrame, log: DataFrame) -> DataFrame:
-    """Put each user's own ``pred_music`` beside each of their ``relevant_pieces``. Users lacking either leave."""
-    n_pieces = _count_pieces(log)
+    """Put each user's own ``pred_music`` beside all that they played. Users lacking either leave."""
+    return lists.join(relevant_sets(distinct_pairs(identified(log))), "user_id")
+
+
+def pair_in_pieces(lists: DataFrame, log: DataFrame) -> DataFrame:
+    """Pair like ``pair_with_user_lists``, but hash a heavy user's recordings into several rows of bounded size.
+
+    Those are told apart by ``piece``, and the caller must combine their hits before it computes a metric.
+    """
+    n_pieces = pieces_per_key(identified(log), "user_id")
+    n_pieces = F.lit(1) if n_pieces is None else n_pieces
+    pieces = identified(log).groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
     copies = lists.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return copies.join(_gather(log, n_pieces), ["user_id", "piece"])
+    return copies.join(pieces.agg(F.sort_array(F.collect_set("recording_msid")).alias("true_music")), ["user_id", "piece"])
 
 
 def mean_average_precision(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,16 +66,6 @@ def mean_precision(pairs: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = (
     return pairs.groupBy(*by).agg(F.avg(metrics.precision(_hits(), k)).alias(f"precision_at_{k}"))
 
 
-def _count_pieces(log: DataFrame) -> Column:
-    n_pieces = pieces_per_key(identified(log), "user_id")
-    return F.lit(1) if n_pieces is None else n_pieces
-
-
-def _gather(log: DataFrame, n_pieces: Column) -> DataFrame:
-    pieces = identified(log).groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
-    return pieces.agg(F.sort_array(F.collect_set("recording_msid")).alias("true_music"))
-
-
 def _hits() -> Column:
     return metrics.hit_positions(F.col("pred_music"), F.col("true_music"))
 

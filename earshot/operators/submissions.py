@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from earshot.columns import LIST_LENGTH
 from earshot.functions import metrics
 from earshot.operators.evaluation import summarize, user_metric
-from earshot.operators.list_pairs import pair_with_user_lists
+from earshot.operators.list_pairs import pair_in_pieces
 from earshot.operators.ordering import top_per_group
 from earshot.operators.ratings import distinct_pairs
 
@@ -43,7 +43,7 @@ def match_submissions(hand_ins: DataFrame, log: DataFrame) -> DataFrame:
     Lists stay arrays and meet their user's recordings in one join, so their entries are never shuffled as rows.
     """
     hits = F.flatten(F.collect_list(metrics.hit_positions(F.col("pred_music"), F.col("true_music"))))
-    per_list = pair_with_user_lists(newest_lists(hand_ins), log).groupBy(*OWNER)
+    per_list = pair_in_pieces(newest_lists(hand_ins), log).groupBy(*OWNER)
     return per_list.agg(F.sum(F.size("true_music")).alias("n_relevant"), F.sort_array(hits).alias("hits"))
 
 

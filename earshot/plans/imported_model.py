@@ -12,7 +12,7 @@ from earshot.models.retrieval import recommend
 from earshot.operators.evaluation import score_errors
 from earshot.operators.ordering import top_by_score
 from earshot.operators.ratings import count_listens
-from earshot.plans.inputs import all_ratings, imported_model
+from earshot.plans.inputs import all_ratings, held_out_ratings, imported_model
 from earshot.session import concurrently
 from earshot.sources.scratch import materialize, new_folder
 from earshot.sources.tables import DataFolder
@@ -20,13 +20,13 @@ from earshot.sources.tables import DataFolder
 
 def rerank_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each user's test recordings by the model's score, and keep the best 100."""
-    scored = imported_model(spark, data_dir).score(count_listens(DataFolder(spark, data_dir).test()))
+    scored = imported_model(spark, data_dir).score(held_out_ratings(spark, data_dir))
     return top_by_score(scored).select("user_id", "list_pos", "recording_msid", "listen_count", "score")
 
 
 def score_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model's scores against the test log's listen counts."""
-    scored = imported_model(spark, data_dir).score(count_listens(DataFolder(spark, data_dir).test()), keep_cold=True)
+    scored = imported_model(spark, data_dir).score(held_out_ratings(spark, data_dir), keep_cold=True)
     return score_errors(scored).select("n_scored", "n_dropped", "rmse")
 
 
@@ -38,7 +38,7 @@ def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model on the test log, both reranking held-out pairs and ranking the whole catalog."""
-    model, ratings = imported_model(spark, data_dir), materialize(count_listens(DataFolder(spark, data_dir).test()))
+    model, ratings = imported_model(spark, data_dir), held_out_ratings(spark, data_dir)
 
     def report(protocol: str) -> DataFrame:
         return evaluate_model(model, ratings, protocol).select(F.lit(protocol).alias("protocol"), "*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.jobs.preparation import prepare
 from earshot.models.factors import FactorModel
 from earshot.operators.dictionary import recording_dictionary
-from earshot.operators.ratings import only_split, split_ratings
+from earshot.operators.ratings import count_listens, only_split, split_ratings
 from earshot.operators.skew import lookup
 from earshot.operators.splits import in_split
 from earshot.session import concurrently
@@ -28,6 +28,11 @@ def history_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(split_ratings(DataFolder(spark, data_dir).history()))
 
 
+def held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listen counts of the test log, computed once."""
+    return materialize(count_listens(DataFolder(spark, data_dir).test()))
+
+
 def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listen counts of train, val and test by ``split_name``, computed once."""
     data = DataFolder(spark, data_dir)

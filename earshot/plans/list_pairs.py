@@ -6,21 +6,21 @@ from earshot.operators import list_pairs
 from earshot.operators.dictionary import encode_recordings
 from earshot.operators.ordering import top_by_score
 from earshot.operators.popularity import popular_lists
-from earshot.operators.ratings import count_listens, only_split
+from earshot.operators.ratings import count_listens, distinct_pairs, identified, only_split
 from earshot.operators.submissions import newest_lists
-from earshot.plans.inputs import imported_model, ratings_and_dictionary
+from earshot.plans.inputs import held_out_ratings, imported_model, ratings_and_dictionary
 from earshot.sources.scratch import new_folder
 from earshot.sources.tables import DataFolder
 
 
 def relevant_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the recordings that each user played in the test log, in several pieces for a heavy user."""
-    return list_pairs.relevant_pieces(DataFolder(spark, data_dir).test())
+    """Gather the recordings that each user played in the test log."""
+    return list_pairs.relevant_sets(distinct_pairs(identified(DataFolder(spark, data_dir).test())))
 
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each user's 100 test recordings that the imported model scores highest, best first."""
-    scored = imported_model(spark, data_dir).score(count_listens(DataFolder(spark, data_dir).test()))
+    scored = imported_model(spark, data_dir).score(held_out_ratings(spark, data_dir))
     return list_pairs.fold_lists(top_by_score(scored))
 
 

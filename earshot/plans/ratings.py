@@ -64,7 +64,7 @@ def interaction_matrix(spark: SparkSession, data_dir: str, output: str | None =
 
 def user_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's 100 most played recordings of the whole history, ties included."""
-    return most_played(ratings.count_listens(DataFolder(spark, data_dir).history()))
+    return most_played(materialize(interaction_counts(spark, data_dir)))
 
 
 def user_top_recordings(spark: SparkSession, data_dir: str) -> DataFrame:

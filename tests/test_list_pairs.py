@@ -1,24 +1,33 @@
-"""Array exports must stay bounded for a heavy user, and lose nothing."""
+"""Array exports must suit outside tools, however heavy a user is."""
 
 import pytest
+from pyspark.ml.evaluation import RankingEvaluator
 from pyspark.sql import functions as F
 
 from earshot.limits import HEAVY_KEY_ROWS
+from earshot.operators.evaluation import match_lists, summarize
+from earshot.operators.list_pairs import pair_in_pieces
+from earshot.operators.submissions import newest_lists
 from earshot.plans import list_pairs, list_pairs_sql
+from earshot.plans.popularity import popular_items
+from earshot.plans.ratings import distinct_pairs
+from earshot.sources.tables import DataFolder
 from tests.helpers import assert_same_table, run_sql
 
-WHOLE_RESULTS = {
-    list_pairs.relevant_sets: list_pairs_sql.WHOLE_RELEVANT_SETS,
-    list_pairs.pair_global_list: list_pairs_sql.WHOLE_GLOBAL_LIST_PAIRS,
-    list_pairs.pair_user_lists: list_pairs_sql.WHOLE_USER_LIST_PAIRS,
-}
 
+def test_sparks_evaluator_on_the_export_equals_the_row_based_metrics(strained, awkward_dir):
+    lists, relevant = popular_items(strained, awkward_dir), distinct_pairs(strained, awkward_dir)
+    expected = summarize(match_lists(lists, relevant)).first()
+    arrays = [F.transform(name, lambda key: F.hash(key).cast("double")) for name in ("pred_music", "true_music")]
+    pairs = list_pairs.pair_global_list(strained, awkward_dir).select(*arrays).toDF("prediction", "label")
+    found = [RankingEvaluator(metricName=name).evaluate(pairs) for name in ("meanAveragePrecision", "ndcgAtK")]
+    assert [pairs.count(), *found] == pytest.approx(list(expected))
 
-@pytest.mark.parametrize("query", WHOLE_RESULTS, ids=lambda query: query.__name__)
-def test_pieces_are_bounded_and_merge_into_the_whole_sets(case, query):
-    spark, data_dir = case
-    pieces = query(spark, data_dir)
-    assert pieces.where(F.size("true_music") > HEAVY_KEY_ROWS.of(spark)).isEmpty()
+
+def test_internal_pieces_are_bounded_and_merge_into_the_whole_sets(strained, awkward_dir):
+    data = DataFolder(strained, awkward_dir)
+    pieces = pair_in_pieces(newest_lists(data.candidate_lists()), data.test())
+    assert pieces.where(F.size("true_music") > HEAVY_KEY_ROWS.of(strained)).isEmpty()
     merged = F.sort_array(F.flatten(F.collect_list("true_music"))).alias("true_music")
     whole = pieces.groupBy(*pieces.drop("piece", "true_music").columns).agg(merged)
-    assert_same_table(whole.toArrow(), run_sql(data_dir, WHOLE_RESULTS[query]))
+    assert_same_table(whole.toArrow(), run_sql(awkward_dir, list_pairs_sql.PAIR_USER_LISTS))

@@ -49,6 +49,27 @@ def test_splitting_and_then_counting_or_ordering_takes_one_shuffle(spark, sample
     assert plan_of(operator(DataFolder(spark, sample_dir).history())).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["score_rmse", "rerank_by_score", "ranked_lists", "user_top_items"])
+def test_without_broadcasts_the_raw_log_is_scanned_once(strained, awkward_dir, name, monkeypatch):
+    n_scanned, sizes, read = strained.sparkContext.accumulator(0), [], DataFolder.read
+
+    def counting(batches):
+        for batch in batches:
+            n_scanned.add(len(batch))
+            yield batch
+
+    def counted_read(folder, table, *schema):
+        rows = read(folder, table, *schema)
+        if not table.startswith("interactions"):
+            return rows
+        sizes.append(rows.count())
+        return rows.mapInArrow(counting, rows.schema)
+
+    monkeypatch.setattr(DataFolder, "read", counted_read)
+    all_queries()[name](strained, awkward_dir).collect()
+    assert sizes == [n_scanned.value]
+
+
 def test_counting_reads_two_columns_and_filters_in_the_scan(spark, sample_dir):
     plan = plan_of(all_queries()["interaction_counts"](spark, sample_dir))
     assert "ReadSchema: struct<user_id:bigint,recording_msid:string>" in plan

@@ -61,6 +61,11 @@ def test_heavy_keys_include_null(strained):
     assert heavy_keys(skewed_facts(strained), "key") == {1: 2000, None: 500}
 
 
+def test_heavy_keys_are_few_however_many_pass_the_limit(strained):
+    facts = strained.range(3_000_000).selectExpr("if(id % 3 = 0, -1, id % 20000) AS key")
+    assert heavy_keys(facts, "key") == {-1: 1_000_000}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(strained, how):
     facts, table = skewed_facts(strained), frame(strained, [(1, "hit"), (2001, "rare")], "key long, label string")
