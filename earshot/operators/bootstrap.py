@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import bucket
-from earshot.limits import HEAVY_KEY_ROWS, shuffle_partitions
+from earshot.limits import shuffle_partitions
 from earshot.operators.skew import lookup
 from earshot.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def bootstrap_mean(
     spark = rows.sparkSession
     values = materialize(rows.select(by, "user_id", F.col(value).alias("value")))
     groups = materialize(values.groupBy(by).agg(F.count("*").alias("n_users"), F.avg("value").alias("mean")))
-    n_blocks = F.ceil(F.col("n_users") / min(MAX_BLOCK_ROWS, HEAVY_KEY_ROWS.of(spark)))
+    n_blocks = F.ceil(F.col("n_users") / MAX_BLOCK_ROWS)
     blocks = lookup(values, groups, by).select(by, bucket(n_blocks, "user_id").alias("block"), "value")
     group_field = f"{by} {values.schema[by].dataType.simpleString()}"
 

@@ -83,15 +83,18 @@ def estimate_time_split(log: DataFrame, train_share: str | float = TRAIN_SHARE,
 
     ``n_train`` and ``n_val`` count exactly the listens up to the cut and after it.
     """
-    times = log.select("user_id", "ts").where(F.isnotnull("user_id") & F.isnotnull("ts"))
-    cut = F.percentile_approx("ts", float(train_share), accuracy).alias("time_split")
+    # The sketch works in doubles, which lose microseconds on far-off clocks. So its estimate only selects
+    # listens, and the cut is the latest real time among them.
+    since_epoch = (F.col("ts") - F.lit("1970-01-01").cast(log.schema["ts"].dataType)).cast("decimal(20, 6)")
+    times = log.select("user_id", "ts", (since_epoch * 10**6).cast("double").alias("micros")).dropna()
+    cut = F.percentile_approx("micros", float(train_share), accuracy).alias("cut")
     users = times.groupBy("user_id").agg(F.count("*").alias("n_listens"), cut)
     # An estimate depends on the order of merging, so it is fixed before anything is counted against it.
-    cuts = materialize(users.where(F.col("n_listens") >= 2))
+    cuts, is_train = materialize(users.where(F.col("n_listens") >= 2)), F.col("micros") <= F.col("cut")
     return (
         lookup(times, cuts, "user_id")
-        .groupBy("user_id", "n_listens", "time_split")
-        .agg(F.count_if(F.col("ts") <= F.col("time_split")).alias("n_train"))
+        .groupBy("user_id", "n_listens")
+        .agg(F.max(F.when(is_train, F.col("ts"))).alias("time_split"), F.count_if(is_train).alias("n_train"))
         .withColumn("n_val", F.col("n_listens") - F.col("n_train"))
     )
 

@@ -1,9 +1,11 @@
 """Estimates must stay within their stated error of the exact answers."""
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
-from earshot.operators import sketches
+from earshot.operators import bootstrap, sketches
 from earshot.operators.bootstrap import bootstrap_mean
 from earshot.plans import estimates
 from earshot.plans.popularity_sql import POPULARITY_SCORES
@@ -86,11 +88,19 @@ def test_time_split(case):
         assert stands_near(cut, times[user], 7 * n_listens // 10, 1 + n_listens / 100)
 
 
-def test_bootstrap_bounds_match_direct_resampling_and_repeat(any_session):
+def test_the_cut_is_a_real_time_even_on_far_off_clocks(strained):
+    times = [datetime(year, 1, 2, microsecond=micros) for year in (1, 2300, 9999) for micros in (1, 31)]
+    log = frame(strained, [(user, "a", time) for user, time in enumerate(times)] * 3)
+    assert bag(sketches.estimate_time_split(log)) == bag((user, 3, time, 3, 0) for user, time in enumerate(times))
+
+
+@pytest.mark.parametrize("block_rows", [60, bootstrap.MAX_BLOCK_ROWS])
+def test_bootstrap_bounds_match_direct_resampling_and_repeat(spark, strained, block_rows, monkeypatch):
+    monkeypatch.setattr(bootstrap, "MAX_BLOCK_ROWS", block_rows)
     random = np.random.default_rng(9)
     groups = {f"of-{size}": random.exponential(size=size) ** 2 for size in (1, 2, 4, 9, 400)}
     rows = [(name, user, value) for name, values in groups.items() for user, value in enumerate(values)]
-    table = frame(any_session, rows, "name string, user_id long, value double")
+    table, same_table = (frame(each, rows, "name string, user_id long, value double") for each in (spark, strained))
     intervals = sorted(bootstrap_mean(table, "name", "value").collect())
 
     assert len(intervals) == len(groups)
@@ -99,7 +109,7 @@ def test_bootstrap_bounds_match_direct_resampling_and_repeat(any_session):
         limits = np.quantile(means, [0.005, 0.06, 0.94, 0.995]) + [-1e-9, 1e-9, -1e-9, 1e-9]
         assert (n_users, mean) == pytest.approx((len(groups[name]), groups[name].mean()))
         assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
-    again = sorted(bootstrap_mean(table.repartition(3), "name", "value").collect())
+    again = sorted(bootstrap_mean(same_table.repartition(3), "name", "value").collect())
     assert [row[3:] for row in again] == [row[3:] for row in intervals]
 
 
