@@ -80,7 +80,8 @@ def _maximize(votes: np.ndarray, mass: np.ndarray, claims: np.ndarray) -> LabelM
     by_label = (fired + PRIOR_DOCUMENTS * odds / (1 + odds)) / (totals[:, None] + PRIOR_DOCUMENTS)
     after = _parent_fired(votes, parents)
     rates = [
-        (mass @ (votes & case) + PRIOR_DOCUMENTS * by_label) / (mass @ case + PRIOR_DOCUMENTS) for case in (~after, after)
+        (mass @ (votes & case) + PRIOR_DOCUMENTS * by_label) / (mass @ case + PRIOR_DOCUMENTS)
+        for case in (~after, after)
     ]
 
     covariances = together[:, :, 1, :, 1].sum(axis=0) - (fired.T / np.maximum(totals, 1e-12)) @ fired

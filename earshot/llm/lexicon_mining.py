@@ -71,5 +71,6 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 encoded = form.dictionary_encode("encode")
                 terms, codes = encoded.dictionary.cast(pa.string()), np.asarray(encoded.indices)[ids]
                 once_per_text = sorted_distinct((rows * len(terms) + codes)[is_toxic]) % max(1, len(terms))
-                tallies = [np.bincount(each, minlength=len(terms)) for each in (once_per_text, codes[is_toxic], codes[~is_toxic])]
+                uses = once_per_text, codes[is_toxic], codes[~is_toxic]
+                tallies = [np.bincount(each, minlength=len(terms)) for each in uses]
                 yield pa.record_batch([terms, *tallies], ["term", "texts", "toxic", "clean"]).drop_null()

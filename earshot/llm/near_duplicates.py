@@ -51,10 +51,9 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, index: Hammi
         further = _link(documents, further_visits(members, homes, at_home), width, index)
         roots = connected_components(at_home.union(further).union(materialize(copies.select("doc_id", "node"))))
 
-        component = F.coalesce("root", "doc_id")
+        verdicts = {"component_id": F.coalesce("root", "doc_id"), "kept": F.isnull("root")}
         rooted = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        verdicts = rooted.select("doc_id", "n_shingles", component.alias("component_id"), F.isnull("root").alias("kept"))
-        return keep(materialize(verdicts))
+        return keep(materialize(rooted.withColumns(verdicts).select("doc_id", "n_shingles", *verdicts)))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, index: HammingIndex = DEFAULT_INDEX) -> DataFrame:
@@ -67,7 +66,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, index: HammingInd
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         listed = private_name("id")
-        return documents.join(broadcast_if_few(ids.select("doc_id").toDF(listed)), F.col("doc_id") == F.col(listed), how)
+        wanted = broadcast_if_few(ids.select("doc_id").toDF(listed))
+        return documents.join(wanted, F.col("doc_id") == F.col(listed), how)
 
     single, repeated = matching(exceptions, "left_anti"), exceptions.where("kept")
     if repeated.isEmpty():

@@ -42,7 +42,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     shares = [
         *(kinds.T / np.maximum(np.diff(bounds), 1)),
         *(words.count_where(flags) / np.maximum(words.counts, 1) for flags in (is_echo, lengths <= 3, lengths >= 20)),
-        *(np.bincount(each.distinct()[0], minlength=len(texts)) / np.maximum(each.counts, 1) for each in (words, lines)),
+        *(np.bincount(own.distinct()[0], minlength=len(texts)) / np.maximum(own.counts, 1) for own in (words, lines)),
     ]
     return np.stack([*np.sqrt(shares), np.log1p(words.counts) / 10], axis=1)
 

@@ -74,7 +74,8 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document as SentencePiece ids, and report whether they decode to its text."""
-    return encode_pieces(CorpusFolder(spark, data_dir).documents()).select("doc_id", "n_tokens", "round_trip", "token_ids")
+    encoded = encode_pieces(CorpusFolder(spark, data_dir).documents())
+    return encoded.select("doc_id", "n_tokens", "round_trip", "token_ids")
 
 
 def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,7 @@ def _attach_payloads(decided: DataFrame, responses: DataFrame) -> DataFrame:
     n_salts = pieces_per_key(asking, "name", at_least=MIN_HEAVY_REVISITS)
     n_salts = F.lit(1) if n_salts is None else n_salts
     asking = asking.withColumn("salt", bucket(n_salts, "record_id", "captured_at", F.spark_partition_id()))
-    copies = responses.select(name.alias("name"), "payload").withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    named = responses.select(name.alias("name"), "payload")
+    copies = named.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     payloads = copies.groupBy("name", "salt").agg(F.max("payload").alias("payload"))
     return asking.join(payloads, ["name", "salt"], "left").drop("name", "salt")

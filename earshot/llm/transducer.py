@@ -34,10 +34,11 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel) -> None:
         self._rewrites = [("^ +", ""), (" +", " "), (f"[ {SPACE}]+$", "")] if model.trims_spaces else []
-        self._prefix, self._trims_spaces = " " if model.adds_prefix else "", model.trims_spaces
+        self._prefix = " " if model.adds_prefix else ""
         surfaces = [_surface(piece) for piece in model.pieces]
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._starts_with_space = np.array([piece.text.startswith(SPACE) for piece in model.pieces])
+        drops_prefix = model.adds_prefix or model.trims_spaces
+        self._may_hold_prefix = np.array([drops_prefix and piece.text.startswith(SPACE) for piece in model.pieces])
 
         kinds, scores = (np.array([getattr(piece, name) for piece in model.pieces]) for name in ("kind", "score"))
         ids = {model.pieces[piece].text: piece for piece in np.flatnonzero(kinds == PieceKind.NORMAL).tolist()}
@@ -47,7 +48,8 @@ class PieceTransducer:
         per_character = 1.0 if model.is_bpe else UNKNOWN_PENALTY - scores[kinds == PieceKind.NORMAL].min()
         self._byte_weights = per_character * _starts_character(np.arange(256))
         self._arc_cache = None
-        self._compile_lexicon({piece: surfaces[piece] for piece in (self._order.buildable if self._order else ids.values())})
+        usable = self._order.buildable if model.is_bpe else ids.values()
+        self._compile_lexicon({piece: surfaces[piece] for piece in usable})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Give each text's piece ids. Texts are cut where no piece can span, and each distinct part is solved once."""
@@ -69,7 +71,7 @@ class PieceTransducer:
         data, piece_bounds = to_bytes(self._surfaces.take(pieces))
         bounds = piece_bounds[offsets_of(counts)]
         first_shown = np.searchsorted(piece_bounds, bounds[:-1], "right") - 1
-        has_prefix = np.append(self._starts_with_space[ids], False)[first_shown] & bool(self._prefix or self._trims_spaces)
+        has_prefix = np.append(self._may_hold_prefix[ids], False)[first_shown]
         spans = zip(bounds[:-1] + has_prefix, bounds[1:])
         return pa.array([str(data[start:end], "utf-8", "replace") for start, end in spans], pa.string())
 

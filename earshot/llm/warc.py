@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.expressions import bind
-
 # The records that are handed back to Spark at once, in bytes.
 BATCH_BYTES = 2**24
 
@@ -73,7 +71,7 @@ def _headers(head: Column) -> Column:
         return F.struct(F.lower(name).alias("name"), F.btrim(value, F.lit(" \t")).alias("value"))
 
     unfolded = F.regexp_replace(head, r"\r\n[ \t]+", " ")
-    return bind(F.regexp_extract_all(unfolded, F.lit(r"\n([^\s:]++:[^\r\n]*+)"), 1), lambda own: F.transform(own, header))
+    return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^\s:]++:[^\r\n]*+)"), 1), header)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

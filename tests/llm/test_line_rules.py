@@ -57,7 +57,8 @@ def test_statistics_equal_brute_force(spark):
 def test_failing_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     body, menu = prose(3, 30), "Home | News | Sport"
     long_menu = " | ".join(words(prose(4, 60)))
-    light, heavy = sorted(clean_lines(numbered(spark, [f"{menu}\n{body}\n\nAll rights reserved.", f"{long_menu}\n{body}"])).collect())
+    documents = numbered(spark, [f"{menu}\n{body}\n\nAll rights reserved.", f"{long_menu}\n{body}"])
+    light, heavy = sorted(clean_lines(documents).collect())
     assert (light.clean_text, light.lost_chars, light.kept) == (f"{body}\n", 33, True)
     assert (light.n_navigation_lines, light.n_boilerplate_lines, light.n_punctuation_lines) == (1, 1, 0)
     assert (heavy.clean_text, heavy.base_failed, heavy.kept) == (body, False, False)

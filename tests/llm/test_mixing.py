@@ -53,7 +53,8 @@ def test_shared_documents_go_to_the_source_that_has_no_others(spark):
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_the_partitioning(spark):
-    documents = frame(spark, [(number, "word " * (1 + number % 9), "ab"[number % 3 // 2]) for number in range(900)], SOURCED)
+    rows = [(number, "word " * (1 + number % 9), "aab"[number % 3]) for number in range(900)]
+    documents = frame(spark, rows, SOURCED)
     draws = [
         bag(mix_sources(documents.repartition(n), {"a": 1, "b": 1}, 0.5, seed=seed).copies())
         for n, seed in ((1, 1), (6, 1), (6, 2))
@@ -80,7 +81,8 @@ def test_too_many_patterns_are_refused(spark, monkeypatch):
 def test_every_source_comes_within_a_document_of_its_target(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     rows = source_mix(spark, data_dir).collect()
-    assert bag(row[:2] for row in rows) == bag((d["doc_id"], len(words(d["text"]))) for d in read_rows(data_dir, "documents"))
+    sizes = [(each["doc_id"], len(words(each["text"]))) for each in read_rows(data_dir, "documents")]
+    assert bag(row[:2] for row in rows) == bag(sizes)
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(1.5 * sum(row.size for row in rows))
     for source in {row.source for row in rows}:
         own = [row for row in rows if row.source == source]

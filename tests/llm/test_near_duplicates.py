@@ -77,7 +77,8 @@ def test_components_equal_brute_force(request, session, width, percent):
     texts += [f"{passage} {prose(seed, seed % 40)}" for seed in range(100, 160)] + ODD_TEXTS + ODD_TEXTS[:5]
     texts += [edited(ODD_TEXTS[-1], 1, 300), "one two", "one two one"]
     random.Random(3).shuffle(texts)
-    found = near_duplicate_components(numbered(request.getfixturevalue(session), texts), width, HammingIndex(percent / 100))
+    documents = numbered(request.getfixturevalue(session), texts)
+    found = near_duplicate_components(documents, width, HammingIndex(percent / 100))
     assert sorted(found.collect()) == brute_force(texts, width, percent)
 
 

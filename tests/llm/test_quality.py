@@ -16,7 +16,8 @@ PREFERENCES = "winner_id long, loser_id long"
 @pytest.fixture(scope="module")
 def graded(spark):
     """Texts spoiled, for the test, by more junk the higher their id is modulo 5, and a ranker fitted on half."""
-    documents = numbered(spark, [edited(prose(seed, 100), seed, 15 * (seed % 5), ["$$$", "###"]) for seed in range(200)])
+    texts = [edited(prose(seed, 100), seed, 15 * (seed % 5), ["$$$", "###"]) for seed in range(200)]
+    documents = numbered(spark, texts)
     pairs = [(one, other) for one in range(50) for other in range(50, 100) if one % 5 < other % 5]
     return documents, fit_ranker(documents, frame(spark, [*pairs, (None, 1), (1, 999)], PREFERENCES))
 
@@ -48,7 +49,8 @@ def test_documents_that_tie_at_the_quantile_stay():
 
 def test_features_do_not_depend_on_a_texts_neighbors():
     texts = pa.array([text or "" for text in ODD_TEXTS] + ["one", "one one"])
-    assert np.array_equal(text_features(texts), np.vstack([text_features(texts[at : at + 1]) for at in range(len(texts))]))
+    one_by_one = [text_features(texts[at : at + 1]) for at in range(len(texts))]
+    assert np.array_equal(text_features(texts), np.vstack(one_by_one))
 
 
 def test_odd_and_repeated_rows_are_scored(spark, graded):
@@ -60,7 +62,8 @@ def test_odd_and_repeated_rows_are_scored(spark, graded):
 
 
 def test_labels_become_a_linear_number_of_pairs(spark):
-    labels = frame(spark, [(number, int(number >= 3)) for number in range(10)] + [(None, 0), (10, None)], "doc_id long, label int")
+    rows = [(number, int(number >= 3)) for number in range(10)] + [(None, 0), (10, None)]
+    labels = frame(spark, rows, "doc_id long, label int")
     winners, losers = zip(*preferences_from_labels(labels).collect())
     assert (len(winners), set(winners), set(losers)) == (14, set(range(3, 10)), {0, 1, 2})
     assert preferences_from_labels(labels.where("label = 1")).isEmpty()

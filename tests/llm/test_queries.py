@@ -60,7 +60,8 @@ def test_the_pipeline_acts_on_every_planted_case(spark, tmp_path):
     # The insults and the password are made up for the test.
     texts = [prose(seed, 150) for seed in range(60)]
     texts[1] += " Use password=4be19a70c3d2f85e61 there."
-    texts += [texts[2], edited(texts[3], 1, 1), *(edited(prose(seed, 90), seed, 5, ["idiot", "moron", "stupid"]) for seed in range(70, 80))]
+    texts += [texts[2], edited(texts[3], 1, 1)]
+    texts += [edited(prose(seed, 90), seed, 5, ["idiot", "moron", "stupid"]) for seed in range(70, 80)]
     data_dir = write_corpus(tmp_path, [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)])
 
     rows = decode_pieces(corpus_pipeline.run(spark, data_dir)).collect()

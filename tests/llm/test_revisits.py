@@ -51,8 +51,8 @@ def test_canonical_urls(spark):
 def test_files_are_split_by_stated_length_up_to_any_damage(spark, tmp_path):
     payload = b"\xff\x00\r\n\r\nWARC/1.1\r\n" * 50_000
     records = [record("é", "http://a.example/", 1, 200, ["X: folded", " line"], payload), record("b", "", 2, 304)]
-    members = [gzip.compress(each + b"\r\n\r\n") for each in records]
-    contents = {"plain": b"\r\n\r\n".join(records), "zipped": b"".join(members), "cut": b"".join(members)[:-60], "text": b"hi"}
+    zipped = b"".join(gzip.compress(each + b"\r\n\r\n") for each in records)
+    contents = {"plain": b"\r\n\r\n".join(records), "zipped": zipped, "cut": zipped[:-60], "text": b"hi"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = read_records(spark, str(tmp_path))
@@ -65,9 +65,13 @@ def test_files_are_split_by_stated_length_up_to_any_damage(spark, tmp_path):
 
 def test_the_as_of_join_equals_brute_force_with_a_hot_url(either_session):
     draw = random.Random(1)
-    captures = [(f"id{n:04d}", draw.choice([0, 0, n % 40]), 7 * draw.randrange(200), draw.choice([200, 404] + [304] * 9)) for n in range(1500)]
+    statuses = enumerate(draw.choices([200, 404, 304], [1, 1, 9], k=1500))
+    captures = [(f"id{n:04d}", draw.choice([0, 0, n % 40]), 7 * draw.randrange(200), status) for n, status in statuses]
     captures += [("only", 77, 0, 200), *[("again", 77, 5, 304)] * 400, *captures[:50]]
-    records = [record(name, f"http://a.example/{page}#{name}", at, status, (), name.encode()) for name, page, at, status in captures]
+    records = [
+        record(name, f"http://a.example/{page}#{name}", minute, status, payload=name.encode())
+        for name, page, minute, status in captures
+    ]
     expected = []
     for name, page, minute, _ in (capture for capture in captures if capture[3] == 304):
         earlier = [(at, other) for other, own, at, status in captures if (own, status) == (page, 200) and at < minute]
@@ -91,7 +95,9 @@ def test_validators_decide_the_outcome(spark):
         for number, case in enumerate(cases)
         for minute, status, headers in zip((1, 2), (200, 304), case)
     ]
-    records += [record("8", "http://b.example", at, status, [MONDAY], b"", [f"WARC-Payload-Digest: sha1:{at}"]) for at, status in ((1, 200), (2, 304))]
+    for minute, status in ((1, 200), (2, 304)):
+        digest = f"WARC-Payload-Digest: sha1:{minute}"
+        records.append(record("8", "http://b.example", minute, status, [MONDAY], fields=[digest]))
     rows = sorted(resolved(spark, records).collect())
     assert [row.outcome for row in rows] == [*(case[2] for case in cases), "validator_mismatch"]
     assert all((row.payload == b"page") == (row.headers is not None) == (row.outcome == "resolved") for row in rows)
@@ -101,13 +107,14 @@ def test_only_permitted_headers_are_updated(spark):
     stored = ["Content-Length: 4", "Set-Cookie: a", "Set-Cookie: b", "Server: old", "X-Hop: stored"]
     fresh = ["Content-Length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: fresh", "Expires: never"]
     records = [record("a", "http://a.example", 1, 200, stored, b"page"), record("b", "http://a.example", 2, 304, fresh)]
-    merged = [("content-length", "4"), ("server", "old"), ("x-hop", "stored"), ("set-cookie", "c"), ("expires", "never")]
-    assert resolved(spark, records).first().headers == merged
+    merged = ["content-length: 4", "server: old", "x-hop: stored", "set-cookie: c", "expires: never"]
+    assert list(map(": ".join, resolved(spark, records).first().headers)) == merged
 
 
 def test_damaged_records_are_never_originals_and_odd_revisits_are_reported(spark):
     url = "http://a.example"
-    records = [None, b"", b"\xff\r\n\r\n", record("short", url, 1, 200, (), b"page")[:-2], record("undated", url, None, 200)]
+    records = [None, b"", b"\xff\r\n\r\n", record("short", url, 1, 200, (), b"page")[:-2]]
+    records += [record("undated", url, None, 200), record("same instant", url, 9, 200)]
     records += [record("cut", url, 2, 200, (), b"p", ["WARC-Truncated: length"]), record("nowhere", "", 1, 200)]
     records += [record("a", url, 9, 304), record("b", url, None, 304), record("c", "", 9, 304)]
     assert bag(resolved(spark, records).select("record_id", "outcome")) == bag((name, "no_original") for name in "abc")

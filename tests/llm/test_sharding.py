@@ -23,7 +23,8 @@ def bytes_per_shard(rows):
 
 
 def test_splitters_without_tolerance_are_the_nearest_possible(spark):
-    keyed = spark.range(20_000).select(sort_key(F.col("id") % 3, F.col("id")), 1 + F.col("id") % 7).toDF("key", "weight")
+    number = F.col("id")
+    keyed = spark.range(20_000).select(sort_key(number % 3, number), 1 + number % 7).toDF("key", "weight")
     rows, wanted = sorted(keyed.collect()), [0, 17, 26_000.5, 26_662, 79_997]
     below = list(accumulate((row.weight for row in rows), initial=0))
     for target, found in zip(wanted, find_splitters(keyed, [Target(weight) for weight in wanted]), strict=True):

@@ -35,7 +35,8 @@ def test_few_exact_vectors_are_read():
 
 
 def test_unusable_rows_leave_and_repeated_rows_are_candidates_each(spark):
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, []), (None, [9.0]), (4, None), (5, [math.nan]), (6, [None])]
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [])]
+    rows += [(None, [9.0]), (4, None), (5, [math.nan]), (6, [None])]
     vectors = frame(spark, rows, "vec_id long, vector array<double>")
     found = build_va_file(vectors).search(vectors.where("vec_id IN (1, 4, 5)"), 10)
     assert sorted(found.collect()) == [(1, 1, 1, 5.0), (1, 2, 1, 5.0), (1, 3, 2, 3.0), (1, 4, 3, 0.0)]
