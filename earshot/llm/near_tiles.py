@@ -61,7 +61,8 @@ def further_visits(members: DataFrame, homes: DataFrame, components: DataFrame)
     rooted = _with_block_count(materialize(rooted.withColumnRenamed("n_blocks", "home_blocks")), "root")
     is_large = F.col("n_blocks") > 1
     group = F.struct(
-        F.when(is_large, F.col("root")).otherwise(F.col("home")).alias("id"),
+        "home",
+        F.when(is_large, F.col("root")).otherwise(F.col("home")).alias("root"),
         (is_large | (F.col("home_blocks") == 1)).alias("closed"),
     )
     grouped = _with_block_count(materialize(rooted.select("node", "load", group.alias("group"))), "group")

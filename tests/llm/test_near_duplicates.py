@@ -11,6 +11,7 @@ from earshot.llm import near_duplicates, queries
 from earshot.llm.components import LINKS, connected_components
 from earshot.llm.minhash import HammingIndex
 from earshot.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from earshot.llm.near_tiles import further_visits
 from earshot.sources.scratch import materialize
 from tests.helpers import bag, frame
 from tests.llm.corpora import (
@@ -101,6 +102,14 @@ def test_a_large_group_of_close_copies_costs_linear_work(cramped, monkeypatch):
     assert n_visits == [800, 0]
 
 
+def test_a_home_and_a_component_named_after_the_same_node_still_meet(cramped):
+    rows = [(5, 5000, 1, 2), (6, 5000, 1, 2), (9, 1, 5, 1)]
+    homes = frame(cramped, rows, "node long, load long, home long, n_blocks long")
+    members = frame(cramped, [(0, 6), (0, 9)], "key long, node long")
+    visits = further_visits(members, homes, frame(cramped, [(6, 5)], LINKS)).collect()
+    assert {row.node for row in visits} == {6, 9} and len({row.tile for row in visits}) == 1
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (9, "other")]
