@@ -3,7 +3,7 @@
 The network has a node per membership pattern and per source, so its size does not grow with the corpus.
 """
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -51,6 +51,8 @@ class _Network:
         self.inflow: dict[Source, Counter] = {source: Counter() for source in quotas}
         self._unmet = dict(quotas)
         self._dead_ends: set[Source] = set()
+        # For two sources, a stack of patterns that have given to the first and could give to the second instead.
+        self._bridges: dict[Source, dict[Source, list[Pattern]]] = {source: defaultdict(list) for source in quotas}
 
     def push(self, pattern: Pattern, room: int) -> int:
         """Send up to ``room`` more tokens from a pattern, moving others' aside, and return how many fit."""
@@ -61,11 +63,17 @@ class _Network:
             amount = min(room - sent, self._unmet[end], *(self.inflow[source][moved] for moved, source in displaced))
             for arcs, change in ((path, amount), (displaced, -amount)):
                 for giver, source in arcs:
-                    self.inflow[source][giver] += change
+                    self._add(giver, source, change)
             self._unmet[end] -= amount
             sent += amount
         return sent
 
+    def _add(self, giver: Pattern, source: Source, change: int) -> None:
+        if not self.inflow[source][giver]:
+            for other in giver:
+                self._bridges[source][other].append(giver)
+        self.inflow[source][giver] += change
+
     def _find_path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
         """Search breadth first for a source with quota left, and return the forward arcs that lead there."""
         paths = deque([(start, source)] for source in start if source not in self._dead_ends)
@@ -75,9 +83,11 @@ class _Network:
             source = path[-1][1]
             if self._unmet[source]:
                 return path
-            for giver in +self.inflow[source]:
-                onward = [other for other in giver if other not in reached and other not in self._dead_ends]
-                reached.update(onward)
-                paths.extend([*path, (giver, other)] for other in onward)
+            for other, givers in self._bridges[source].items():
+                while givers and not self.inflow[source][givers[-1]]:
+                    givers.pop()
+                if givers and other not in reached and other not in self._dead_ends:
+                    reached.add(other)
+                    paths.append([*path, (givers[-1], other)])
         self._dead_ends |= reached
         return []

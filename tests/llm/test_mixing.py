@@ -1,7 +1,7 @@
 """Mixing sources: the quotas, the flow and the documents drawn."""
 
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -42,6 +42,12 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(wanted):
     assert merit([flow[pattern][source] for pattern, source in arcs]) == max(map(merit, product(range(5), repeat=5)))
 
 
+def test_thousands_of_overlapping_patterns_are_repeated_evenly():
+    supplies = dict.fromkeys(combinations("abcdefghijklmnopqrst", 4), 1600)
+    quotas = {source: 4845 * (180 if source < "k" else 60) for source in "abcdefghijklmnopqrst"}
+    assert {sum(given.values()) for given in route_tokens(supplies, quotas, 2).values()} == {2400}
+
+
 def test_shared_documents_go_to_the_source_that_has_no_others(spark):
     rows = [(number, "two words", [["wide"], ["wide", "narrow", "wide"]][number % 2]) for number in range(1000)]
     documents = frame(spark, rows, "doc_id long, text string, lists array<string>")
