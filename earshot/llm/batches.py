@@ -11,27 +11,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that a kernel takes at once. A longer text comes alone, and whole.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 ROW_BYTES = 64
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
-def text_function(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column | str], Column]:
-    """Make a column function of a kernel that maps texts to one value each. It sees null texts as empty."""
+def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """Make a column function of a kernel that maps texts to one value each. It sees null texts as empty.
 
-    def apply(texts: pa.Array) -> pa.Array:
-        texts = pc.fill_null(texts, "")
-        return pa.concat_arrays([kernel(part) for part in slices(texts, pc.binary_length(texts), slice_bytes)])
+    Results leave slice by slice, and freed memory goes back to the system, since workers outlive their tasks.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, pc.binary_length(texts), SLICE_BYTES):
+                yield kernel(pc.fill_null(part, ""))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 
 
 def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
-    """Cut an array into runs of rows whose ``sizes`` add up to about ``limit``."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(np.asarray(sizes, np.int64) + ROW_BYTES) // limit)) + 1
+    """Cut an array into runs of rows whose ``sizes`` add up to about ``limit``. A null size counts as 0."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(np.asarray(sizes.fill_null(0), np.int64) + ROW_BYTES) // limit)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(values)]):
         yield values[start:end]
 

@@ -63,7 +63,7 @@ def _minimum_hashes(texts: pa.Array) -> pa.Array:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count for each word and stem, slice by slice, its toxic texts and its toxic and clean uses."""
     for batch in batches:
-        for part in slices(batch, pc.fill_null(pc.binary_length(batch["text"]), 0), 4 * SLICE_BYTES):
+        for part in slices(batch, pc.binary_length(batch["text"]), 4 * SLICE_BYTES):
             words = lower_words(pc.fill_null(part["text"], ""))
             rows, ids = words.distinct()
             is_toxic = np.asarray(part["label"])[rows] == 1

@@ -8,16 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import slices, text_function
+from earshot.llm.batches import SLICE_BYTES, slices, text_function
 from earshot.llm.expressions import private_name
 from earshot.llm.piece_model import read_piece_model
 from earshot.llm.transducer import PieceTransducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# Larger slices than usual, since each distinct word of a slice is solved only once.
-SLICE_BYTES = 2**22
-
 
 def default_model_path() -> str:
     """Locate the standard model in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -46,7 +43,7 @@ def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFr
         fields = [ids, pc.list_value_length(ids).cast(pa.int64()), pc.equal(transducer.decode(ids), texts)]
         return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "round_trip"])
 
-    encoder = text_function(encode, "token_ids array<int>, n_tokens long, round_trip boolean", SLICE_BYTES)
+    encoder = text_function(encode, "token_ids array<int>, n_tokens long, round_trip boolean")
     encoded = private_name("encoded")
     outputs = {name: F.col(encoded)[name] for name in ("token_ids", "n_tokens", "round_trip")}
     return documents.withColumn(encoded, encoder("text")).withColumns(outputs).drop(encoded)
@@ -61,7 +58,7 @@ def decode_pieces(sequences: DataFrame, model_path: str | None = None) -> DataFr
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        parts = slices(lists, pc.fill_null(pc.list_value_length(lists), 0), SLICE_BYTES // 4)
+        parts = slices(lists, pc.list_value_length(lists), SLICE_BYTES // 4)
         return pc.if_else(lists.is_valid(), pa.concat_arrays([transducer.decode(part) for part in parts]), None)
 
     return sequences.withColumn("text", decode(F.array_compact("token_ids")))
