@@ -24,8 +24,6 @@ CONNECTION_HEADERS = (
 # Rows that carry a payload are large, so a response is spread over tasks from this many revisits on.
 MIN_HEAVY_REVISITS = 100
 
-_ORIGINAL = ["canonical_url", "original_at", "original_id"]
-
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Return a row for each not-modified revisit among parsed records.
@@ -45,19 +43,27 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = (F.col("record_type") == "response") & (F.col("status") == 200) & ~F.col("is_truncated").eqNullSafe(True)
     says_unchanged = (F.col("status") == 304) | F.col("profile").endswith("server-not-modified")
     is_revisit = (F.col("record_type") == "revisit") & says_unchanged
-    located = records.withColumn("canonical_url", canonical_url("url"))
-    identity = ["canonical_url", F.col("captured_at").alias("original_at"), F.col("record_id").alias("original_id")]
+    head = ["record_id", "record_type", "url", "captured_at", "payload_digest", "headers"]
+    # 128 bits that name a response, by which its payload is fetched in a second pass.
+    fingerprint = F.concat_ws("/", *[F.hex(F.xxhash64(F.lit(half), *head)) for half in (1, 2)]).alias("fingerprint")
 
     with scratch_scope(records.sparkSession):
-        kept = ["record_id", "record_type", "url", "canonical_url", "captured_at", "payload_digest", "headers"]
-        heads = materialize(_where_late(located.select(*kept, (is_full | is_revisit).alias("wanted"))))
+        heads = _where_late(records.select(*head, (is_full | is_revisit).alias("wanted")))
+        heads = materialize(heads.withColumn("canonical_url", canonical_url("url")))
         responses = heads.where("record_type = 'response' AND canonical_url IS NOT NULL AND captured_at IS NOT NULL")
-        originals = responses.select(*identity, F.struct("payload_digest", "headers").alias("stored"))
-        matched = _join_as_of(heads.where("record_type = 'revisit'"), originals).withColumn("outcome", _outcome())
-        merged = F.when(F.col("outcome") == "resolved", _merge_headers(F.col("stored.headers"), F.col("headers")))
-        reported = ["record_id", "url", "canonical_url", "captured_at", "original_id", "original_at", "outcome"]
-        decided = keep(materialize(matched.select(*reported, merged.alias("headers"))))
-    return _attach_payloads(decided, _where_late(located.select(*identity, "payload", is_full.alias("wanted"))))
+        stored = F.struct(fingerprint, "payload_digest", "headers").alias("stored")
+        original = F.struct(F.col("captured_at").alias("original_at"), F.col("record_id").alias("original_id"), stored)
+        matched = _join_as_of(heads.where("record_type = 'revisit'"), responses.withColumn("original", original))
+
+        is_resolved = F.col("outcome") == "resolved"
+        decided = matched.withColumn("outcome", _outcome()).select(
+            *["record_id", "url", "canonical_url", "captured_at", "original_id", "original_at", "outcome"],
+            F.when(is_resolved, _merge_headers(F.col("stored.headers"), F.col("headers"))).alias("headers"),
+            F.when(is_resolved, F.col("stored.fingerprint")).alias("fingerprint"),
+        )
+        decided = keep(materialize(decided))
+    full = _where_late(records.select(*head, "payload", is_full.alias("wanted")))
+    return _attach_payloads(decided, full.select(fingerprint, "payload"))
 
 
 def header_value(headers: Column, name: str) -> Column:
@@ -71,14 +77,13 @@ def _where_late(rows: DataFrame) -> DataFrame:
 
 
 def _join_as_of(revisits: DataFrame, originals: DataFrame) -> DataFrame:
-    """Give each revisit the columns of its URL's latest earlier original.
+    """Give each revisit the fields of its URL's latest earlier ``original``.
 
     Captures are first merged by instant. The search then runs within each hour of a URL, and from hour
     to hour on one row each, so no task sorts all the captures of a much visited URL.
     """
     instant = ["canonical_url", "captured_at"]
-    offered = originals.select("canonical_url", "original_at", F.struct("original_at", "original_id", "stored"))
-    captures = offered.toDF(*instant, "original").unionByName(revisits.select(*instant), allowMissingColumns=True)
+    captures = originals.select(*instant, "original").unionByName(revisits.select(*instant), allowMissingColumns=True)
     instants = captures.groupBy(*instant).agg(F.max("original").alias("original"))
     instants = materialize(instants.withColumn("hour", F.floor(F.unix_seconds("captured_at") / 3600)))
 
@@ -123,12 +128,9 @@ def _merge_headers(stored: Column, fresh: Column) -> Column:
 
 def _attach_payloads(decided: DataFrame, responses: DataFrame) -> DataFrame:
     """Join each resolved revisit to one copy of its original's payload. A much revisited original is salted."""
-    is_resolved, name = F.col("outcome") == "resolved", F.to_json(F.struct(*_ORIGINAL, F.unix_micros("original_at")))
-    asking = decided.withColumn("name", F.when(is_resolved, name).otherwise(""))
-    n_salts = pieces_per_key(asking, "name", at_least=MIN_HEAVY_REVISITS)
+    n_salts = pieces_per_key(decided, "fingerprint", at_least=MIN_HEAVY_REVISITS)
     n_salts = F.lit(1) if n_salts is None else n_salts
-    asking = asking.withColumn("salt", bucket(n_salts, "record_id", "captured_at", F.spark_partition_id()))
-    named = responses.select(name.alias("name"), "payload")
-    copies = named.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    payloads = copies.groupBy("name", "salt").agg(F.max("payload").alias("payload"))
-    return asking.join(payloads, ["name", "salt"], "left").drop("name", "salt")
+    asking = decided.withColumn("salt", bucket(n_salts, "record_id", "captured_at", F.spark_partition_id()))
+    copies = responses.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    payloads = copies.groupBy("fingerprint", "salt").agg(F.max("payload").alias("payload"))
+    return asking.join(payloads, ["fingerprint", "salt"], "left").drop("fingerprint", "salt")
