@@ -1,9 +1,13 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of the documents.
+last return the columns of the documents. To run them all:
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,9 @@ from earshot.llm.starter_findings import starter_findings
 from earshot.llm.tables import DOCUMENTS, CorpusFolder
 from earshot.llm.tokenization import encode_pieces
 from earshot.llm.toxicity import drop_toxic, fit_toxicity
-from earshot.sources.scratch import keep, materialize, release, scratch_scope
+from earshot.session import build_session
+from earshot.sources import files
+from earshot.sources.scratch import keep, materialize, release, scratch_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous, docs = docs, keep(materialize(stage(spark, docs, sf_dir)))
         release(previous)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options, spark = parser.parse_args(arguments), build_session()
+    files.require_absent(spark, options.output)
+    with scratch_scope(spark):
+        write_table(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
