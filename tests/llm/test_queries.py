@@ -56,7 +56,7 @@ def test_scores_ignore_held_out_labels_language_and_source(spark, sample_dir, tm
     assert sorted(query(spark, write_corpus(tmp_path, documents[::-1], labels)).collect()) == rows
 
 
-def test_the_pipeline_acts_on_every_planted_case(spark, tmp_path):
+def test_the_pipeline_acts_on_every_planted_case(spark, tmp_path, output):
     # The insults and the password are made up for the test.
     texts = [prose(seed, 150) for seed in range(60)]
     texts[1] += " Use password=4be19a70c3d2f85e61 there."
@@ -64,7 +64,8 @@ def test_the_pipeline_acts_on_every_planted_case(spark, tmp_path):
     texts += [edited(prose(seed, 90), seed, 5, ["idiot", "moron", "stupid"]) for seed in range(70, 80)]
     data_dir = write_corpus(tmp_path, [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)])
 
-    rows = decode_pieces(corpus_pipeline.run(spark, data_dir)).collect()
+    corpus_pipeline.main([data_dir, output])
+    rows = decode_pieces(spark.read.parquet(output)).collect()
 
     texts[1] = texts[1].replace("4be19a70c3d2f85e61", MASK)
     assert {row.doc_id: row.text for row in rows} == dict(enumerate(texts[:60]))
