@@ -75,6 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
     als.add_argument("--grid", type=als_setting, nargs="+", metavar="FACTORS,REG,ALPHA")
     als.add_argument("--final", type=als_setting, metavar="FACTORS,REG,ALPHA")
     als.add_argument("--iterations", type=int)
+    als.add_argument("--progress-dir", help="keep every iteration here, so that a stopped search resumes")
 
     command("warp", train_precision, "splits_dir").add_argument("--epochs", type=int)
     command("compare", compare_models, "history_path", "small_history_path", "test_path", "output")
