@@ -34,9 +34,10 @@ def test_a_stopped_comparison_resumes_without_redoing_finished_stages(spark, rea
     assert len(rows) == 6
     for split, *exact in sql_rows(realistic_dir, POPULARITY_ROWS):
         assert list(rows["popularity", split][2:]) == pytest.approx(exact)
-        for name in ("als", "warp"):
-            assert rows[name, split].n_users == exact[0]
-            assert rows[name, split].precision_at_100 > 0.8 * exact[2]
+        assert rows["als", split].n_users == rows["warp", split].n_users == exact[0]
+        assert rows["als", split].precision_at_100 > 0.8 * exact[2]
+        assert rows["warp", split].precision_at_100 > 0.95 * exact[2]
+        assert rows["warp", split].mean_ap > exact[1]
 
 
 def test_the_comparison_checks_all_logs_before_it_writes(spark, tiny_dir, output):
@@ -70,6 +71,16 @@ def test_a_better_refit_takes_over_and_a_finished_night_is_not_redone(spark, sam
     assert files_under(output) == written
 
 
+def test_a_refit_cannot_win_on_replays_that_it_would_never_serve(spark, output):
+    users = frame(spark, [(1, [1.0])], schemas.USER_VECTORS)
+    recordings = frame(spark, [("g", [1.0])], schemas.RECORDING_VECTORS)
+    refresh = serving.NightlyRefresh(Store(spark, output))
+    refresh.start(frame(spark, TINY_HISTORY), FactorModel(users, recordings, 1))
+    report = refresh.run("monday", frame(spark, [], schemas.FEED), frame(spark, [(1, key, None) for key in "abcg"]))
+    expected = [("serving", 0.25, True), ("refitted", 0, False)]
+    assert bag(report.select("model_name", "mean_ap", "is_published")) == bag(expected)
+
+
 def test_the_serving_model_stays_if_the_refit_is_worse(spark, output):
     users = frame(spark, [(1, [1.0])], schemas.USER_VECTORS)
     recordings = frame(spark, [("a", [2.0]), ("g", [1.0])], schemas.RECORDING_VECTORS)
