@@ -8,6 +8,9 @@ LISTEN = [*PAIR, "ts"]
 LIST_LENGTH = 100
 NDCG_CUTOFF = 10
 
+# Sums whose last bits depend on the order of their terms are ranked at this many decimals.
+RANKING_DECIMALS = 9
+
 
 def item_column(frame: DataFrame) -> str:
     """Name the column that identifies a recording: its dictionary id if present, else its key.

@@ -12,6 +12,7 @@ AREAS = (
     "splits",
     "ratings",
     "popularity",
+    "neighbors",
     "list_pairs",
     "submissions",
     "imported_model",
