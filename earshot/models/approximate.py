@@ -71,7 +71,8 @@ def recommend_approximately(model: FactorModel, k: int = LIST_LENGTH, slack: flo
     cells, sizes, radii, longest = map(np.asarray, measured.toArrow().sort_by("cell").columns)
     n_shards = np.bincount([0], minlength=cells.max(initial=0) + 1)
     n_shards[cells] = np.ceil(sizes / TILE_ROWS.of(catalog.sparkSession))
-    first, width = (constant_array(each.tolist(), "int")[placed.cell] for each in (n_shards.cumsum() - n_shards, n_shards))
+    firsts = n_shards.cumsum() - n_shards
+    first, width = (constant_array(each.tolist(), "int")[placed.cell] for each in (firsts, n_shards))
 
     cells, radii, longest = (np.repeat(values, n_shards[cells]) for values in (cells, radii, longest))
     bands, directions = np.divmod(cells, len(axes))

@@ -131,7 +131,7 @@ class WarpTrainer:
         is_due = bucket(setting.steps_per_epoch, "user", "recording", F.lit(f"{setting.seed}/{epoch}")) == step
         # Other pairs come along if their recording is in the pool, so that it is not drawn as unheard.
         pairs = self._place_pairs(salt).withColumn("trains", F.col("trains") & is_due).where("trains OR in_pool")
-        vectors = self._place_users(state).unionByName(self._place_recordings(state, pairs, salt))
+        vectors = self._place_users(state).unionByName(self._place_recordings(state, pairs, salt)).drop("squares")
 
         def train(block_pairs: pa.Table, block_vectors: pa.Table) -> pa.Table:
             random = np.random.default_rng([setting.seed, epoch, step, block_vectors["block"][0].as_py()])
@@ -139,7 +139,7 @@ class WarpTrainer:
 
         schema = f"side string, key {sql_type(state, 'key')}, push array<float>, added array<float>"
         sums = [elementwise(f"sum({name}[{{i}}])", setting.n_factors + 1).alias(name) for name in ("push", "added")]
-        return apply_to_blocks(pairs, vectors.drop("squares"), self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
+        return apply_to_blocks(pairs, vectors, self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
 
     def _place_pairs(self, salt: Column) -> DataFrame:
         """Give each pair its user's ``block``, and tell whether its recording is ``in_pool`` there.

@@ -48,7 +48,8 @@ def pair_in_pieces(lists: DataFrame, log: DataFrame) -> DataFrame:
     n_pieces = F.lit(1) if n_pieces is None else n_pieces
     pieces = identified(log).groupBy("user_id", bucket(n_pieces, "recording_msid").alias("piece"))
     copies = lists.withColumn("piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
-    return copies.join(pieces.agg(F.sort_array(F.collect_set("recording_msid")).alias("true_music")), ["user_id", "piece"])
+    gathered = pieces.agg(F.sort_array(F.collect_set("recording_msid")).alias("true_music"))
+    return copies.join(gathered, ["user_id", "piece"])
 
 
 def mean_average_precision(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -97,7 +97,8 @@ class Store:
     def _slices(self, table: str) -> list[tuple[str, str]]:
         """List the name and folder of every finished copy of a slice, oldest first."""
         finished, found = set(self._finished()), files.find(self.spark, self.root, f"*/{table}.slices/{SLICE}=*")
-        return [(part.split("/", 1)[1], files.join(self.root, part)) for part in found if part.split("/")[0] in finished]
+        copies = (part.split("/", 1) for part in found)
+        return [(name, files.join(self.root, commit, name)) for commit, name in copies if commit in finished]
 
     def _finished(self) -> list[str]:
         return [marker.split("/")[0] for marker in files.find(self.spark, self.root, f"*/{MARKER}")]

@@ -131,7 +131,8 @@ def test_with_full_slack_the_bound_by_direction_misses_nothing(odd_model):
 @pytest.mark.parametrize("n_recordings", [0, 1, 5])
 def test_approximate_lists_of_a_tiny_catalog_are_exact(spark, n_recordings):
     model = model_of(spark, np.ones((2, 3)), np.arange(3.0 * n_recordings).reshape(-1, 3))
-    assert sorted(approximate.recommend_approximately(model, 2).collect()) == list(brute_force(model, 2) if n_recordings else [])
+    expected = list(brute_force(model, 2)) if n_recordings else []
+    assert sorted(approximate.recommend_approximately(model, 2).collect()) == expected
 
 
 def test_approximate_lists_cope_with_odd_vectors(odd_model):
