@@ -1,5 +1,6 @@
 """Learning lexicons from labelled documents, for the languages and slang that no fixed list covers."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ from earshot.llm.voters import STEM_LENGTHS, lower_words, stems_of
 # Texts that agree in one of this many minimum hashes of their shingles count as one example.
 FAMILY_HASHES = 4
 
-# An entry needs this many toxic texts, this many uses in them, and this share of all its uses there.
+# An entry needs at least this many toxic texts, this many uses in them, and this share of all its uses there.
 # A text uses a word at most once, and a stem once for each different word that begins with it.
 MIN_TEXTS, MIN_USES, MIN_PRECISION = 2, 4, 0.7
 
@@ -31,11 +32,14 @@ def mine_lexicons(documents: DataFrame, labels: DataFrame, max_entries: int) ->
     much copied toxic text would otherwise make all its words look toxic.
     """
     examples = documents.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    examples = examples.join(F.broadcast(_one_per_family(examples)), "doc_id", "left_semi")
+    distinct = _one_per_family(examples)
+    examples = examples.join(F.broadcast(distinct), "doc_id", "left_semi")
+    # More examples hold more terms, of which more look toxic by chance.
+    min_uses = max(MIN_USES, math.log1p(distinct.count()) - 2)
     counts = examples.select("text", "label").mapInArrow(_count_terms, COUNTS)
     totals = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "clean")])
     texts, toxic, clean = F.col("texts"), F.col("toxic"), F.col("clean")
-    marking = totals.where((texts >= MIN_TEXTS) & (toxic >= MIN_USES) & (toxic >= MIN_PRECISION * (toxic + clean + 1)))
+    marking = totals.where((texts >= MIN_TEXTS) & (toxic >= min_uses) & (toxic >= MIN_PRECISION * (toxic + clean + 1)))
     terms = [row.term for row in marking.orderBy(clean - toxic, "term").take(max_entries)]
     return {
         "learned_words": tuple(term for term in terms if not term.endswith("*")),

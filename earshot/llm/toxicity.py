@@ -18,7 +18,7 @@ from earshot.llm.frames import bounded_sample, small_table
 from earshot.llm.label_model import LabelModel, fit_label_model
 from earshot.llm.lexicon_mining import mine_lexicons
 from earshot.llm.logistic import SparseMatrix, fit_logistic, sigmoid
-from earshot.llm.voters import DENSE, VARIED, Panel, Signals
+from earshot.llm.voters import DENSE, STRAY, Panel, Signals
 from earshot.sources.scratch import materialize, scratch_scope
 
 # Words are hashed to this many features. The measures of the panel's signals follow them.
@@ -145,9 +145,9 @@ def _features(signals: Signals) -> SparseMatrix:
     rows, columns = signals.words.distinct(hash_strings(signals.words.vocabulary) % WORD_FEATURES)
     values = 1 / np.sqrt(np.bincount(rows)[rows])
 
-    densities = np.minimum(signals.densities / DENSE[1], 1)
-    varied = (signals.hits >= VARIED[0]) * np.minimum(signals.densities / (2 * VARIED[1]), 1)
-    measures = np.column_stack([np.ones(n_texts), densities, varied, signals.matches])
+    strengths = np.minimum(signals.densities / DENSE, 1), signals.uses >= 2, np.minimum(signals.hits / 3, 1)
+    sustained = (signals.hits >= 2) * np.minimum(signals.densities / STRAY, 1)
+    measures = np.column_stack([np.ones(n_texts), *strengths, sustained, signals.matches])
     measured_rows, measured_columns = np.nonzero(measures)
     return SparseMatrix(
         np.append(rows, measured_rows),

@@ -33,8 +33,8 @@ PATTERNS = {
     "masked_profanity": r"\b(?:f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)",
 }
 
-# A voter fires at this many different listed words, if listed words also make up this share of the text.
-VARIED, DENSE = (2, 0.004), (1, 0.012)
+# Listed words are dense from the first share of a text's words on, and stray below the second.
+DENSE, STRAY = 0.012, 0.004
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 OTHER_PUNCTUATION = "«»‘’“”„…–—¡¿"
@@ -58,20 +58,25 @@ def stems_of(vocabulary: pa.Array, length: int) -> pa.Array:
 
 @dataclass(frozen=True)
 class Signals:
-    """What a panel found in some texts: different listed words, their share of all words, and pattern matches.
+    """What a panel found in some texts: different listed words as ``hits``, all their ``uses``, and pattern matches.
 
-    ``hits`` and ``densities`` have a column for each lexicon, and a last one for all of them together.
+    Hits and uses have a column for each lexicon, and a last one for all of them together.
     """
 
     words: Words
     hits: np.ndarray
-    densities: np.ndarray
+    uses: np.ndarray
     matches: np.ndarray
 
+    @property
+    def densities(self) -> np.ndarray:
+        """The uses as shares of each text's words."""
+        return self.uses / np.maximum(self.words.counts, 1)[:, None]
+
 
 @dataclass(frozen=True)
 class Panel:
-    """Two voters per lexicon, one per pattern and one on all lexicons that say toxic, and two that say clean."""
+    """Two voters per lexicon, one per pattern and three on all lexicons that say toxic, and two that say clean."""
 
     lexicons: Mapping[str, tuple[str, ...]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
@@ -83,8 +88,9 @@ class Panel:
     @property
     def claims(self) -> dict[str, int]:
         """Map each voter's name, in the order of the votes, to the label that it stands for."""
-        on_lexicons = [f"{rule}_{name}" for rule in ("varied", "dense") for name in self.lexicons]
-        return dict.fromkeys([*on_lexicons, *self.patterns, "varied_abuse"], 1) | {"no_abuse": 0, "stray_abuse": 0}
+        on_lexicons = [f"{rule}_{name}" for rule in ("repeated", "dense") for name in self.lexicons]
+        on_all = ["two_abuses", "three_abuses", "sustained_abuse"]
+        return dict.fromkeys([*on_lexicons, *self.patterns, *on_all], 1) | {"no_abuse": 0, "stray_abuse": 0}
 
     def read(self, texts: pa.Array) -> Signals:
         """Look for every listed word and pattern in whole texts."""
@@ -97,20 +103,21 @@ class Panel:
 
         forms, (rows, distinct) = [form.take(ids) for form in forms], listed.distinct()
         members = [*(_among(forms, entries) for entries in self.lexicons.values()), np.ones(len(ids), bool)]
-        uses = np.column_stack([listed.count_where(is_member[places]) for is_member in members])
         matches = [np.asarray(pc.match_substring_regex(lowered, pattern)) for pattern in self.patterns.values()]
         return Signals(
             words,
             hits=np.column_stack([np.bincount(rows, is_member[distinct], len(texts)) for is_member in members]),
-            densities=uses / np.maximum(words.counts, 1)[:, None],
+            uses=np.column_stack([listed.count_where(is_member[places]) for is_member in members]),
             matches=np.array(matches, bool).reshape(len(matches), len(texts)).T,
         )
 
     def vote(self, signals: Signals) -> np.ndarray:
         """Tell for each text which voters fire."""
-        varied, dense = ((signals.hits >= count) & (signals.densities >= share) for count, share in (VARIED, DENSE))
-        clean = [signals.hits[:, -1] == 0, ~varied[:, -1] & ~dense[:, -1]] & ~signals.matches.any(axis=1)
-        return np.column_stack([varied[:, :-1], dense[:, :-1], signals.matches, varied[:, -1], *clean])
+        hits, dense = signals.hits[:, -1], signals.densities >= DENSE
+        sustained = (hits >= 2) & (signals.densities[:, -1] >= STRAY)
+        clean = [hits == 0, ~sustained & ~dense[:, -1]] & ~signals.matches.any(axis=1)
+        on_lexicons = signals.uses[:, :-1] >= 2, dense[:, :-1]
+        return np.column_stack([*on_lexicons, signals.matches, hits >= 2, hits >= 3, sustained, *clean])
 
 
 def _among(forms: list[pa.Array], entries: tuple[str, ...] | list[str]) -> np.ndarray:

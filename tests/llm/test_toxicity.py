@@ -49,7 +49,7 @@ def test_without_any_labels_abuse_goes_and_odd_rows_stay(spark):
     model = fit_toxicity(documents)
     kept = drop_toxic(documents, model).collect()
     assert bag(row[:2] for row in kept) == bag(clean)
-    assert model.voter_accuracies()["varied_abuse"] > 0.9
+    assert model.voter_accuracies()["sustained_abuse"] > 0.9
     assert_clashes_survive(kept[0])
 
 
