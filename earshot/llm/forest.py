@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,12 @@ class Forest:
 
     trees: tuple[Split | int, ...]
 
+    @classmethod
+    def from_model(cls, model: RandomForestClassificationModel, names: Sequence[str]) -> "Forest":
+        """Read the trees of a model whose features are all continuous and have the given names."""
+        nodes = iter(_NODE.findall(model.toDebugString))
+        return cls(tuple(_read_tree(nodes, names) for _ in range(model.getNumTrees)))
+
     def share_of_votes(self, features: Column) -> Column:
         """Give the share of the trees that vote 1 on a struct of features."""
         fields = {}
@@ -50,9 +56,8 @@ def fit_forest(examples: DataFrame, n_trees: int, max_depth: int, seed: int) ->
     """Fit on a table of ``label`` (0 or 1) and numeric features, which must not be empty."""
     names = [name for name in examples.columns if name != "label"]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples).select("features", "label")
-    model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, minInstancesPerNode=2, seed=seed).fit(vectors)
-    nodes = iter(_NODE.findall(model.toDebugString))
-    return Forest(tuple(_read_tree(nodes, names) for _ in range(n_trees)))
+    trainer = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="0.5", seed=seed)
+    return Forest.from_model(trainer.fit(vectors), names)
 
 
 def _read_tree(nodes: Iterator[tuple[str, str, str]], names: Sequence[str]) -> Split | int:

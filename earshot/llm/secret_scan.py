@@ -4,6 +4,7 @@ Broad patterns propose candidates, and a random forest trained on labelled findi
 ones. All of a document's candidates are judged within its own row, so nothing is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +61,7 @@ class SecretScanner:
         }
         return documents.withColumn(name, self._scan(path, rebuild)).withColumns(outputs).drop(name)
 
-    def _scan(self, path: str | None, finish) -> Column:
+    def _scan(self, path: str | None, finish: Callable[[Column, Column], Column]) -> Column:
         """Call ``finish`` with the gaps around a text's candidates and with their values and scores. Null if none."""
         text, location = or_empty("text"), F.lit("") if path is None else F.col(path).cast("string")
 
