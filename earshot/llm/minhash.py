@@ -6,6 +6,7 @@ Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing" (CVPR
 
 import math
 from dataclasses import dataclass, field
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -86,6 +87,11 @@ class HammingIndex:
         if min(map(len, self.chunks())) <= self.chunk_errors:
             raise ValueError(f"a radius of {self.radius} leaves nothing of {n} symbols to look up")
 
+    def accepts(self, n_common: np.ndarray | Column, n_either: np.ndarray | Column) -> np.ndarray | Column:
+        """Tell, in whole numbers, whether the sizes of an intersection and a union reach the similarity."""
+        at_least, out_of = Fraction(self.similarity).limit_denominator(10**6).as_integer_ratio()
+        return out_of * n_common >= at_least * n_either
+
     def chunks(self) -> list[range]:
         """Cut the places of a signature into chunks of near equal length."""
         count = self.radius // (self.chunk_errors + 1) + 1

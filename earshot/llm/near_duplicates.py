@@ -18,7 +18,7 @@ from earshot.llm.components import LINKS, connected_components
 from earshot.llm.expressions import private_name
 from earshot.llm.frames import broadcast_if_few
 from earshot.llm.minhash import HammingIndex, shingle_sets
-from earshot.llm.near_tiles import find_homes, further_visits, home_visits, link_tile
+from earshot.llm.near_tiles import find_homes, further_visits, home_visits, link_tile, without_nodes
 from earshot.sources.scratch import keep, materialize, scratch_scope
 
 DEFAULT_INDEX = HammingIndex()
@@ -47,6 +47,9 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, index: Hammi
 
         members = _share_keys(nodes, index)
         homes = find_homes(members)
+        crowded = homes.where("n_blocks > 1").select("node")
+        if not crowded.isEmpty():
+            homes = without_nodes(homes, _unlinkable(documents, crowded, members, width, index))
         at_home = connected_components(_link(documents, home_visits(homes), width, index))
         further = _link(documents, further_visits(members, homes, at_home), width, index)
         roots = connected_components(at_home.union(further).union(materialize(copies.select("doc_id", "node"))))
@@ -95,12 +98,37 @@ def _share_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     return materialize(postings.join(materialize(buckets.where("n_nodes > 1").drop("n_nodes")), "key"))
 
 
+def _unlinkable(
+    documents: DataFrame, nodes: DataFrame, members: DataFrame, width: int, index: HammingIndex
+) -> DataFrame:
+    """Find those of some nodes that hold too many shingles of their own to be linked with any other.
+
+    This is exact, and takes linear time. It empties the huge buckets of texts that share only boilerplate.
+    """
+    keys = materialize(members.join(nodes, "node").select("key").distinct())
+    neighborhood = materialize(members.join(keys, "key").select("node").distinct())
+
+    def list_shingles(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, width)
+        return pa.ListArray.from_arrays(sets.offsets.astype("int32"), sets.hashes.view("int64"))
+
+    sets = _texts_of(documents, neighborhood).withColumn("set", text_function(list_shingles, "array<long>")("text"))
+    holders = sets.select("node", F.explode_outer("set").alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
+    sizes = members.join(nodes, "node").groupBy("node").agg(F.max("n_shingles").alias("size"))
+    counted = sizes.join(unshared, "node")
+    return counted.where(~index.accepts(F.col("size") - F.col("count"), F.col("size"))).select("node")
+
+
 def _link(documents: DataFrame, visits: DataFrame, width: int, index: HammingIndex) -> DataFrame:
     """Send the texts of the visiting nodes to their tiles, and store the links found there."""
     plans = materialize(visits.groupBy("node").agg(F.collect_set(F.struct("tile", "side")).alias("visits")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    wanted = texts.join(broadcast_if_few(plans.select("node")), "node", "left_semi")
-    travelling = wanted.groupBy("node").agg(F.min("text").alias("text")).join(plans, "node")
-    tiles = travelling.select("node", "text", F.inline("visits"))
+    tiles = _texts_of(documents, plans).join(plans, "node").select("node", "text", F.inline("visits"))
     tiles = tiles.repartition(shuffle_partitions(documents.sparkSession), "tile").groupBy("tile")
     return materialize(tiles.applyInArrow(lambda tile: link_tile(tile, width, index), LINKS))
+
+
+def _texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
+    wanted = texts.join(broadcast_if_few(nodes.select("node")), "node", "left_semi")
+    return wanted.groupBy("node").agg(F.min("text").alias("text"))

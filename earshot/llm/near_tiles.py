@@ -11,8 +11,6 @@ linear time. After that, a document visits only the blocks in which it shares a
 that it has neither met nor been connected to. So every pair that shares a key is accounted for.
 """
 
-from fractions import Fraction
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -44,6 +42,12 @@ def find_homes(members: DataFrame) -> DataFrame:
     return materialize(_with_block_count(homes, "home"))
 
 
+def without_nodes(homes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Take some nodes out of their homes."""
+    remaining = materialize(homes.drop("n_blocks").join(nodes, "node", "left_anti"))
+    return materialize(_with_block_count(remaining, "home"))
+
+
 def home_visits(homes: DataFrame) -> DataFrame:
     """Send each node to the tile of its home, or to two of them if the home has several."""
     deals = homes.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))))
@@ -88,7 +92,6 @@ def link_tile(tile: pa.Table, width: int, index: HammingIndex) -> pa.Table:
     sides, nodes = np.asarray(tile["side"]), np.asarray(tile["node"])
     sets = shingle_sets(tile["text"].combine_chunks(), width)
     symbols, bits, sizes = np.ascontiguousarray(index.sign(sets).T), _bit_sets(sets), sets.sizes
-    at_least, out_of = Fraction(str(index.similarity)).as_integer_ratio()
 
     roots, n_visitors = nodes.copy(), np.count_nonzero(sides < 2)
     for row in range(n_visitors):
@@ -98,7 +101,7 @@ def link_tile(tile: pa.Table, width: int, index: HammingIndex) -> pa.Table:
         if len(close):
             own = np.flatnonzero(bits[:, row])
             common = np.bitwise_count(bits[np.ix_(own, close)] & bits[own, row, None]).sum(axis=0, dtype=np.int64)
-            linked = close[out_of * common >= at_least * (sizes[row] + sizes[close] - common)]
+            linked = close[index.accepts(common, sizes[row] + sizes[close] - common)]
             if len(linked):
                 roots[np.isin(roots, roots[linked])] = roots[row]
     return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})

@@ -89,7 +89,15 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 3]
 
 
-def test_a_large_group_of_close_copies_costs_linear_work(cramped, monkeypatch):
+@pytest.mark.parametrize(
+    ("texts", "n_kept", "expected_visits"),
+    [
+        ([edited(prose(1, 300), seed, 1) for seed in range(400)], 1, [800, 0]),
+        ([f"{prose(1, 300)} {prose(seed, 100)}" for seed in range(2, 402)], 400, [0, 0]),
+    ],
+    ids=["close copies", "shared passage"],
+)
+def test_a_huge_bucket_costs_linear_work(cramped, monkeypatch, texts, n_kept, expected_visits):
     n_visits, link = [], near_duplicates._link
 
     def counting(documents, visits, *arguments):
@@ -97,9 +105,8 @@ def test_a_large_group_of_close_copies_costs_linear_work(cramped, monkeypatch):
         return link(documents, visits, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_link", counting)
-    found = near_duplicate_components(numbered(cramped, [edited(prose(1, 300), seed, 1) for seed in range(400)]))
-    assert found.where("kept").count() == 1
-    assert n_visits == [800, 0]
+    assert near_duplicate_components(numbered(cramped, texts)).where("kept").count() == n_kept
+    assert n_visits == expected_visits
 
 
 def test_a_home_and_a_component_named_after_the_same_node_still_meet(cramped):
