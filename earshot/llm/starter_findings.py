@@ -39,6 +39,12 @@ IDENTIFIERS = (
 )
 PROSE = ("", "use ", "see ", "and then ", ".\n")
 
+PRIVATE_KEYS = tuple(
+    f"-----BEGIN {kind}PRIVATE KEY-----\n<base64:20:{most}>\n-----END {kind}PRIVATE KEY-----"
+    for kind in ("", "RSA ", "EC ", "OPENSSH ")
+    for most in (64, 600)
+)
+
 PATHS = ("", "", "", "src/app.py", "notes.txt", "config/settings.yml", "docs/setup.md", "tests/test_client.py")
 
 # The label, the shapes of the value, what may stand before it, and paths that are typical besides the common ones.
@@ -46,6 +52,7 @@ FAMILIES = (
     (True, ("<hex:12:24>", "<hex:32:64>", "<alnum:16:48>", "<base64:24:64>", "<typed:8:20>"), ASSIGNMENTS, (".env",)),
     (True, ("<hex:16:40>", "<alnum:10:24>", "<prose:2:4><digit:2:4>"), ASSIGNMENTS + LOGINS, ("deploy/run.sh",)),
     (True, ("AKIA<upper:16:16>", "ASIA<upper:16:16>"), 4 * PROSE + ASSIGNMENTS + ("key_id=",), ("credentials",)),
+    (True, ("sk-<alnum:20:60>", "glpat-<alnum:20:20>", "gho_<hex:36:36>"), 3 * PROSE + ASSIGNMENTS, ()),
     (
         True,
         ("ghp_<alnum:36:36>", "AIza<alnum:35:35>", "sk_live_<alnum:24:32>", "xoxb-<digit:10:12>-<alnum:24:24>"),
@@ -53,7 +60,7 @@ FAMILIES = (
         (".env",),
     ),
     (True, ("eyJ<alnum:20:40>.<alnum:30:90>.<alnum:43:43>", "<alnum:24:64>"), ("Authorization: Bearer ",), ()),
-    (True, ("-----BEGIN PRIVATE KEY-----\n<base64:64:200>\n-----END PRIVATE KEY-----",), PROSE, ("server.pem",)),
+    (True, PRIVATE_KEYS, PROSE + ("private_key: ",), ("server.pem",)),
     (
         False,
         ("<word:2:3>", "your_<word:1:1>_here", "<<word:1:1>-<word:1:1>>", "${<WORD:1:1>_<WORD:1:1>}", "[<WORD:1:2>]"),
@@ -81,6 +88,7 @@ FAMILIES = (
         PROSE,
         (),
     ),
+    (False, ("<upper:20:22>", "<alnum:20:48>", "<word:1:1>_<alnum:20:36>", "<base64:60:700>"), PROSE, ()),
     (False, ("com/<prose:3:6>/<digit:4:8>/<alnum:6:14>",), ("https://www.site.", "see http://cdn.host."), ()),
 )
 
