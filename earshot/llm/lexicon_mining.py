@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.functions.arrow import from_matrix, to_matrix
@@ -40,13 +40,26 @@ def mine_lexicons(documents: DataFrame, labels: DataFrame, max_entries: int) ->
     totals = counts.groupBy("term").agg(*[F.sum(name).alias(name) for name in ("texts", "toxic", "clean")])
     texts, toxic, clean = F.col("texts"), F.col("toxic"), F.col("clean")
     marking = totals.where((texts >= MIN_TEXTS) & (toxic >= min_uses) & (toxic >= MIN_PRECISION * (toxic + clean + 1)))
-    terms = [row.term for row in marking.orderBy(clean - toxic, "term").take(max_entries)]
+    terms = _without_broad_stems(marking.orderBy(clean - toxic, "term").take(max_entries))
     return {
         "learned_words": tuple(term for term in terms if not term.endswith("*")),
         "learned_stems": tuple(term for term in terms if term.endswith("*")),
     }
 
 
+def _without_broad_stems(entries: list[Row]) -> list[str]:
+    """Keep a stem only if those of its uses that no narrower entry explains are mostly toxic too."""
+    explained = {}
+    for entry in sorted(entries, key=lambda entry: -len(entry.term.rstrip("*"))):
+        stem, toxic, clean = entry.term.rstrip("*"), entry.toxic, entry.clean
+        for term, (their_toxic, their_clean) in explained.items():
+            if stem not in (entry.term, term) and term.startswith(stem):
+                toxic, clean = toxic - their_toxic, clean - their_clean
+        if toxic > MIN_PRECISION * (toxic + clean):
+            explained[entry.term] = toxic, clean
+    return sorted(explained)
+
+
 def _one_per_family(examples: DataFrame) -> DataFrame:
     """List the ids of the examples that come first among those with the same value, in every minimum hash."""
     hashed = examples.select("doc_id", text_function(_minimum_hashes, "array<float>")("text").alias("minima"))

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from earshot.llm.label_model import fit_label_model
+from earshot.llm.lexicon_mining import mine_lexicons
 from earshot.llm.queries import toxicity_scores
 from earshot.llm.toxicity import drop_toxic, fit_toxicity
 from earshot.llm.voters import Panel
@@ -64,6 +65,12 @@ def test_labels_teach_new_words_but_not_those_of_a_much_copied_text(spark):
     assert {row.doc_id for row in kept.collect()} == {number for number in range(200, 400) if number % 8}
 
 
+def test_a_stem_that_also_begins_a_harmless_word_is_not_learned(spark):
+    texts = [f"{prose(seed, 30)} {'qxzvile' if seed < 40 else 'qxzkind' if seed < 45 else ''}" for seed in range(200)]
+    labels = frame(spark, [(number, int(number < 40)) for number in range(200)], "doc_id long, label int")
+    assert mine_lexicons(numbered(spark, texts), labels, 6) == {"learned_words": ("qxzvile",), "learned_stems": ()}
+
+
 def test_held_out_accuracy(spark, large_dir):
     rows = {row.doc_id: row for row in toxicity_scores(spark, large_dir).collect()}
     held_out = [each for each in read_rows(large_dir, "labels") if rows[each["doc_id"]].held_out]
