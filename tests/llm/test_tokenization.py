@@ -15,7 +15,7 @@ from earshot.llm.queries import piece_encoding
 from earshot.llm.tokenization import compile_model, decode_pieces, default_model_path, encode_pieces
 from earshot.llm.transducer import PieceTransducer
 from tests.helpers import frame
-from tests.llm.corpora import ODD_TEXTS, TEXTS, assert_clashes_survive, read_rows, with_clashes
+from tests.llm.corpora import ODD_TEXTS, TEXTS, assert_clashes_survive, prose, read_rows, with_clashes
 
 BYTES = tuple(Piece(f"<0x{byte:02X}>", kind=PieceKind.BYTE) for byte in range(256))
 ANY_TEXTS = st.lists(st.text() | st.text(" ▁=-*.\r\nabeint", max_size=80), max_size=20)
@@ -43,6 +43,17 @@ def test_a_normalizer_that_trims_spaces(tmp_path):
     assert compile_model(str(path)).encode(pa.array(texts)).to_pylist() == library(str(path)).encode(texts)
 
 
+def test_the_vocabulary_read_as_a_unigram_model(tmp_path):
+    path = tmp_path / "unigram.model"
+    path.write_bytes(Path(default_model_path()).read_bytes() + b"\x12\x02\x18\x01")
+    transducer, theirs, text = compile_model(str(path)), library(str(path)), f"{prose(1, 3000)}龘"
+    found = transducer.encode(pa.array(text.split())).to_pylist()
+    assert found == theirs.encode(text.split()) != library().encode(text.split())
+    # With scores this large, the library does not always find the best path through a long text.
+    (ids,) = transducer.encode(pa.array([text])).to_pylist()
+    assert sum(map(theirs.get_score, ids)) >= sum(map(theirs.get_score, theirs.encode(text)))
+
+
 def test_a_unigram_model_takes_the_best_path_and_bpe_follows_its_merges():
     scores = {"a": -5, "b": -5, "c": -5, "d": -5, "bc": -1, "ab": -2, "cd": -2}
     model = PieceModel((*BYTES, *(Piece(*entry) for entry in scores.items())), adds_prefix=False)
