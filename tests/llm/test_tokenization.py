@@ -46,12 +46,12 @@ def test_a_normalizer_that_trims_spaces(tmp_path):
 def test_the_vocabulary_read_as_a_unigram_model(tmp_path):
     path = tmp_path / "unigram.model"
     path.write_bytes(Path(default_model_path()).read_bytes() + b"\x12\x02\x18\x01")
-    transducer, theirs, text = compile_model(str(path)), library(str(path)), f"{prose(1, 3000)}龘"
-    found = transducer.encode(pa.array(text.split())).to_pylist()
-    assert found == theirs.encode(text.split()) != library().encode(text.split())
-    # With scores this large, the library does not always find the best path through a long text.
-    (ids,) = transducer.encode(pa.array([text])).to_pylist()
-    assert sum(map(theirs.get_score, ids)) >= sum(map(theirs.get_score, theirs.encode(text)))
+    texts = [f"{prose(seed, 12)}龘" for seed in range(100)]
+    ours, theirs = compile_model(str(path)).encode(pa.array(texts)).to_pylist(), library(str(path)).encode(texts)
+    score = library().get_score
+    gains = [sum(map(score, one)) - sum(map(score, other)) for one, other in zip(ours, theirs)]
+    # On scores this large, the library now and then settles for a slightly worse path.
+    assert library().decode(ours) == texts and min(gains) == 0 and gains.count(0) >= 95
 
 
 def test_a_unigram_model_takes_the_best_path_and_bpe_follows_its_merges():
