@@ -71,7 +71,8 @@ def further_visits(members: DataFrame, homes: DataFrame, components: DataFrame)
     )
     grouped = _with_block_count(materialize(rooted.select("node", "load", group.alias("group"))), "group")
     block = F.struct("group", bucket(F.col("n_blocks"), "node").alias("piece")).alias("block")
-    placed = materialize(members.select("key", "node").join(grouped.select("node", "group", block), "node"))
+    placed = members.join(grouped.select("node", "group", block), "node").groupBy("key", "group", "block")
+    placed = materialize(placed.agg(F.collect_list("node").alias("nodes")))
 
     def is_open_to_group(other: Column) -> Column:
         return (other["group"] != F.col("group")) | ~F.col("group.closed")
@@ -79,8 +80,11 @@ def further_visits(members: DataFrame, homes: DataFrame, components: DataFrame)
     present = placed.groupBy("key").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
     hosts = present.withColumn("group", F.explode(F.array_distinct("blocks.group")))
     hosts = hosts.select("key", "group", F.filter("blocks", is_open_to_group).alias("hosts")).where("size(hosts) > 0")
-    trips = placed.join(materialize(hosts), ["key", "group"]).select("node", "block", "hosts").distinct()
-    trips = trips.withColumn("host", F.explode("hosts"))
+    # A block's many keys mostly lead to the same hosts, so its nodes are merged before they are repeated for each.
+    merged = F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")
+    parties = placed.join(materialize(hosts), ["key", "group"]).groupBy("block", "hosts").agg(merged)
+    parties = parties.withColumn("host", F.explode("hosts")).groupBy("block", "host").agg(merged)
+    trips = parties.withColumn("node", F.explode("nodes"))
     own, host = F.col("block").cast("string"), F.col("host").cast("string")
     side = F.when(own == host, 0).when(own < host, 1).otherwise(2)
     return trips.select("node", F.concat(F.least(own, host), F.greatest(own, host)).alias("tile"), side.alias("side"))
