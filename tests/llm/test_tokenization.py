@@ -71,7 +71,7 @@ def test_models_that_cannot_be_applied_exactly_are_refused(tmp_path):
 
 
 def test_odd_and_repeated_rows_make_the_round_trip(cramped):
-    rows = [*enumerate(ODD_TEXTS), (None, "x" * 5000), (9, " " * 999), (9, " " * 999), (10, "日本語の文。" * 3000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "x" * 5000), *[(9, " " * 999)] * 2, (10, "日本語の文。" * 3000)]
     encoded = encode_pieces(with_clashes(frame(cramped, rows, TEXTS)))
     decoded = decode_pieces(encoded.withColumnRenamed("text", "original")).collect()
     assert len(decoded) == len(rows)
