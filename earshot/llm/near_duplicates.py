@@ -1,10 +1,12 @@
 """Near-duplicate detection by a multi-index Hamming join on b-bit MinHash signatures.
 
-Documents with equal shingle sets become one *node*, named by their smallest id. Nodes that share a key
-of the Hamming index are compared in bounded tiles, and their confirmed links are closed into components.
+Texts with equal shingle sets become one *node*, which has a number of its own, since ids may repeat. Nodes
+that share a key of the Hamming index are compared in bounded tiles. Their confirmed links, with each node
+replaced by its smallest id, are closed into components.
 """
 
 import hashlib
+from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
@@ -23,6 +25,9 @@ from earshot.sources.scratch import keep, materialize, scratch_scope
 
 DEFAULT_INDEX = HammingIndex()
 
+# The columns by which a node finds its text among the documents.
+ORIGIN = ["doc_id", "text_hash"]
+
 
 def near_duplicate_components(documents: DataFrame, width: int = 5, index: HammingIndex = DEFAULT_INDEX) -> DataFrame:
     """Return for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``.
@@ -32,27 +37,26 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, index: Hammi
     on the full sets (of 64-bit shingle hashes) or connected already. No bucket or candidate is capped.
 
     A null or wordless text has no shingles and links with nothing. So does a row without an id, which
-    is kept and has no component. Rows that repeat an id count as one document. No rows give no rows.
+    is kept and has no component. Rows that repeat an id count as one document, which has the links of
+    all their texts. No rows give no rows.
     """
     with scratch_scope(documents.sparkSession):
         sketch = text_function(
             lambda texts: _sketch(texts, width, index), "n_shingles long, fingerprint binary, signature binary"
         )
-        sketched = documents.select(F.col("doc_id").cast("long"), sketch("text").alias("sketch"))
-        sketches = materialize(sketched.select("doc_id", "sketch.*"))
+        texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+        sketches = materialize(texts.withColumn("sketch", sketch("text")).select(*ORIGIN, "sketch.*"))
         comparable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        nodes = comparable.groupBy("fingerprint", "signature", "n_shingles").agg(F.min("doc_id").alias("node"))
-        nodes = materialize(nodes)
-        copies = comparable.join(nodes.select("fingerprint", "node"), "fingerprint").where("doc_id != node")
+        nodes = _Nodes.of(comparable, texts)
 
-        members = _share_keys(nodes, index)
+        members = _share_keys(nodes.table, index)
         homes = find_homes(members)
         crowded = homes.where("n_blocks > 1").select("node")
         if not crowded.isEmpty():
-            homes = without_nodes(homes, _unlinkable(documents, crowded, members, width, index))
-        at_home = connected_components(_link(documents, home_visits(homes), width, index))
-        further = _link(documents, further_visits(members, homes, at_home), width, index)
-        roots = connected_components(at_home.union(further).union(materialize(copies.select("doc_id", "node"))))
+            homes = without_nodes(homes, _unlinkable(nodes, crowded, members, width, index))
+        at_home = connected_components(_link(nodes, home_visits(homes), width, index))
+        further = _link(nodes, further_visits(members, homes, at_home), width, index)
+        roots = connected_components(nodes.between_ids(at_home.union(further)).union(nodes.link_copies(comparable)))
 
         verdicts = {"component_id": F.coalesce("root", "doc_id"), "kept": F.isnull("root")}
         rooted = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -82,6 +86,39 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, index: HammingInd
     return single.union(numbered.where(F.col(place) == 1).drop(place))
 
 
+@dataclass(frozen=True)
+class _Nodes:
+    """A stored ``table`` of the distinct shingle sets, each with the origin of one of the ``texts`` that have it."""
+
+    table: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of(cls, sketches: DataFrame, texts: DataFrame) -> "_Nodes":
+        """Number the sets. The numbers are stored before any use, and no result depends on their order."""
+        sets = sketches.groupBy("fingerprint", "signature", "n_shingles").agg(F.min(F.struct(*ORIGIN)).alias("origin"))
+        numbered = sets.select("*", "origin.*", F.monotonically_increasing_id().alias("node"))
+        return cls(materialize(numbered.drop("origin")), texts)
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add the ``text`` of each row's ``node``. Only those texts are shuffled, if the nodes are few."""
+        wanted = materialize(rows.join(self.table.select("node", *ORIGIN), "node"))
+        found = self.texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
+        return found.groupBy(*ORIGIN).agg(F.min("text").alias("text")).join(wanted, ORIGIN).drop(*ORIGIN)
+
+    def between_ids(self, links: DataFrame) -> DataFrame:
+        """Turn links between nodes into stored links between their smallest ids."""
+        for end in ("node", "root"):
+            links = links.join(self.table.select("node", "doc_id").toDF(end, f"{end}_id"), end)
+        return materialize(links.select("node_id", "root_id").toDF("node", "root"))
+
+    def link_copies(self, sketches: DataFrame) -> DataFrame:
+        """Store a link from every other id of a node to its smallest."""
+        smallest = self.table.select("fingerprint", F.col("doc_id").alias("root"))
+        copies = sketches.join(smallest, "fingerprint").where("doc_id != root")
+        return materialize(copies.select(F.col("doc_id").alias("node"), "root"))
+
+
 def _sketch(texts: pa.Array, width: int, index: HammingIndex) -> pa.Array:
     sets = shingle_sets(texts, width)
     fingerprints = [hashlib.sha256(sets.hashes[start:end]).digest()[:16] for start, end in pairwise(sets.offsets)]
@@ -98,37 +135,29 @@ def _share_keys(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     return materialize(postings.join(materialize(buckets.where("n_nodes > 1").drop("n_nodes")), "key"))
 
 
-def _unlinkable(
-    documents: DataFrame, nodes: DataFrame, members: DataFrame, width: int, index: HammingIndex
-) -> DataFrame:
-    """Find those of some nodes that hold too many shingles of their own to be linked with any other.
+def _unlinkable(nodes: _Nodes, crowded: DataFrame, members: DataFrame, width: int, index: HammingIndex) -> DataFrame:
+    """Find those of the ``crowded`` nodes that hold too many shingles of their own to be linked with any other.
 
     This is exact, and takes linear time. It empties the huge buckets of texts that share only boilerplate.
     """
-    keys = materialize(members.join(nodes, "node").select("key").distinct())
-    neighborhood = materialize(members.join(keys, "key").select("node").distinct())
+    keys = materialize(members.join(crowded, "node").select("key").distinct())
+    neighborhood = members.join(keys, "key").select("node").distinct()
 
     def list_shingles(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, width)
         return pa.ListArray.from_arrays(sets.offsets.astype("int32"), sets.hashes.view("int64"))
 
-    sets = _texts_of(documents, neighborhood).withColumn("set", text_function(list_shingles, "array<long>")("text"))
+    sets = nodes.with_texts(neighborhood).withColumn("set", text_function(list_shingles, "array<long>")("text"))
     holders = sets.select("node", F.explode_outer("set").alias("shingle")).groupBy("shingle")
     unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").count()
-    sizes = members.join(nodes, "node").groupBy("node").agg(F.max("n_shingles").alias("size"))
+    sizes = members.join(crowded, "node").groupBy("node").agg(F.max("n_shingles").alias("size"))
     counted = sizes.join(unshared, "node")
     return counted.where(~index.accepts(F.col("size") - F.col("count"), F.col("size"))).select("node")
 
 
-def _link(documents: DataFrame, visits: DataFrame, width: int, index: HammingIndex) -> DataFrame:
+def _link(nodes: _Nodes, visits: DataFrame, width: int, index: HammingIndex) -> DataFrame:
     """Send the texts of the visiting nodes to their tiles, and store the links found there."""
-    plans = materialize(visits.groupBy("node").agg(F.collect_set(F.struct("tile", "side")).alias("visits")))
-    tiles = _texts_of(documents, plans).join(plans, "node").select("node", "text", F.inline("visits"))
-    tiles = tiles.repartition(shuffle_partitions(documents.sparkSession), "tile").groupBy("tile")
+    plans = visits.groupBy("node").agg(F.collect_set(F.struct("tile", "side")).alias("visits"))
+    tiles = nodes.with_texts(plans).select("node", "text", F.inline("visits"))
+    tiles = tiles.repartition(shuffle_partitions(visits.sparkSession), "tile").groupBy("tile")
     return materialize(tiles.applyInArrow(lambda tile: link_tile(tile, width, index), LINKS))
-
-
-def _texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text")
-    wanted = texts.join(broadcast_if_few(nodes.select("node")), "node", "left_semi")
-    return wanted.groupBy("node").agg(F.min("text").alias("text"))

@@ -117,6 +117,14 @@ def test_a_home_and_a_component_named_after_the_same_node_still_meet(cramped):
     assert {row.node for row in visits} == {6, 9} and len({row.tile for row in visits}) == 1
 
 
+def test_an_id_with_many_texts_has_the_links_of_each(either_session):
+    texts = [prose(seed, 150) for seed in range(40)]
+    rows = [(50, text) for text in texts] + [(100 + seed, edited(text, seed, 1)) for seed, text in enumerate(texts)]
+    rows += [(7, edited(texts[3], 99, 1)), (8, prose(99, 150))]
+    found = near_duplicate_components(frame(either_session, rows, TEXTS)).select("doc_id", "component_id")
+    assert bag(found) == bag((doc_id, 8 if doc_id == 8 else 7) for doc_id, _ in rows)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (9, "other")]
