@@ -59,14 +59,14 @@ def mix_sources(
     the rows and the seed.
 
     Null is a source like any other; one without a weight gets nothing. Documents without tokens (null
-    and empty texts) or with an empty array of sources are never taken. Rows of one pattern with the
-    same id, or none, are taken or left together. No rows give no rows.
+    and empty texts) or with an empty array of sources are never taken. Ids may be null or repeat: only
+    rows equal in sources, id and text are taken or left together. No rows give no rows.
     """
     if budget < 0 or max_repeats < 1:
         raise ValueError(f"budget must not be negative and max_repeats must be positive, got {budget}, {max_repeats}")
     pattern = _pattern(documents, sources)
     pattern_id = F.xxhash64(F.to_json(pattern))
-    key = sort_key(pattern_id, F.xxhash64(F.lit(seed), "doc_id"))
+    key = sort_key(pattern_id, F.xxhash64(F.lit(seed), "doc_id", "text"))
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     keyed = materialize(documents.select(pattern_id, pattern, key, size).toDF("id", "pattern", "key", "weight"))
 

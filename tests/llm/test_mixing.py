@@ -77,6 +77,12 @@ def test_odd_rows(spark):
     assert_clashes_survive(copies[0], "size")
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_that_share_an_id_are_drawn_one_by_one(spark, doc_id):
+    documents = frame(spark, [(doc_id, f"text {number}", "a") for number in range(500)], SOURCED)
+    assert mix_sources(documents, {"a": 1}, budget=0.4).copies().count() == 200
+
+
 def test_too_many_patterns_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_PATTERNS", 1)
     with pytest.raises(ValueError, match="sets of sources"):
