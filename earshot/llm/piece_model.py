@@ -39,12 +39,13 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A BPE or unigram vocabulary with byte fallback, and how its normalizer treats spaces."""
+    """A BPE or unigram vocabulary with byte fallback, and its normalizer's treatment of spaces and rewrite rules."""
 
     pieces: tuple[Piece, ...]
     is_bpe: bool = True
     adds_prefix: bool = True
     trims_spaces: bool = False
+    character_map: bytes = b""
 
     def __post_init__(self) -> None:
         kinds = [piece.kind for piece in self.pieces]
@@ -62,14 +63,15 @@ def read_piece_model(path: str) -> PieceModel:
     )
     if trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE):
         raise ValueError(f"{path}: only unigram and BPE models are supported")
-    if normalizer.get(CHARACTER_MAP) or trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(ESCAPE_SPACES, True):
-        raise ValueError(f"{path}: only the identity normalizer with leading, escaped spaces is supported")
+    if trainer.get(SPACE_AS_SUFFIX) or not normalizer.get(ESCAPE_SPACES, True):
+        raise ValueError(f"{path}: only models with leading, escaped spaces are supported")
     entries = [dict(_fields(value)) for number, value in fields if number == PIECES]
     return PieceModel(
         tuple(Piece(entry[TEXT].decode(), entry.get(SCORE, 0.0), PieceKind(entry.get(KIND, 1))) for entry in entries),
         is_bpe=trainer.get(MODEL_TYPE) == BPE,
         adds_prefix=bool(normalizer.get(ADD_PREFIX, True)),
         trims_spaces=bool(normalizer.get(TRIM_SPACES, True)),
+        character_map=normalizer.get(CHARACTER_MAP, b""),
     )
 
 

@@ -32,9 +32,9 @@ def compile_model(path: str) -> PieceTransducer:
 def encode_pieces(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add each whole text's ``token_ids``, ``n_tokens``, and ``round_trip``: whether decoding gives the text back.
 
-    It does, unless the text holds U+2581, which the format reads as a space, or the model trims spaces.
-    A null text is encoded like an empty one, as no tokens. Rows are encoded one by one, so ids, repeated
-    rows and other columns play no part. No rows give no rows.
+    It does, unless the text holds U+2581, which the format reads as a space, or the model's normalizer
+    changes it. A null text is encoded like an empty one, as no tokens. Rows are encoded one by one, so ids,
+    repeated rows and other columns play no part. No rows give no rows.
     """
     transducer = compile_model(model_path or default_model_path())
 

@@ -1,6 +1,7 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers over the tropical semiring.
 
-- The *normalizer* is deterministic and unweighted: it rewrites spaces and adds the leading one.
+- The *normalizer* is deterministic and unweighted: it applies the model's character map, rewrites spaces
+  and adds the leading one.
 - The *lexicon* is a trie that reads bytes and writes a piece at each final state. It also has a fallback
   arc for every byte, which costs more than any piece that could replace it.
 - For a BPE model, the *order* remembers the last piece. Its arc to the next is free if BPE allows the
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from earshot.llm.batches import from_bytes, offsets_of, to_bytes
+from earshot.llm.character_map import CharacterMap
 from earshot.llm.merge_order import MergeOrder
 from earshot.llm.piece_model import Piece, PieceKind, PieceModel
 
@@ -33,6 +35,7 @@ class PieceTransducer:
     """Encodes and decodes Arrow arrays. Its size depends on the vocabulary alone."""
 
     def __init__(self, model: PieceModel) -> None:
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
         self._rewrites = [("^ +", ""), (" +", " "), (f"[ {SPACE}]+$", "")] if model.trims_spaces else []
         self._prefix = " " if model.adds_prefix else ""
         surfaces = [_surface(piece) for piece in model.pieces]
@@ -77,10 +80,13 @@ class PieceTransducer:
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """Apply the normalizer. Spaces stay spaces, since the lexicon spells its pieces with them."""
+        tidy = texts if self._character_map is None else self._character_map.apply(texts)
         for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        texts = pc.replace_substring(texts, SPACE, " ")
-        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, self._prefix))
+            tidy = pc.replace_substring_regex(tidy, pattern, replacement)
+        tidy = pc.replace_substring(tidy, SPACE, " ")
+        # Unless spaces are trimmed, a text that the map deletes entirely still gets the leading one.
+        is_blank = pc.equal(tidy if self._rewrites else texts, "")
+        return pc.if_else(is_blank, tidy, pc.binary_replace_slice(tidy, 0, 0, self._prefix))
 
     def _compile_lexicon(self, surfaces: dict[int, bytes]) -> None:
         """Build the trie. State 0 is its root, and arc number n, found by state * 256 + byte, enters state n + 1."""

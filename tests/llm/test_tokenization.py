@@ -1,5 +1,6 @@
 """The transducer must give the ids that the SentencePiece library gives."""
 
+import random
 from dataclasses import replace
 from functools import cache
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from earshot.llm.piece_model import Piece, PieceKind, PieceModel, read_piece_model
 from earshot.llm.queries import piece_encoding
@@ -43,6 +44,20 @@ def test_a_normalizer_that_trims_spaces(tmp_path):
     assert compile_model(str(path)).encode(pa.array(texts)).to_pylist() == library(str(path)).encode(texts)
 
 
+@pytest.mark.parametrize(("rules", "trims"), [("nmt_nfkc", True), ("nmt_nfkc", False), ("nfkc_cf", True)])
+def test_a_normalizer_with_a_character_map(spark, tmp_path, rules, trims):
+    switches = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": trims}
+    normalizer, path = SentencePieceNormalizer(rule_name=rules, **switches), str(tmp_path / "mapping.model")
+    Path(path).write_bytes(Path(default_model_path()).read_bytes() + normalizer.serialized_model_proto())
+    # Combining marks, Hangul letters, ligatures, wide forms, odd spaces and control characters.
+    letters, draw = "Aae ▁\t\n\x00\x01\xa0\u0301\u0308\u0323\u1100\u1161\u11a8\u3000ﬁ½ＡｶﾞÅß¨ﷺ😀", random.Random(1)
+    texts = ["".join(draw.choices(letters, k=number % 12)) for number in range(3000)]
+    texts += ["".join(map(chr, range(start, start + 64))) for start in range(0, 0xD800, 64)]
+    encoded = encode_pieces(frame(spark, enumerate(texts), TEXTS), path).orderBy("doc_id")
+    assert [row.token_ids for row in encoded.collect()] == library(path).encode(texts)
+    assert compile_model(path).encode(pa.array([""])).to_pylist() == [[]]
+
+
 def test_the_vocabulary_read_as_a_unigram_model(tmp_path):
     path = tmp_path / "unigram.model"
     path.write_bytes(Path(default_model_path()).read_bytes() + b"\x12\x02\x18\x01")
@@ -65,9 +80,13 @@ def test_a_unigram_model_takes_the_best_path_and_bpe_follows_its_merges():
 def test_models_that_cannot_be_applied_exactly_are_refused(tmp_path):
     with pytest.raises(ValueError, match="byte fallback"):
         PieceModel((Piece("a"),))
+    # A corrupt character map of one byte, made up for the test.
     (tmp_path / "mapping.model").write_bytes(Path(default_model_path()).read_bytes() + b"\x1a\x03\x12\x01x")
-    with pytest.raises(ValueError, match="identity normalizer"):
-        read_piece_model(str(tmp_path / "mapping.model"))
+    with pytest.raises(ValueError, match="character map is damaged"):
+        compile_model(str(tmp_path / "mapping.model"))
+    (tmp_path / "unescaped.model").write_bytes(Path(default_model_path()).read_bytes() + b"\x1a\x02\x28\x00")
+    with pytest.raises(ValueError, match="escaped spaces"):
+        read_piece_model(str(tmp_path / "unescaped.model"))
 
 
 def test_odd_and_repeated_rows_make_the_round_trip(cramped):
