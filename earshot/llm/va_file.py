@@ -7,6 +7,7 @@ is the order of the distance's lower bound. The file is a table with one row per
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,9 +21,15 @@ from earshot.functions.hashing import bucket
 from earshot.limits import Limit, shuffle_partitions
 from earshot.operators.ordering import top_per_group
 
-# The components in one shard of vectors, and in one block of queries.
+# The components in one shard of vectors.
 SHARD_NUMBERS = Limit("spark.earshot.llm.shardNumbers", 2**18)
 
+# One task searches a strip of at most this many shards, for a block of queries of at most their size.
+STRIP_SHARDS = 16
+
+# Tiles are hashed to tasks, so each task needs several for the load to be even.
+TILES_PER_TASK = 4
+
 # The bounds that a scan holds at once.
 SCAN_NUMBERS = 2**19
 
@@ -45,24 +52,25 @@ class VaFile:
 
         Queries have the columns of indexed vectors, and unusable ones get no rows. Ties go to the smaller
         id, and fewer than ``k`` candidates are all returned. Queries that share an id share one list.
-        Every block of queries meets every shard in a task of its own, so neither side is broadcast.
+        Every block of queries meets every strip of shards in a task of its own, so neither side is broadcast.
+        Lists are carried from shard to shard, so that later ones read only the vectors that could enter them.
         """
         if k < 1:
             raise ValueError(f"k must be positive, got {k}")
         if _number_type(queries) != self.number_type:
             raise ValueError("queries and indexed vectors must both be integers or both be floats")
-        queries = _usable(queries).distinct()
-        n_blocks, bits = _count_shards(queries, queries.count(), self.width), self.bits
-        first_tile = bucket(n_blocks, "vec_id").cast("long") * self.n_shards
-        last_tile = F.lit(n_blocks * self.n_shards - 1).cast("long")
+        queries, bits, n_tasks = _usable(queries).distinct(), self.bits, shuffle_partitions(queries.sparkSession)
+        n_blocks, n_strips = _plan_tiles(_count_shards(queries, queries.count(), self.width), self.n_shards, n_tasks)
+        first_tile = bucket(n_blocks, "vec_id").cast("long") * n_strips
+        tiles_of_strip = F.sequence(F.col("shard") % n_strips, F.lit(n_blocks * n_strips - 1), F.lit(n_strips))
         sides = [
-            queries.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (self.n_shards - 1)))),
-            self.shards.withColumn("tile", F.explode(F.sequence("shard", last_tile, F.lit(self.n_shards)))),
+            queries.withColumn("tile", F.explode(F.sequence(first_tile, first_tile + (n_strips - 1)))),
+            self.shards.withColumn("tile", F.explode(tiles_of_strip)),
         ]
-        asking, stored = (side.repartition(shuffle_partitions(side.sparkSession), "tile") for side in sides)
+        asking, stored = (side.repartition(n_tasks, "tile") for side in sides)
         found = asking.groupBy("tile").cogroup(stored.groupBy("tile"))
         found = found.applyInArrow(
-            lambda block, shard: _search_tile(block, shard, bits, k, exclude_own_id),
+            lambda block, strip: _search_tile(block, strip, bits, k, exclude_own_id),
             f"query_id long, vec_id long, score {self.number_type}",
         )
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -131,48 +139,65 @@ class Shard:
         packed = {"ids": self.ids, "lows": self.lows, "highs": self.highs, "cells": cells}
         return {name: [array.tobytes()] for name, array in packed.items()} | {"vectors": [self.vectors.ravel()]}
 
-    def search(self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None) -> list["Found"]:
-        """Find each query's best ``k`` vectors, leaving out those with its excluded id."""
+    def search(
+        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None, so_far: Sequence["Found"] = ()
+    ) -> list["Found"]:
+        """Find each query's best ``k`` among these vectors and those found ``so_far``, but for its excluded id."""
         lows, highs = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.lows, self.highs))
         centers, radii = (lows + highs) / 2, (highs - lows) / 2 + ROUNDING * (np.abs(lows) + np.abs(highs))
-        found, step, kth = [], max(1, SCAN_NUMBERS // len(self.ids)), max(0, len(self.ids) - k)
+        found = list(so_far) or [Found(self.ids[:0], self.vectors[:0, 0], 0)] * len(queries)
+        step, kth = max(1, SCAN_NUMBERS // len(self.ids)), max(0, len(self.ids) - k)
         for start in range(0, len(queries), step):
-            part = queries[start : start + step]
-            estimates, errors = part.astype(float) @ centers.T, np.abs(part).astype(float) @ radii.T
+            part = queries[start : start + step].astype(float)
+            estimates, errors = part @ centers.T, np.abs(part) @ radii.T
             if excluded_ids is not None:
                 estimates[excluded_ids[start : start + step, None] == self.ids] = -np.inf
-            floors = np.partition(estimates - errors, kth, axis=1)[:, kth]
-            found += [self._refine(*each, k) for each in zip(part, estimates + errors, floors)]
+            for number, (estimate, error) in enumerate(zip(estimates, errors), start):
+                best = found[number]
+                floor = best.scores[-1] if len(best.ids) == k else np.partition(estimate - error, kth)[kth]
+                found[number] = self._refine(queries[number], estimate + error, floor, best, k)
         return found
 
-    def _refine(self, query: np.ndarray, ceilings: np.ndarray, floor: float, k: int) -> "Found":
+    def _refine(self, query: np.ndarray, ceilings: np.ndarray, floor: float, so_far: "Found", k: int) -> "Found":
         """Read exact vectors by falling ceiling, in growing steps, until no unread one can enter the list."""
         hopeful = np.flatnonzero((ceilings >= floor) & (ceilings > -np.inf))
         hopeful = hopeful[np.argsort(-ceilings[hopeful])]
-        rows, scores, n_read = hopeful[:0], query[:0], 0
-        while n_read < len(hopeful) and (len(rows) < k or ceilings[hopeful[n_read]] >= scores[-1]):
+        ids, scores, n_read = so_far.ids, so_far.scores, 0
+        while n_read < len(hopeful) and (len(ids) < k or ceilings[hopeful[n_read]] >= scores[-1]):
             fresh = hopeful[n_read : n_read + max(k, n_read // 2)]
-            rows, scores = np.append(rows, fresh), np.append(scores, np.einsum("vd,d->v", self.vectors[fresh], query))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, n_read = rows[best], scores[best], n_read + len(fresh)
-        return Found(self.ids[rows], scores, n_read)
+            ids = np.concatenate([ids, self.ids[fresh]])
+            scores = np.concatenate([scores, np.einsum("vd,d->v", self.vectors[fresh], query)])
+            best = np.lexsort((ids, -scores))[:k]
+            ids, scores, n_read = ids[best], scores[best], n_read + len(fresh)
+        return Found(ids, scores, so_far.n_read + n_read)
 
 
 @dataclass(frozen=True)
 class Found:
-    """A query's best vectors in one shard, and how many exact vectors were read to be sure of them."""
+    """A query's best vectors in the shards searched, and how many exact vectors were read to be sure of them."""
 
     ids: np.ndarray
     scores: np.ndarray
     n_read: int
 
 
-def _search_tile(queries: pa.Table, row: pa.Table, bits: int, k: int, exclude_own_id: bool) -> pa.Table:
-    if not len(queries) or not len(row):
-        no_ids = pa.array([], pa.int64())
-        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": pa.array([], row["vectors"].type.value_type)})
-    shard, query_ids = Shard.from_row(row, bits), np.asarray(queries["vec_id"])
-    found = shard.search(_padded(queries["vector"], shard.vectors.shape[1]), k, query_ids if exclude_own_id else None)
+def _plan_tiles(query_shards: int, n_shards: int, n_tasks: int) -> tuple[int, int]:
+    """Count the blocks and strips of the largest square tiles that occupy all tasks. Larger tiles shuffle less."""
+    for side in range(STRIP_SHARDS, 0, -1):
+        n_blocks, n_strips = math.ceil(query_shards / side), math.ceil(n_shards / side)
+        if n_blocks * n_strips >= TILES_PER_TASK * n_tasks:
+            break
+    return n_blocks, n_strips
+
+
+def _search_tile(block: pa.Table, strip: pa.Table, bits: int, k: int, exclude_own_id: bool) -> pa.Table:
+    if not len(block) or not len(strip):
+        no_ids, no_scores = pa.array([], pa.int64()), pa.array([], strip["vectors"].type.value_type)
+        return pa.table({"query_id": no_ids, "vec_id": no_ids, "score": no_scores})
+    shards = [Shard.from_row(strip.slice(number, 1), bits) for number in range(len(strip))]
+    query_ids, queries, found = np.asarray(block["vec_id"]), _padded(block["vector"], shards[0].vectors.shape[1]), []
+    for shard in shards:
+        found = shard.search(queries, k, query_ids if exclude_own_id else None, found)
     return pa.table(
         {
             "query_id": np.repeat(query_ids, [len(each.ids) for each in found]),

@@ -34,6 +34,18 @@ def test_few_exact_vectors_are_read():
         assert found.n_read < 400
 
 
+def test_a_carried_list_spares_reads_and_breaks_ties_across_shards():
+    random = np.random.default_rng(3)
+    vectors, queries, ids = random.integers(-9, 9, (8000, 16)), random.integers(-9, 9, (20, 16)), np.arange(8000)
+    carried, n_read_apart = [], 0
+    for shard in (Shard.of(ids[start::16], vectors[start::16], 3) for start in range(16)):
+        carried = shard.search(queries, 10, so_far=carried)
+        n_read_apart += sum(found.n_read for found in shard.search(queries, 10))
+    for query, found in zip(queries, carried, strict=True):
+        assert found.ids.tolist() == np.argsort(-vectors @ query, kind="stable")[:10].tolist()
+    assert sum(found.n_read for found in carried) < n_read_apart / 2
+
+
 def test_unusable_rows_leave_and_repeated_rows_are_candidates_each(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [])]
     rows += [(None, [9.0]), (4, None), (5, [math.nan]), (6, [None])]
