@@ -96,20 +96,20 @@ class _Nodes:
     @classmethod
     def of(cls, sketches: DataFrame, texts: DataFrame) -> "_Nodes":
         """Number the sets. The numbers are stored before any use, and no result depends on their order."""
-        sets = sketches.groupBy("fingerprint", "signature", "n_shingles").agg(F.min(F.struct(*ORIGIN)).alias("origin"))
-        numbered = sets.select("*", "origin.*", F.monotonically_increasing_id().alias("node"))
-        return cls(materialize(numbered.drop("origin")), texts)
+        origin = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
+        sets = sketches.groupBy("fingerprint", "signature", "n_shingles").agg(*origin)
+        return cls(materialize(sets.withColumn("node", F.monotonically_increasing_id())), texts)
 
     def with_texts(self, rows: DataFrame) -> DataFrame:
         """Add the ``text`` of each row's ``node``. Only those texts are shuffled, if the nodes are few."""
-        wanted = materialize(rows.join(self.table.select("node", *ORIGIN), "node"))
+        wanted = materialize(rows.join(self._merged("node", *ORIGIN), "node"))
         found = self.texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "left_semi")
-        return found.groupBy(*ORIGIN).agg(F.min("text").alias("text")).join(wanted, ORIGIN).drop(*ORIGIN)
+        return found.groupBy(*ORIGIN).agg(F.min("text").alias("text")).join(wanted.hint("merge"), ORIGIN).drop(*ORIGIN)
 
     def between_ids(self, links: DataFrame) -> DataFrame:
         """Turn links between nodes into stored links between their smallest ids."""
         for end in ("node", "root"):
-            links = links.join(self.table.select("node", "doc_id").toDF(end, f"{end}_id"), end)
+            links = links.join(self._merged("node", "doc_id").toDF(end, f"{end}_id"), end)
         return materialize(links.select("node_id", "root_id").toDF("node", "root"))
 
     def link_copies(self, sketches: DataFrame) -> DataFrame:
@@ -118,6 +118,10 @@ class _Nodes:
         copies = sketches.join(smallest, "fingerprint").where("doc_id != root")
         return materialize(copies.select(F.col("doc_id").alias("node"), "root"))
 
+    def _merged(self, *columns: str) -> DataFrame:
+        """Select columns for a merge join. Broadcast copies would stay in the executors' memory long after use."""
+        return self.table.select(*columns).hint("merge")
+
 
 def _sketch(texts: pa.Array, width: int, index: HammingIndex) -> pa.Array:
     sets = shingle_sets(texts, width)
