@@ -1,5 +1,6 @@
 """Building small frames, running DuckDB and comparing results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from itertools import count
@@ -87,6 +88,23 @@ def stop_at_call(function: Callable, number: int) -> Callable:
     return wrapped
 
 
+def shuffled(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """Run an action, and count the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, totals = context.statusTracker(), Counter()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+            totals.update(rows=attempt.shuffleWriteRecords(), bytes=attempt.shuffleWriteBytes())
+    return totals
+
+
 def files_under(root: str) -> dict[Path, int]:
     """Map every file under a folder to the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(root).rglob("*") if path.is_file()}
