@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from earshot.operators.dictionary import encode_recordings, recording_dictionary
 from earshot.operators.ordering import most_played, number_rows
 from earshot.operators.ratings import only_split, split_ratings
-from earshot.operators.skew import heavy_keys, lookup, repeat_rows, unseen_rows
+from earshot.operators.skew import heavy_keys, lookup, repeat_rows, sift, unseen_rows
 from earshot.plans.ratings import interaction_matrix, pair_universe
 from tests.datasets import ODD_KEYS, TINY_HISTORY
 from tests.helpers import RATINGS, bag, frame
@@ -87,3 +87,12 @@ def test_unseen_rows_treat_null_as_a_value(any_session):
     stored = frame(any_session, [(1, None, None)] * 2)
     arrivals = frame(any_session, [(1, None, None), (None, None, None)])
     assert bag(unseen_rows(arrivals, stored, stored.columns)) == bag([(None, None, None)])
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(strained):
+    pairs = [(None, "a"), (3, None), *((number, f"r{number}") for number in range(2000))]
+    keys = pairs[:200]
+    rows = frame(strained, pairs, "user_id long, recording_msid string")
+    likely, rest = map(bag, sift(rows, frame(strained, keys, "user_id int, recording_msid string"), rows.columns))
+    assert likely + rest == bag(pairs)
+    assert likely >= bag(keys) and likely.total() < 260
