@@ -8,6 +8,9 @@ radius. No score in a cell exceeds
 
 Few vectors lie at the rim of their cell, and fewer still on the user's side of it. So a cell is searched
 only if this bound, with a share of the radius, beats the user's k-th score so far.
+
+A large search bundles many cells into a shard, so that a user travels once to all of them. Which cells count
+is decided one by one all the same, so the bundles do not change the lists.
 """
 
 import math
@@ -21,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.columns import LIST_LENGTH
-from earshot.functions.arrow import from_matrix, to_matrix
+from earshot.functions.arrow import from_matrix, from_runs, to_matrix
 from earshot.functions.hashing import bucket
 from earshot.functions.vectors import constant_array, elementwise
 from earshot.limits import TILE_ROWS
 from earshot.models.factors import FactorModel
 from earshot.models.retrieval import longest_first, search_in_waves
-from earshot.models.tiles import BOUND_SLACK
+from earshot.models.tiles import BAND_SIZE, BOUND_SLACK, Band
 from earshot.sources.scratch import materialize
 
 CLUSTERING_PASSES = 4
@@ -35,23 +38,47 @@ CLUSTERING_PASSES = 4
 # Vectors that are compared with all directions at once.
 VECTOR_BATCH = 256
 
+# Cells are bundled, up to the size of a tile, if users and shards would make more pairs than this.
+MAX_REQUESTS = 2**18
+
 
 @dataclass(frozen=True)
 class Cones:
-    """Some ``shards``, each with the unit ``axes``, the angular ``radii`` and the ``longest`` norm of its cell."""
+    """Some ``cells`` in ascending order, with their unit ``axes``, angular ``radii`` and ``longest`` norms."""
 
-    shards: np.ndarray
+    cells: np.ndarray
     axes: np.ndarray
     radii: np.ndarray
     longest: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Cones":
+        """Select cells by index or by mask."""
+        return Cones(*(values[chosen] for values in vars(self).values()))
+
     def bounds(self, tastes: np.ndarray) -> np.ndarray:
-        """Bound each user's scores in each shard."""
+        """Bound each user's scores in each cell."""
         angles = np.arccos(np.clip(_unit(tastes) @ self.axes.T, -1, 1))
         cosines = np.cos(np.clip(angles - self.radii, 0, math.pi / 2))
         return np.linalg.norm(tastes, axis=1, keepdims=True) * cosines * self.longest * BOUND_SLACK
 
 
+class _Cells(Band):
+    """Recordings of a few cells, each of which counts only for the users whose floor its bound beats."""
+
+    def __init__(self, columns: np.ndarray, traits: np.ndarray, lengths: np.ndarray, cells: np.ndarray, cones: Cones):
+        Band.__init__(self, columns, traits, lengths)
+        own, self._cell_of = np.unique(cells[columns], return_inverse=True)
+        self._cones = cones.take(np.searchsorted(cones.cells, own))
+
+    def search(
+        self, tastes: np.ndarray, rows: np.ndarray, floors: np.ndarray, heard: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        promising = self._cones.bounds(tastes[rows]) > floors[rows, None]
+        hopeful = promising.any(axis=1)
+        scores = self.score(tastes, rows[hopeful], heard)
+        return rows[hopeful], scores + np.where(promising[hopeful], 0, -np.inf).take(self._cell_of, axis=1)
+
+
 def recommend_approximately(model: FactorModel, k: int = LIST_LENGTH, slack: float = 0.6, seed: int = 42) -> DataFrame:
     """List ``k`` recordings per user with their true scores, nearly all of them as good as the exact lists'.
 
@@ -60,27 +87,52 @@ def recommend_approximately(model: FactorModel, k: int = LIST_LENGTH, slack: flo
     """
     model = model.without_bias()
     catalog = longest_first(model)
-    axes = _find_directions(catalog, model.n_factors, max(1, math.isqrt(catalog.count())), seed)
+    n_recordings, tile_rows = catalog.count(), TILE_ROWS.of(catalog.sparkSession)
+    axes = _find_directions(catalog, model.n_factors, max(1, math.isqrt(n_recordings)), seed)
     # The 2k longest vectors form cell 0, which everyone searches to fill their list. Each band doubles the last.
     band = F.floor(F.log2(F.greatest(F.col("place") / k, F.lit(1)))).cast("int")
     cell = F.when(band > 0, band * len(axes) + F.col("direction")).otherwise(0)
-    placed = materialize(_assign(catalog, axes).withColumn("cell", cell))
+    placed = materialize(_assign(catalog, axes).withColumn("cell", cell).drop("unit"))
 
     # One row per cell: about the root of the catalog's size times its logarithm.
     measured = placed.where("cell > 0").groupBy("cell").agg(F.count("*"), F.max("angle"), F.max("norm"))
     cells, sizes, radii, longest = map(np.asarray, measured.toArrow().sort_by("cell").columns)
-    n_shards = np.bincount([0], minlength=cells.max(initial=0) + 1)
-    n_shards[cells] = np.ceil(sizes / TILE_ROWS.of(catalog.sparkSession))
-    firsts = n_shards.cumsum() - n_shards
-    first, width = (constant_array(each.tolist(), "int")[placed.cell] for each in (firsts, n_shards))
-
-    cells, radii, longest = (np.repeat(values, n_shards[cells]) for values in (cells, radii, longest))
     bands, directions = np.divmod(cells, len(axes))
-    waves = [
-        partial(_request_promising, Cones(own + 1, axes[directions[own]], slack * radii[own], longest[own]))
-        for own in (np.flatnonzero(bands == number) for number in np.unique(bands))
-    ]
-    return search_in_waves(model, placed.withColumn("shard", first + bucket(width, model.item)), waves, k)
+    cones = Cones(cells, axes[directions], slack * radii, longest)
+    bundle_rows = min(tile_rows, model.users.count() * n_recordings // MAX_REQUESTS)
+    # The first bands join cell 0 in its shard, as far as they fit.
+    is_late = k * 2.0 ** (bands + 1) > bundle_rows
+    firsts, widths = np.zeros(cells.max(initial=0) + 1, int), np.ones(cells.max(initial=0) + 1, int)
+    widths[cells] = np.ceil(sizes / tile_rows)
+    firsts[cells[is_late]] = list(_bundle(bands[is_late], sizes[is_late], widths[cells[is_late]], bundle_rows))
+    first, width = (constant_array(each.tolist(), "int")[placed.cell] for each in (firsts, widths))
+
+    late = (cones.take(bands == number) for number in np.unique(bands[is_late]))
+    waves = [partial(_request_promising, own, firsts[own.cells], widths[own.cells]) for own in late]
+    sharded = placed.withColumn("shard", first + bucket(width, "recording_intid"))
+    return search_in_waves(model, sharded, waves, k, staging=partial(_by_band, cones, len(axes)))
+
+
+def _bundle(bands: np.ndarray, sizes: np.ndarray, widths: np.ndarray, bundle_rows: int) -> Iterator[int]:
+    """Give each cell its first shard, from 1. Consecutive cells of a band share one up to ``bundle_rows``."""
+    shard, filled, open_band = 0, 0, None
+    for band, size, width in zip(bands, sizes, widths):
+        if band != open_band or filled + size > bundle_rows:
+            shard, filled, open_band = shard + 1, 0, band
+        yield shard
+        shard, filled = shard + width - 1, filled + size
+
+
+def _by_band(cones: Cones, n_directions: int, recordings: pa.Table, traits: np.ndarray) -> list[list[Band]]:
+    """Make a stage of each band of lengths in a shard."""
+    cells, lengths, stages = np.asarray(recordings["cell"]), np.linalg.norm(traits, axis=1), []
+    by_cell = np.argsort(cells, kind="stable")
+    for band in np.unique(cells // n_directions):
+        columns = by_cell[cells[by_cell] // n_directions == band]
+        runs = map(np.sort, np.array_split(columns, math.ceil(len(columns) / BAND_SIZE)))
+        parts = [_Cells(run, traits, lengths, cells, cones) if band else Band(run, traits, lengths) for run in runs]
+        stages.append(sorted(parts, key=lambda part: -part.longest))
+    return stages
 
 
 def _find_directions(catalog: DataFrame, n_factors: int, n_directions: int, seed: int) -> np.ndarray:
@@ -106,17 +158,20 @@ def _assign(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, unit array<double>, direction long, angle double")
 
 
-def _request_promising(cones: Cones, users: DataFrame) -> DataFrame:
-    """Pick the shards of one band whose bound beats a user's floor. Users beyond the band's reach are finished."""
+def _request_promising(cones: Cones, firsts: np.ndarray, widths: np.ndarray, users: DataFrame) -> DataFrame:
+    """Pick the shards of one band with a bound that beats a user's floor. Users beyond its reach are finished."""
+    _, starts = np.unique(firsts, return_index=True)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            bounds = cones.bounds(to_matrix(batch["features"], cones.axes.shape[1]))
-            chosen = [cones.shards[row] for row in bounds > np.asarray(batch["floor"])[:, None]]
-            yield batch.append_column("shards", pa.array(chosen, pa.list_(pa.int32())))
-
-    in_reach = users.where(F.col("norm") * float(cones.longest.max() * BOUND_SLACK) > F.col("floor"))
-    return in_reach.mapInArrow(route, f"{users.schema.toDDL()}, shards array<int>")
+            floors = batch["floor"].to_numpy(zero_copy_only=False)
+            in_reach = np.asarray(batch["norm"]) * (cones.longest.max() * BOUND_SLACK) > floors
+            bounds = cones.bounds(to_matrix(batch["features"], cones.axes.shape[1])[in_reach])
+            wanted = np.logical_or.reduceat(bounds > floors[in_reach, None], starts, axis=1).repeat(widths[starts], 1)
+            shards = from_runs((firsts[0] + wanted.nonzero()[1]).astype(np.int32), wanted.sum(axis=1))
+            yield batch.append_column("shards", shards.take(pa.array(in_reach.cumsum() - 1, mask=~in_reach)))
+
+    return users.mapInArrow(route, f"{users.schema.toDDL()}, shards array<int>")
 
 
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

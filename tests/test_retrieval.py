@@ -9,7 +9,7 @@ from earshot.models.factors import FactorModel
 from earshot.plans.imported_model import approx_recommend_top_k
 from earshot.plans.inputs import imported_model
 from earshot.sources import schemas
-from tests.helpers import assert_same_table, frame, vectors_of
+from tests.helpers import assert_same_table, frame, shuffled, vectors_of
 
 
 def model_of(spark, tastes, traits):
@@ -145,3 +145,17 @@ def test_approximate_search_saves_work_where_lengths_say_nothing(spark, monkeypa
     model = model_of(spark, random.normal(size=(600, 4)), traits / np.linalg.norm(traits, axis=1, keepdims=True))
     assert share_of_good_entries(model, approximate.recommend_approximately(model, 10), 10) >= 0.9
     assert sum(scored) < 0.5 * 600 * 6500
+
+
+def test_bundled_cells_give_the_same_lists_from_fewer_shuffled_rows(spark, monkeypatch):
+    random, lists = np.random.default_rng(5), []
+    model = model_of(spark, random.normal(size=(1500, 8)), random.normal(size=(640, 8)))
+
+    def search():
+        lists.append(approximate.recommend_approximately(model, 40).toArrow())
+
+    apart = shuffled(spark, search)
+    monkeypatch.setattr(approximate, "MAX_REQUESTS", 1500 * 3)
+    bundled = shuffled(spark, search)
+    assert_same_table(*lists)
+    assert 0 < bundled["rows"] < apart["rows"] / 2
