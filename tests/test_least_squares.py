@@ -1,5 +1,7 @@
 """The blocked ALS solver, warm starts and fold-in, against dense linear algebra."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -18,7 +20,7 @@ from earshot.sources.scratch import materialize
 from earshot.sources.store import Store
 from earshot.sources.tables import DataFolder
 from tests.dense import dense_counts, dense_loss, dense_solve
-from tests.helpers import RATINGS, Stopped, frame, stop_at_call, vectors_of
+from tests.helpers import RATINGS, Stopped, frame, shuffled, stop_at_call, vectors_of
 
 
 def dense_training(spark, data_dir, iterations):
@@ -78,6 +80,14 @@ def test_warm_start_with_heavy_users_resumes_after_a_stop(strained, awkward_dir,
     np.testing.assert_allclose([stored[key] for key in expected_traits], list(expected_traits.values()), atol=1e-7)
 
 
+def test_further_rounds_of_a_warm_start_move_no_ratings_or_recording_keys(spark, tmp_path):
+    ratings = frame(spark, [(number % 10, f"r{number}", 1) for number in range(2000)], RATINGS)
+    start = frame(spark, [("r1", [1.0, 0.5])], schemas.RECORDING_VECTORS)
+    runs = (partial(continue_training, ratings, start, AlsSetting(2), str(tmp_path / str(n)), n) for n in (1, 2))
+    short, long = (shuffled(spark, run) for run in runs)
+    assert 0 < long["rows"] - short["rows"] < 200
+
+
 def test_new_users_get_the_dense_solution_and_replace_unusable_vectors(any_session, awkward_dir, output):
     data, model = DataFolder(any_session, awkward_dir), imported_model(any_session, awkward_dir)
     traits, known = vectors_of(model.recordings, "recording_msid"), vectors_of(model.users, "user_id")
