@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.columns import LIST_LENGTH
+from earshot.columns import LIST_LENGTH, item_column
 from earshot.models.protocols import match_catalog
 from earshot.models.retrieval import recommend
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import DEFAULT_SETTING, WarpTrainer, fit_warp, initial_state, to_model
 from earshot.operators.evaluation import match_lists, summarize, user_metric
 from earshot.operators.ratings import build_matrix, count_listens
-from earshot.operators.skew import lookup
+from earshot.operators.skew import lookup, sift
 from earshot.session import concurrently
 from earshot.sources.prepared import read_splits
 from earshot.sources.scratch import materialize, release, scratch_scope
@@ -64,9 +64,10 @@ def _train_and_record(store: Store, train: DataFrame, val: DataFrame, setting: W
     warm_val = materialize(lookup(val, train.select("user_id").distinct(), "user_id", "left_semi"))
 
     def record(state: DataFrame, epoch: int) -> None:
-        with store.commit(f"epoch-{epoch}") as commit:
+        with scratch_scope(store.spark), store.commit(f"epoch-{epoch}") as commit:
             model = to_model(commit.replace("state", state), train, setting)
-            report = summarize(match_lists(recommend(model), warm_val), names=["precision_at_100"])
+            likely_hits, _ = sift(recommend(model), warm_val, ["user_id", item_column(train)])
+            report = summarize(match_lists(likely_hits, warm_val), names=["precision_at_100"])
             commit.append("results", report.select(F.lit(epoch).alias("epoch_no"), "*"))
             if _best_epoch(commit.read("results").collect()) == epoch:
                 model.save(commit.path("model"))

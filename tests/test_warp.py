@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.jobs import warp as experiments
 from earshot.jobs.warp import select_epoch
 from earshot.models import warp
 from earshot.models.factors import FactorModel
@@ -122,3 +123,18 @@ def test_the_best_epoch_is_marked_and_stored(spark, sample_dir, output):
     model = FactorModel.load(spark, Store(spark, output).path("model"))
     val = only_split(history_ratings(spark, sample_dir), "val").join(model.users, "user_id", "left_semi")
     assert list(summarize(match_catalog(model, val), names=["precision_at_100"]).first()) == pytest.approx(best[1:3])
+
+
+def test_only_likely_hits_are_joined_to_validation(spark, output, monkeypatch):
+    session, joined = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    train, val = (frame(session, rows, RATINGS) for rows in planted_ratings())
+
+    def counting(lists, relevant):
+        joined.append(lists.count())
+        return match_lists(lists, relevant)
+
+    monkeypatch.setattr(experiments, "match_lists", counting)
+    row = select_epoch(train, val, output, WarpSetting(steps_per_epoch=1), epochs=1).first()
+    assert (row.n_users, row.precision_at_100) == (200, pytest.approx(0.05))
+    assert 1000 <= joined[0] < 2000
