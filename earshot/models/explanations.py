@@ -2,31 +2,35 @@
 
 A user's vector is inv(A) @ sum((1 + c) * v) over the vectors v that they heard, so a score y . x is a sum
 with one term for each heard recording: (1 + c) * y @ inv(A) @ v. The largest term is the reason. Histories
-travel in pieces of bounded size, so a heavy user is spread over tasks.
+travel in pieces of bounded size, so a heavy user is spread over tasks. Histories and lists hold only ids, and
+each block of pieces receives the vectors that it needs once.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from earshot.columns import LIST_LENGTH, RANKING_DECIMALS
-from earshot.functions.arrow import to_matrix
+from earshot.functions.arrow import from_runs, positions_in, to_matrix
 from earshot.functions.hashing import bucket
 from earshot.functions.vectors import is_usable
-from earshot.limits import TILE_ROWS, shuffle_partitions
+from earshot.limits import TILE_ROWS
+from earshot.models.blocks import apply_to_blocks, block_capacity, count_blocks, sql_type
 from earshot.models.factors import FactorModel
 from earshot.models.packing import gram_of
 from earshot.models.retrieval import recommend
 from earshot.models.settings import AlsSetting
+from earshot.operators.ordering import number_rows
+from earshot.operators.ratings import encode_ratings
 from earshot.operators.skew import lookup
 from earshot.sources.scratch import materialize
 
 REASON = "list_pos int, recording_msid string, score double, because_msid string, contribution double"
+SOLVED = "features array<double>, sums array<double>"
 
 
 def recommend_with_reasons(
@@ -37,57 +41,92 @@ def recommend_with_reasons(
     ``because_msid`` is the heard recording with the largest ``contribution`` to the ``score``; ties go to
     the smaller key. Recordings without a usable vector are ignored, and so are users who heard no others.
     """
-    recordings = vectors.where(is_usable("features", setting.n_factors)).select("recording_msid", "features")
-    sizes = materialize(ratings.groupBy("user_id").count())
-    heard = lookup(lookup(ratings, sizes, "user_id"), recordings, "recording_msid", skew_of=ratings)
-    piece = bucket(F.ceil(F.col("count") / TILE_ROWS.of(ratings.sparkSession)), "recording_msid").alias("piece")
-    in_key_order = F.sort_array(F.collect_list(F.struct("recording_msid", "listen_count", "features")))
-    pieces = materialize(heard.groupBy("user_id", piece).agg(in_key_order.alias("heard")))
-
-    users = materialize(_solve_users(pieces, _gram(recordings, setting.n_factors), setting))
-    lists = materialize(recommend(FactorModel(users, recordings, setting.n_factors), k, ratings, RANKING_DECIMALS))
-    entries = F.collect_list(F.struct("list_pos", "recording_msid", "features")).alias("entries")
-    listed = lookup(lists, recordings, "recording_msid").groupBy("user_id").agg(entries)
-    listed = materialize(listed.join(users, "user_id"))
-
-    def explain(row: pa.StructScalar) -> dict:
-        own, taste = row["entries"].values, np.asarray(row["features"].values)
-        traits, (history, weights) = to_matrix(own.field("features"), len(taste)), _history(row, setting)
-        terms = traits @ np.asarray(row["inverse"].values).reshape(len(taste), -1) @ (history.T * (1 + weights))
-        best = np.round(terms, RANKING_DECIMALS).argmax(axis=1)
-        return {
-            "list_pos": np.asarray(own.field("list_pos")),
-            "recording_msid": own.field("recording_msid").to_pylist(),
-            "score": (traits * taste).sum(axis=1),
-            "because_msid": row["heard"].values.field("recording_msid").take(best).to_pylist(),
-            "contribution": terms[np.arange(len(best)), best],
-        }
-
-    reason = StructType.fromDDL(REASON)
-    arrays = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in reason)
-    tasks = pieces.join(listed, "user_id").repartition(shuffle_partitions(ratings.sparkSession), "user_id", "piece")
-    offered = _per_row(tasks, explain, arrays).select("user_id", F.inline(F.arrays_zip(*reason.names)))
+    spark = ratings.sparkSession
+    usable = vectors.where(is_usable("features", setting.n_factors)).select("recording_msid", "features")
+    recordings = number_rows(usable, ["recording_msid"], "recording_intid")
+    unnamed, gram = recordings.drop("recording_msid"), _gram(usable, setting.n_factors)
+    heard = materialize(encode_ratings(ratings.select("user_id", "recording_msid", "listen_count"), recordings))
+    sizes = materialize(heard.groupBy("user_id").agg(F.ceil(F.count("*") / TILE_ROWS.of(spark)).alias("n_pieces")))
+    capacity, n_cores = block_capacity(spark, 8 * setting.n_factors), spark.sparkContext.defaultParallelism
+    n_blocks = count_blocks(heard.count() + k * sizes.count(), capacity, 1, n_cores)
+
+    block = bucket(n_blocks, "user_id", bucket(F.col("n_pieces"), "recording_intid")).alias("block")
+    per_piece = lookup(heard, sizes, "user_id").groupBy("user_id", block, (F.col("n_pieces") > 1).alias("is_split"))
+    gathered = per_piece.agg(F.sort_array(F.collect_list(F.struct("recording_intid", "listen_count"))).alias("own"))
+    arrays = {"heard": F.col("own.recording_intid"), "counts": F.col("own.listen_count")}
+    pieces = materialize(gathered.withColumns(arrays).drop("own"))
+
+    solve = partial(_solve_pieces, gram, setting)
+    solved = materialize(_with_vectors(pieces, F.col("heard"), unnamed, n_blocks, solve, SOLVED))
+    joined = solved.where(F.size("sums") > 0).groupBy("user_id").applyInArrow(_joiner(gram), solved.schema)
+    split_users = materialize(joined)
+    users = solved.where(F.size("sums") == 0).union(split_users)
+    lists = recommend(FactorModel(users, unnamed, setting.n_factors), k, heard, RANKING_DECIMALS)
+    listed = F.sort_array(F.collect_list(F.struct("list_pos", "recording_intid")))["recording_intid"].alias("listed")
+    tasks = materialize(pieces.join(lists.groupBy("user_id").agg(listed), "user_id").join(users, "user_id"))
+
+    def explain(chosen: Column) -> DataFrame:
+        needed, work = F.concat("heard", "listed"), partial(_explain_pieces, gram, setting)
+        return _with_vectors(tasks.where(chosen), needed, recordings, n_blocks, work, REASON)
+
+    reasons = explain(~F.col("is_split"))
+    if split_users.isEmpty():
+        return reasons
     strongest = F.min(F.struct(-F.round("contribution", RANKING_DECIMALS), "because_msid", "contribution", "score"))
-    chosen = offered.groupBy("user_id", "list_pos", "recording_msid").agg(strongest.alias("best"))
-    return chosen.select("*", "best.*").select("user_id", *reason.names)
+    offers = explain(F.col("is_split")).groupBy("user_id", "list_pos", "recording_msid")
+    return reasons.union(offers.agg(strongest.alias("best")).select("*", "best.*").select(*reasons.columns))
 
 
-def _solve_users(pieces: DataFrame, gram: np.ndarray, setting: AlsSetting) -> DataFrame:
-    """Give each user their ``features`` and the ``inverse`` of their matrix A, from the sums over their pieces."""
-
-    def sum_piece(row: pa.StructScalar) -> dict:
-        history, weights = _history(row, setting)
-        matrix = (history.T * weights) @ history + setting.reg * len(history) * np.eye(setting.n_factors)
-        return {"sums": np.vstack([matrix, (1 + weights) @ history]).ravel()}
-
-    def solve(row: pa.StructScalar) -> dict:
-        sums = np.asarray(row["parts"].values.flatten()).reshape(-1, len(gram) + 1, len(gram)).sum(axis=0)
-        inverse = np.linalg.inv(gram + sums[:-1])
-        return {"features": inverse @ sums[-1], "inverse": inverse.ravel()}
-
-    summed = _per_row(pieces, sum_piece, "sums array<double>").groupBy("user_id")
-    parts = summed.agg(F.sort_array(F.collect_list("sums")).alias("parts"))
-    return _per_row(parts, solve, "features array<double>, inverse array<double>")
+def _with_vectors(
+    pieces: DataFrame,
+    needed: Column,
+    recordings: DataFrame,
+    n_blocks: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    columns: str,
+) -> DataFrame:
+    """Map each block of pieces, with the recordings in their ``needed`` arrays, to ``user_id`` and ``columns``."""
+    routes = pieces.select("block", F.explode(needed).alias("recording_intid")).distinct()
+    schema = f"user_id {sql_type(pieces, 'user_id')}, {columns}"
+    return apply_to_blocks(pieces, routes.join(recordings, "recording_intid"), n_blocks, work, schema)
+
+
+def _solve_pieces(gram: np.ndarray, setting: AlsSetting, pieces: pa.Table, recordings: pa.Table) -> pa.Table:
+    """Give whole histories their user's ``features``, and pieces of split ones their ``sums``. The other is empty."""
+    traits, features, parts = to_matrix(recordings["features"], len(gram)), [], []
+    histories = zip(_arrays(pieces["heard"], recordings), _arrays(pieces["counts"]), pieces["is_split"].to_pylist())
+    for heard, counts, is_split in histories:
+        sums = _sums(traits[heard], setting.alpha * counts, setting.reg)
+        features.append([] if is_split else np.linalg.inv(gram + sums[:-1]) @ sums[-1])
+        parts.append(sums.ravel() if is_split else [])
+    return _solved(pieces["user_id"], features, parts)
+
+
+def _joiner(gram: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Make the function that adds up the ``sums`` of one user's pieces, and solves their ``features``."""
+
+    def join(pieces: pa.Table) -> pa.Table:
+        sums = np.sum(sorted(pieces["sums"].to_pylist()), axis=0).reshape(-1, len(gram))
+        return _solved(pieces["user_id"][:1], [np.linalg.inv(gram + sums[:-1]) @ sums[-1]], [sums.ravel()])
+
+    return join
+
+
+def _explain_pieces(gram: np.ndarray, setting: AlsSetting, pieces: pa.Table, recordings: pa.Table) -> pa.Table:
+    """Find, for each listed recording, the one in each piece that adds most to its score."""
+    traits, keys = to_matrix(recordings["features"], len(gram)), recordings["recording_msid"].combine_chunks()
+    located = (_arrays(pieces[name], recordings) for name in ("heard", "listed"))
+    rows = zip(range(len(pieces)), *located, *(_arrays(pieces[name]) for name in ("counts", "features", "sums")))
+    found = [(*[np.empty(0, np.int32)] * 4, np.empty(0), np.empty(0))]
+    for row, heard, listed, counts, taste, sums in rows:
+        history, weights, places = traits[heard], setting.alpha * counts, np.arange(len(listed), dtype=np.int32)
+        total = sums.reshape(-1, len(gram)) if len(sums) else _sums(history, weights, setting.reg)
+        terms = traits[listed] @ np.linalg.inv(gram + total[:-1]) @ (history.T * (1 + weights))
+        best, scores = np.round(terms, RANKING_DECIMALS).argmax(axis=1), (traits[listed] * taste).sum(axis=1)
+        found.append((np.full_like(places, row), places + 1, listed, heard[best], scores, terms[places, best]))
+    owners, places, listed, because, scores, terms = map(np.concatenate, zip(*found))
+    entries = {"user_id": pieces["user_id"].take(owners), "list_pos": places, "recording_msid": keys.take(listed)}
+    return pa.table({**entries, "score": scores, "because_msid": keys.take(because), "contribution": terms})
 
 
 def _gram(recordings: DataFrame, n_factors: int) -> np.ndarray:
@@ -99,21 +138,19 @@ def _gram(recordings: DataFrame, n_factors: int) -> np.ndarray:
     return np.array([sums.get(cell, 0.0) for cell in range(n_factors**2)]).reshape(n_factors, -1)
 
 
-def _history(row: pa.StructScalar, setting: AlsSetting) -> tuple[np.ndarray, np.ndarray]:
-    """Return the vectors of a piece and their confidences."""
-    heard = row["heard"].values
-    counts = np.asarray(heard.field("listen_count"))
-    return to_matrix(heard.field("features"), setting.n_factors), setting.alpha * counts
+def _sums(history: np.ndarray, weights: np.ndarray, reg: float) -> np.ndarray:
+    """Stack what a piece adds to its user's matrix A on what it adds to the right-hand side."""
+    matrix = (history.T * weights) @ history + reg * len(history) * np.eye(history.shape[1])
+    return np.vstack([matrix, (1 + weights) @ history])
 
 
-def _per_row(rows: DataFrame, work: Callable[[pa.StructScalar], dict], columns: str) -> DataFrame:
-    """Map each row, which holds a user's matrices, to ``user_id`` and the given columns."""
-    schema = StructType([rows.schema["user_id"], *StructType.fromDDL(columns)])
-    layout = to_arrow_schema(schema)
+def _solved(users: pa.ChunkedArray, features: list, sums: list) -> pa.Table:
+    columns = (from_runs(np.concatenate([[], *rows]), np.array([*map(len, rows)])) for rows in (features, sums))
+    return pa.table([users, *columns], names=["user_id", "features", "sums"])
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [{"user_id": row["user_id"].as_py(), **work(row)} for row in batch.to_struct_array()]
-            yield pa.RecordBatch.from_pylist(results, layout)
 
-    return rows.mapInArrow(apply, schema)
+def _arrays(column: pa.ChunkedArray, recordings: pa.Table | None = None) -> list[np.ndarray]:
+    """Split a column into its arrays. With ``recordings``, ids become their rows in that table."""
+    lists = column.combine_chunks()
+    values = lists.flatten() if recordings is None else positions_in(lists.flatten(), recordings["recording_intid"])
+    return np.split(np.asarray(values), np.cumsum(lists.value_lengths())[:-1])

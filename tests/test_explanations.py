@@ -3,15 +3,17 @@
 import numpy as np
 import pytest
 
+from earshot.models.explanations import recommend_with_reasons
 from earshot.models.factors import FactorModel
 from earshot.models.retrieval import recommend
+from earshot.models.settings import AlsSetting
 from earshot.operators.ratings import count_listens
 from earshot.plans.als import als_explain_lists
 from earshot.plans.inputs import imported_model
 from earshot.sources.store import Store
 from earshot.sources.tables import DataFolder
 from tests.dense import dense_counts
-from tests.helpers import frame, vectors_of
+from tests.helpers import RATINGS, frame, shuffled, vectors_of
 
 
 def dense_reasons(spark, data_dir):
@@ -41,3 +43,12 @@ def test_scores_that_round_alike_tie(spark, decimals, winner):
     users = frame(spark, [(1, [1.0])], "user_id long, features array<double>")
     recordings = frame(spark, [("a", [1 - 1e-11]), ("b", [1.0])], "recording_msid string, features array<double>")
     assert recommend(FactorModel(users, recordings, 1), 1, decimals=decimals).first().recording_msid == winner
+
+
+def test_reasons_are_not_shuffled_entry_by_entry(spark):
+    traits = np.random.default_rng(0).normal(size=(120, 4)).tolist()
+    vectors = frame(spark, zip(map(str, range(120)), traits), "recording_msid string, features array<double>")
+    ratings, found = frame(spark, [(user, str(user % 120), 1) for user in range(300)], RATINGS), []
+    moved = shuffled(spark, lambda: found.extend(recommend_with_reasons(vectors, ratings, AlsSetting(4)).collect()))
+    assert len(found) == 30_000
+    assert 0 < moved["rows"] < len(found) / 2
