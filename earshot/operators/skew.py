@@ -106,13 +106,14 @@ def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the arrivals, which must be distinct in ``on``, that a much larger table lacks. Null equals null.
 
-    Arrivals small enough to broadcast filter the large table in place. Otherwise both meet in one
-    aggregation, which merges copies of a stored row before they are shuffled.
+    Arrivals small enough to broadcast filter the large table in place. Otherwise they meet the stored rows
+    that may equal them in one aggregation, which merges copies of a stored row before they are shuffled.
     """
     if _fits_broadcast(arrivals):
         seen = join_null_safe(stored.select(*on), arrivals, on, "left_semi").distinct()
         return join_null_safe(arrivals, seen, on, "left_anti")
-    both = arrivals.unionByName(stored.select(*on, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    likely, _ = sift(stored.select(*on), arrivals, on)
+    both = arrivals.unionByName(likely.select(*on, F.lit(True).alias("_seen")), allowMissingColumns=True)
     merged = both.groupBy(*on).agg(*[F.max(name).alias(name) for name in both.columns if name not in on])
     return merged.where(F.isnull("_seen")).select(*arrivals.columns)
 
