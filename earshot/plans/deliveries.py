@@ -13,33 +13,34 @@ from earshot.sources.tables import DataFolder
 def history_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge delivered listens into the stored history, adding none that it already holds."""
     data = DataFolder(spark, data_dir)
-    return _catch_up(StoredHistory, data.history(), data.feed(), output)
+    return _catch_up(StoredHistory, data.history(), data.feed(), output).read()
 
 
 def listen_counts_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the stored listen counts current by upserting each delivery's counts."""
     data = DataFolder(spark, data_dir)
-    return _catch_up(StoredRatings, data.history(), data.feed(), output)
+    return _catch_up(StoredRatings, data.history(), data.feed(), output).read()
 
 
 def dictionary_extend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the feed's new recordings ids without shifting old ones, so that stored models stay valid."""
     data = DataFolder(spark, data_dir)
-    return _catch_up(StoredDictionary, data.history().union(data.test()), data.feed(), output, n_deliveries=1)
+    return _catch_up(StoredDictionary, data.history().union(data.test()), data.feed(), output, n_deliveries=1).read()
 
 
 def splits_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the stored split up to date with new and late listens, and report each user's cut."""
     data = DataFolder(spark, data_dir)
-    listens = _catch_up(StoredSplits, data.history(), data.feed(), output)
-    return user_cuts(listens, F.count("received_at").alias("n_added"))
+    splits = _catch_up(StoredSplits, data.history(), data.feed(), output)
+    n_added = F.count("received_at").alias("n_added")
+    return splits.store.summarize(splits.table, splits.key, lambda listens: user_cuts(listens, n_added))
 
 
 def _catch_up(
     kind: type[MaintainedTable], history: DataFrame, feed: DataFrame, output: str | None, n_deliveries: int = 2
-) -> DataFrame:
+) -> MaintainedTable:
     spark = history.sparkSession
     table = kind(Store(spark, output or new_folder(spark, kind.table)))
     table.start(history)
     table.catch_up(feed, n_deliveries)
-    return table.read()
+    return table

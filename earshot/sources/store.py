@@ -12,7 +12,7 @@ Its threads may commit side by side, provided that they change different tables.
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -85,6 +85,10 @@ class Store:
         """Scan a table. With ``key``, each key keeps only the rows of the last commit that wrote it."""
         return _read_parts(self.spark, self._required_parts(table), key)
 
+    def summarize(self, table: str, key: Sequence[str], per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation by ``key`` to a table. Each part is aggregated first, so only summaries are joined."""
+        return _read_parts(self.spark, self._required_parts(table), key, per_key)
+
     def read_or_empty(self, table: str, schema: StructType | str, key: Sequence[str] = ()) -> DataFrame:
         """Scan the columns of ``schema`` from a table, which reads as empty until it is first written."""
         empty = self.spark.createDataFrame([], schema).limit(0)
@@ -167,12 +171,17 @@ class Commit:
             self.replace(table, self.read(table, key))
 
 
-def _read_parts(spark: SparkSession, parts: Sequence[str], key: Sequence[str]) -> DataFrame:
+def _read_parts(
+    spark: SparkSession,
+    parts: Sequence[str],
+    key: Sequence[str],
+    per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     paths = [files.escape_glob(part) for part in parts]
     if not key or len(paths) == 1:
-        return spark.read.parquet(*paths)
+        return per_key(spark.read.parquet(*paths))
     reader = spark.read.schema(spark.read.parquet(paths[0]).schema)
-    scans = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
+    scans = [per_key(reader.parquet(path)).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
     # Only the changes are aggregated. The large first part is merely filtered against their keys.
     newest = reduce(DataFrame.union, scans[1:]).groupBy(*key).agg(F.max("_part").alias("_newest"))
     rows = lookup(reduce(DataFrame.union, scans), newest, key, "left", null_safe=True)
