@@ -31,6 +31,12 @@ def newest_lists(hand_ins: DataFrame) -> DataFrame:
     return top_per_group(hand_ins, OWNER, [F.desc("list_id")], 1).select(*OWNER, "pred_music")
 
 
+def top_pick_arrays(hand_ins: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Give each newest list the array ``picks`` of the distinct non-null recordings among its first ``k`` entries."""
+    picks = F.array_compact(F.array_distinct(F.slice("pred_music", 1, k)))
+    return newest_lists(hand_ins).select(*OWNER, F.coalesce(picks, F.array()).alias("picks"))
+
+
 def top_picks(hand_ins: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """List the distinct non-null recordings among the first ``k`` entries of each newest list."""
     picks = F.array_distinct(F.slice("pred_music", 1, k))

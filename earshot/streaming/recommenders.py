@@ -1,23 +1,33 @@
 """Streams that follow recommenders live: tracking their precision, and training WARP further."""
 
+import json
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import replace
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from earshot.columns import LIST_LENGTH, PAIR
+from earshot.functions.hashing import bucket
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import DEFAULT_SETTING, ENTITY, WarpTrainer, initial_state
 from earshot.operators.ratings import distinct_pairs, identified
 from earshot.operators.skew import lookup, unseen_rows
-from earshot.operators.submissions import OWNER, top_picks
+from earshot.operators.submissions import OWNER, top_pick_arrays
 from earshot.sources import files
 from earshot.sources.scratch import materialize, scratch_scope
 from earshot.sources.store import Commit, Store
 from earshot.streaming.feed import first_sightings, start_commits
 
-PRECISION_SCHEMA = "model_name string, n_users long, n_hits long, precision_at_100 double"
+COUNTS_SCHEMA = "model_name string, n_users long, n_hits long"
+PRECISION_SCHEMA = f"{COUNTS_SCHEMA}, precision_at_100 double"
+
+# Lists that share one row of a stream's state, on average.
+LISTS_PER_SHELF = 64
 
 
 def start_precision_tracking(
@@ -27,24 +37,24 @@ def start_precision_tracking(
 
     A user counts from their first listen, and a recording hits once. The lists are fixed at the first start,
     and enter the first batch as a second source. They then wait in the state, so no later batch reads them.
+    The state has a row for each *shelf* of a few users' lists, and not for each of their entries.
     """
     spark, store = feed.sparkSession, Store(feed.sparkSession, output)
-    # Among both entries and sightings, a row with a null recording stands for the user as such.
-    picks = top_picks(hand_ins).unionByName(hand_ins.select(*OWNER).distinct(), allowMissingColumns=True)
-    entries = picks.groupBy(*PAIR).agg(F.collect_list("model_name").alias("listed_by"))
+    lists = top_pick_arrays(hand_ins).dropna(subset=OWNER)
+    entries = lists.select("user_id", F.to_json(F.struct(*OWNER, "picks")).alias("entries"))
     if not store.has("lists"):
         with store.commit("lists") as first:
-            first.replace("entries", entries)
+            written = first.replace("entries", entries)
+            first.replace("shelves", written.agg((F.floor(F.count("*") / LISTS_PER_SHELF) + 1).alias("n_shelves")))
+    shelf = bucket(store.read("shelves").first().n_shelves, F.col("user_id").cast("long"))
     listed = spark.readStream.schema(entries.schema).parquet(files.escape_glob(store.path("entries")))
+    # A sighting with a null recording stands for the user as such.
     recording_or_null = F.explode(F.array("recording_msid", F.lit(None))).alias("recording_msid")
     sightings = first_sightings(identified(feed).select("user_id", recording_or_null))
-    # A pair comes at most once from each source, so exactly one batch sees its count reach 2.
-    pairs = listed.unionByName(sightings, allowMissingColumns=True).groupBy(*PAIR)
-    hits = pairs.agg(F.count("*").alias("n_sources"), F.collect_list("listed_by").alias("lists")).where("n_sources = 2")
+    shelves = listed.unionByName(sightings, allowMissingColumns=True).withColumn("shelf", shelf).groupBy("shelf")
+    hits = shelves.applyInPandasWithState(_count_hits, COUNTS_SCHEMA, "lists array<string>", "update", "NoTimeout")
 
-    def add(new: DataFrame, commit: Commit) -> None:
-        counts = F.count_if(F.isnull("recording_msid")).alias("n_users"), F.count("recording_msid").alias("n_hits")
-        added = new.withColumn("model_name", F.explode(F.flatten("lists"))).groupBy("model_name").agg(*counts)
+    def add(added: DataFrame, commit: Commit) -> None:
         both = store.read_or_empty("precision", added.schema).union(added)
         totals = both.groupBy("model_name").agg(F.sum("n_users").alias("n_users"), F.sum("n_hits").alias("n_hits"))
         precision = F.col("n_hits") / (LIST_LENGTH * F.col("n_users"))
@@ -53,6 +63,22 @@ def start_precision_tracking(
     return start_commits(hits, output, add, every)
 
 
+def _count_hits(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Shelve arriving lists, and count per recommender the users and hits among a shelf's first sightings."""
+    rows = pd.concat(batches)
+    is_list = rows["entries"].notna().to_numpy()
+    if is_list.any():
+        state.update((rows["entries"].to_numpy()[is_list].tolist(),))
+    seen = set(zip(*(rows[name].to_numpy()[~is_list].tolist() for name in PAIR)))
+    active, n_users, n_hits = {user for user, _ in seen}, Counter(), Counter()
+    for entry in map(json.loads, state.get[0] if state.exists and seen else ()):
+        if (user := entry["user_id"]) in active:
+            n_users[entry["model_name"]] += (user, None) in seen
+            n_hits[entry["model_name"]] += sum((user, pick) in seen for pick in entry["picks"])
+    if n_users:
+        yield pd.DataFrame({"model_name": [*n_users], "n_users": [*n_users.values()], "n_hits": [*n_hits.values()]})
+
+
 def start_warp_training(
     feed: DataFrame, history: DataFrame, output: str, every: str | None = None, setting: WarpSetting = DEFAULT_SETTING
 ) -> StreamingQuery:

@@ -14,6 +14,7 @@ from earshot.sources import store as store_module
 from earshot.sources.store import Store
 from earshot.streaming.feed import STATE_SETTINGS, read_feed
 from earshot.streaming.listens import start_counting, start_encoding
+from earshot.streaming.recommenders import start_precision_tracking
 from tests.datasets import TINY_HISTORY, arrow_table, awkward_tables, day, write_folder
 from tests.helpers import assert_same_table, bag, frame, run_sql
 
@@ -84,6 +85,16 @@ def test_only_the_first_batch_reads_the_lists(spark, tmp_path, output):
     assert query(spark, data_dir, output).collect() == [("model", 2, 2, 0.01)]
 
 
+def test_the_state_has_no_row_for_each_list_entry(spark, tmp_path, output):
+    lists = [(user, "model", user, [f"r{place}" for place in range(100)]) for user in range(200)]
+    data_dir = write_folder(tmp_path / "data", interactions_feed=[(1, "r5", None, day(1)), (2, "x", None, day(1))])
+    feed = read_feed(spark, f"{data_dir}/interactions_feed.parquet")
+    running = start_precision_tracking(feed, frame(spark, lists, schemas.CANDIDATE_LISTS), output)
+    running.awaitTermination()
+    assert Store(spark, output).read("precision").collect() == [("model", 2, 1, 0.005)]
+    assert 0 < sum(state.numRowsUpdated for batch in running.recentProgress for state in batch.stateOperators) < 200
+
+
 def test_a_missing_or_malformed_feed_is_refused(spark, tiny_dir):
     with pytest.raises(FileNotFoundError):
         read_feed(spark, f"{tiny_dir}/elsewhere")
