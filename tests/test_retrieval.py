@@ -159,3 +159,15 @@ def test_bundled_cells_give_the_same_lists_from_fewer_shuffled_rows(spark, monke
     bundled = shuffled(spark, search)
     assert_same_table(*lists)
     assert 0 < bundled["rows"] < apart["rows"] / 2
+
+
+def test_tiles_of_a_large_catalog_answer_with_one_row_of_ids_per_user(strained, monkeypatch):
+    random, answers, search = np.random.default_rng(6), [], retrieval.search_shards
+
+    def keeping(*arguments):
+        answers.append(search(*arguments))
+        return answers[-1]
+
+    monkeypatch.setattr(retrieval, "search_shards", keeping)
+    retrieval.recommend(model_of(strained, random.normal(size=(20, 4)), random.normal(size=(200, 4))), 10)
+    assert [list(map(type, row["items"])) for row in answers[0].collect()] == [[int] * 10] * 20
