@@ -11,7 +11,7 @@ from earshot.operators.skew import lookup
 from earshot.operators.splits import in_split
 from earshot.session import concurrently
 from earshot.sources import schemas
-from earshot.sources.scratch import materialize, new_folder
+from earshot.sources.scratch import COMPRESSION, materialize, new_folder
 from earshot.sources.tables import HISTORY, TEST, DataFolder
 
 # The length of a usable vector in the imported model.
@@ -20,7 +20,8 @@ IMPORTED_FACTORS = 16
 
 def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listen counts of the train split, computed once."""
-    return materialize(only_split(split_ratings(DataFolder(spark, data_dir).history()), "train"))
+    ratings = split_ratings(DataFolder(spark, data_dir).history())
+    return materialize(only_split(ratings, "train"), compression=COMPRESSION)
 
 
 def history_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def held_out_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listen counts of train, val and test by ``split_name``, computed once."""
     data = DataFolder(spark, data_dir)
-    return materialize(split_ratings(data.history(), data.test()))
+    return materialize(split_ratings(data.history(), data.test()), compression=COMPRESSION)
 
 
 def full_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
