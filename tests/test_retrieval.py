@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from earshot.limits import TILE_ROWS
-from earshot.models import approximate, retrieval
+from earshot.models import approximate, protocols, retrieval
 from earshot.models.factors import FactorModel
+from earshot.operators.evaluation import match_lists
 from earshot.plans.imported_model import approx_recommend_top_k
 from earshot.plans.inputs import imported_model
 from earshot.sources import schemas
-from tests.helpers import assert_same_table, frame, shuffled, vectors_of
+from tests.helpers import RATINGS, assert_same_table, frame, shuffled, vectors_of
 
 
 def model_of(spark, tastes, traits):
@@ -171,3 +172,18 @@ def test_tiles_of_a_large_catalog_answer_with_one_row_of_ids_per_user(strained,
     monkeypatch.setattr(retrieval, "search_shards", keeping)
     retrieval.recommend(model_of(strained, random.normal(size=(20, 4)), random.normal(size=(200, 4))), 10)
     assert [list(map(type, row["items"])) for row in answers[0].collect()] == [[int] * 10] * 20
+
+
+def test_judging_a_model_joins_little_more_than_its_hits(strained, monkeypatch):
+    random, joined = np.random.default_rng(7), []
+    model = model_of(strained, random.normal(size=(50, 4)), random.normal(size=(120, 4)))
+    played = frame(strained, [(user, f"r{user + shift:05d}", 1) for user in range(55) for shift in (0, 60)], RATINGS)
+
+    def counting(lists, *arguments):
+        joined.append(lists.count())
+        return match_lists(lists, *arguments)
+
+    monkeypatch.setattr(protocols, "match_lists", counting)
+    found = protocols.match_catalog(model, played)
+    assert_same_table(found.toArrow(), match_lists(retrieval.recommend(model), played).toArrow())
+    assert joined[0] < 500
