@@ -30,6 +30,12 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
+def long_keyed_ratings(spark: SparkSession) -> DataFrame:
+    """Build 20,000 distinct pairs of 199 users and 10,000 recordings, whose made-up keys have 32 characters."""
+    columns = "id % 199 AS user_id", "md5(string(id % 10000)) AS recording_msid", "1L AS listen_count"
+    return spark.range(0, 20_000, 1, 2).selectExpr(*columns)
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Count rows, so that results compare whatever their order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
