@@ -7,9 +7,9 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def to_matrix(column: ArrowColumn, width: int) -> np.ndarray:
-    """Stack a column of equally long arrays into a double-precision matrix."""
-    return np.asarray(pc.list_flatten(column)).astype(np.float64).reshape(-1, width)
+def to_matrix(column: ArrowColumn, width: int, dtype: type = np.float64) -> np.ndarray:
+    """Stack a column of equally long arrays into a new matrix, by default of double precision."""
+    return np.asarray(pc.list_flatten(column)).astype(dtype).reshape(-1, width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

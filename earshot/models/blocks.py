@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.limits import BLOCK_BYTES
+from earshot.models.parcels import bundle
 
 # Fewer rows than this are not worth a task of their own.
 MIN_BLOCK_ROWS = 2500
@@ -32,13 +33,21 @@ def count_blocks(n_rows: int, capacity: int, copies: int = 1, n_cores: float = m
 
 
 def apply_to_blocks(
-    left: DataFrame, right: DataFrame, n_tasks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame,
+    right: DataFrame,
+    n_tasks: int,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    parcels: DataFrame | None = None,
 ) -> DataFrame:
     """Call ``work`` on the rows of both sides that share a ``block`` number.
 
     Blocks are dealt to the tasks in turn. Hashing would stack some blocks on one core,
     and adaptive execution would merge blocks that are small in bytes but long in arithmetic.
+    With ``parcels``, the left rows are wrapped as well, and arrive among them.
     """
+    if parcels is not None:
+        left = bundle(left).union(parcels)
     return by_block(left, n_tasks).cogroup(by_block(right, n_tasks)).applyInArrow(work, schema)
 
 

@@ -8,36 +8,33 @@ Training is synchronous. A step takes a hashed share of all pairs, sums their gr
 weights, and then moves every vector once. Sums do not depend on how the work is cut, so one block and
 thousands train the same model, up to the luck of the draws. A block holds a fixed set of users and, in
 each step, a fresh *pool* of the catalog to draw from; the pools together are the whole catalog. The
-*state* stays a table throughout: ``side``, ``key``, ``weights`` (the factors, then the bias or a user's
-constant 1) and ``squares`` (Adagrad's summed squared gradients).
+*state* is a table between epochs: ``side``, ``key``, ``weights`` (the factors, then the bias or a user's
+constant 1) and ``squares`` (Adagrad's summed squared gradients). Within an epoch it goes straight from
+block to block; see ``earshot.models.warp_steps``.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from earshot.columns import item_column
-from earshot.functions.arrow import from_matrix, positions_in, to_matrix
 from earshot.functions.hashing import bucket, random_vector
-from earshot.functions.vectors import elementwise
-from earshot.models.blocks import apply_to_blocks, block_capacity, count_blocks, sql_type
+from earshot.models.blocks import apply_to_blocks, block_capacity, by_block, count_blocks, sql_type
 from earshot.models.factors import FactorModel
+from earshot.models.parcels import PARCELS, bundle
 from earshot.models.settings import WarpSetting
+from earshot.models.warp_steps import ENTITY, REQUESTS, STATE, Step
 from earshot.operators.skew import heavy_keys, is_among
 from earshot.session import concurrently
 from earshot.sources.scratch import materialize, release
 
-ENTITY = ["side", "key"]
-
 # A pool smaller than this would give a task too little variety in its draws.
 MIN_POOL = 1000
 
-# Pairs whose draws a task scores at once.
-PAIR_BATCH = 4096
+# Each step reads the one before twice, which doubles the plan. So the state is stored after this many.
+STEPS_PER_JOB = 4
 
 DEFAULT_SETTING = WarpSetting()
 
@@ -114,32 +111,49 @@ class WarpTrainer:
 
     def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
         """Visit every pair once, and return the new state as a scratch table."""
-        for step in range(self._setting.steps_per_epoch):
-            moved = materialize(_move(state.join(self._sums(state, epoch, step), ENTITY, "left"), self._setting))
-            if step > 0:
+        steps = range(self._setting.steps_per_epoch)
+        for first in steps[::STEPS_PER_JOB]:
+            moved = materialize(self._run(state, epoch, steps[first : first + STEPS_PER_JOB]))
+            if first > 0:
                 release(state)
             state = moved
         return state
 
     def changed_rows(self, state: DataFrame, epoch: int, step: int = 0) -> DataFrame:
         """Run one step and return only the rows of the state that it changes."""
-        return _move(state.join(self._sums(state, epoch, step), ENTITY), self._setting)
-
-    def _sums(self, state: DataFrame, epoch: int, step: int) -> DataFrame:
-        """Sum per entity the step's gradients, as ``push``, and their squares, as ``added``."""
-        setting, n_recordings, salt = self._setting, self._n_recordings, F.lit(f"{self._setting.seed}/{epoch}/{step}")
-        is_due = bucket(setting.steps_per_epoch, "user", "recording", F.lit(f"{setting.seed}/{epoch}")) == step
+        return self._run(state, epoch, range(step, step + 1), only_moved=True)
+
+    def _run(self, state: DataFrame, epoch: int, numbers: range, only_moved: bool = False) -> DataFrame:
+        """Send the state through some steps. Its holders follow from the keys, without a look at the pairs."""
+        sizes = to_arrow_type(state.schema["key"].dataType), self._n_recordings, self._n_pools, self._n_blocks
+        steps = [Step(self._setting, *sizes, epoch, number, leg, only_moved) for leg, number in enumerate(numbers)]
+        is_user, own = F.col("side") == "user", bucket(self._n_blocks, "key")
+        holders = [F.when(is_user, own).otherwise(bucket(self._n_pools, "key", _salt(step))) for step in steps]
+        marks = {
+            "block": holders[0],
+            "route": F.array(*holders[1:], holders[-1]),
+            "is_heavy": is_user & is_among("key", self._heavy_users),
+            "has_moved": F.lit(False),
+            "ticket": F.lit(0),
+        }
+        held = bundle(state.select(*ENTITY, "weights", "squares").withColumns(marks), STATE)
+        for step in steps:
+            held = self._take(step, held)
+        schema = f"side string, key {sql_type(state, 'key')}, weights array<float>, squares array<float>"
+        return by_block(held, self._n_blocks).applyInArrow(lambda parcels: steps[-1].finish(parcels), schema)
+
+    def _take(self, step: Step, held: DataFrame) -> DataFrame:
+        """Take one step. Lending and training deal the state alike, so Spark shuffles it once for both."""
+        share = bucket(step.setting.steps_per_epoch, "user", "recording", F.lit(f"{step.setting.seed}/{step.epoch}"))
+        pairs = self._place_pairs(_salt(step)).withColumn("trains", F.col("trains") & (share == step.number))
+        holder = bucket(self._n_pools, "recording", _salt(step))
+        wanted = pairs.where("trains AND NOT in_pool").select(holder, "recording", "block")
+        requests = by_block(bundle(wanted.toDF("block", "key", "borrower"), REQUESTS), self._n_blocks)
+        lenders = requests.cogroup(by_block(held, self._n_blocks))
+        loans = lenders.applyInArrow(lambda asked, own: step.lend(asked, own), PARCELS)
         # Other pairs come along if their recording is in the pool, so that it is not drawn as unheard.
-        pairs = self._place_pairs(salt).withColumn("trains", F.col("trains") & is_due).where("trains OR in_pool")
-        vectors = self._place_users(state).unionByName(self._place_recordings(state, pairs, salt)).drop("squares")
-
-        def train(block_pairs: pa.Table, block_vectors: pa.Table) -> pa.Table:
-            random = np.random.default_rng([setting.seed, epoch, step, block_vectors["block"][0].as_py()])
-            return _sum_block(block_pairs, block_vectors, setting, n_recordings, random)
-
-        schema = f"side string, key {sql_type(state, 'key')}, push array<float>, added array<float>"
-        sums = [elementwise(f"sum({name}[{{i}}])", setting.n_factors + 1).alias(name) for name in ("push", "added")]
-        return apply_to_blocks(pairs, vectors, self._n_blocks, train, schema).groupBy(*ENTITY).agg(*sums)
+        pairs = pairs.where("trains OR in_pool").drop("in_pool")
+        return apply_to_blocks(pairs, held, self._n_blocks, lambda mail, own: step.train(mail, own), PARCELS, loans)
 
     def _place_pairs(self, salt: Column) -> DataFrame:
         """Give each pair its user's ``block``, and tell whether its recording is ``in_pool`` there.
@@ -150,78 +164,9 @@ class WarpTrainer:
         block = F.when(is_among("user", self._heavy_users), own - own % self._n_pools + pool).otherwise(own)
         return self._pairs.withColumn("block", block).withColumn("in_pool", F.col("block") % self._n_pools == pool)
 
-    def _place_users(self, state: DataFrame) -> DataFrame:
-        """Give users their blocks, which follow from their keys without a look at the pairs."""
-        own = bucket(self._n_blocks, "key")
-        first = own - own % self._n_pools
-        blocks = F.when(is_among("key", self._heavy_users), F.sequence(first, first + (self._n_pools - 1)))
-        users = state.where(F.col("side") == "user").withColumn("in_pool", F.lit(False))
-        return users.withColumn("block", F.explode(blocks.otherwise(F.array(own))))
 
-    def _place_recordings(self, state: DataFrame, pairs: DataFrame, salt: Column) -> DataFrame:
-        """Copy to each ``block`` its pool and the other recordings of its pairs, each once."""
-        recordings = state.where(F.col("side") == "recording")
-        wanted = pairs.where("NOT in_pool").select("block", "in_pool", F.col("recording").alias("key")).distinct()
-        blocks = F.sequence(bucket(self._n_pools, "key", salt), F.lit(self._n_blocks - 1), F.lit(self._n_pools))
-        pools = recordings.withColumn("in_pool", F.lit(True)).withColumn("block", F.explode(blocks))
-        return recordings.join(wanted, "key").unionByName(pools)
-
-
-def _move(summed: DataFrame, setting: WarpSetting) -> DataFrame:
-    """Take an Adagrad step, damped by asinh.
-
-    The plain step grows with the root of a vector's pairs, and would overshoot on large data. The damped
-    one grows with their logarithm, which, unlike a clip, keeps the popular recordings in their order.
-    """
-    after, width = "squares[{i}] + coalesce(added[{i}], 0)", setting.n_factors + 1
-    move = f"{setting.learning_rate}D * asinh(coalesce(push[{{i}}], 0) / sqrt({after}))"
-    weights = elementwise(f"float(weights[{{i}}] + {move})", width)
-    return summed.select(*ENTITY, weights.alias("weights"), elementwise(f"float({after})", width).alias("squares"))
-
-
-def _sum_block(
-    pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, n_recordings: int, random: np.random.Generator
-) -> pa.Table:
-    """Sum the gradients of one block's training pairs. Its input is sorted first, so that a retry draws the same."""
-    vectors = vectors.sort_by([("side", "descending"), ("key", "ascending")])
-    n_users = pc.sum(pc.equal(vectors["side"], "user")).as_py()
-    users = positions_in(pairs["user"], vectors["key"][:n_users]).astype(np.int64)
-    cells = users * len(vectors) + n_users + positions_in(pairs["recording"], vectors["key"][n_users:])
-    heard, visits = np.append(np.sort(cells), len(vectors) ** 2), np.sort(cells[np.asarray(pairs["trains"], bool)])
-    pool = np.flatnonzero(np.asarray(vectors["in_pool"], bool))
-
-    weights = to_matrix(vectors["weights"], setting.n_factors + 1)
-    push, added = np.zeros_like(weights), np.zeros_like(weights)
-    for start in range(0, len(visits) if len(pool) else 0, PAIR_BATCH):
-        user, liked = np.divmod(visits[start : start + PAIR_BATCH], len(vectors))
-        draws = random.choice(pool, (len(user), setting.max_draws))
-        drawn_cells = user[:, None] * len(vectors) + draws
-        unheard = heard[np.searchsorted(heard, drawn_cells)] != drawn_cells
-        rows, gradients = _gradients(weights, user, liked, draws, unheard, n_recordings)
-        np.add.at(push, rows, gradients)
-        np.add.at(added, rows, np.square(gradients))
-
-    touched = np.flatnonzero(added.any(axis=1))
-    sums = vectors.select(ENTITY).take(touched)
-    for name, values in (("push", push), ("added", added)):
-        sums = sums.append_column(name, from_matrix(values[touched].astype(np.float32)))
-    return sums
-
-
-def _gradients(
-    weights: np.ndarray, user: np.ndarray, liked: np.ndarray, draws: np.ndarray, unheard: np.ndarray, n_recordings: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find each pair's first draw within the margin, and return the rows to move and their directions."""
-    lead = np.einsum("pf,pdf->pd", weights[user], weights[liked][:, None] - weights[draws])
-    too_close = unheard & (lead < 1)
-    found = np.flatnonzero(too_close.any(axis=1))
-    first = too_close[found].argmax(axis=1)
-    user, liked, rival = user[found], liked[found], draws[found, first]
-    # Needing d draws suggests that a d-th of the catalog are rivals. The logarithm stands for their harmonic number.
-    urgency = np.log1p((n_recordings - 1) / (first + 1))[:, None]
-    for_user, for_liked = urgency * (weights[liked] - weights[rival]), urgency * weights[user]
-    for_user[:, -1] = 0
-    return np.concatenate([user, liked, rival]), np.concatenate([for_user, for_liked, -for_liked])
+def _salt(step: Step) -> Column:
+    return F.lit(f"{step.setting.seed}/{step.epoch}/{step.number}")
 
 
 def _pairs(ratings: DataFrame) -> DataFrame:

@@ -23,7 +23,17 @@ from earshot.sources.store import Store
 from earshot.sources.tables import DataFolder
 from tests.datasets import HEAVY_USER, planted_ratings
 from tests.dense import dense_counts
-from tests.helpers import RATINGS, Stopped, assert_same_table, bag, frame, planted_precision, stop_at_call
+from tests.helpers import (
+    RATINGS,
+    Stopped,
+    assert_same_table,
+    bag,
+    frame,
+    long_keyed_ratings,
+    planted_precision,
+    shuffled,
+    stop_at_call,
+)
 
 
 def score_matrix(model):
@@ -138,3 +148,20 @@ def test_only_likely_hits_are_joined_to_validation(spark, output, monkeypatch):
     row = select_epoch(train, val, output, WarpSetting(steps_per_epoch=1), epochs=1).first()
     assert (row.n_users, row.precision_at_100) == (200, pytest.approx(0.05))
     assert 1000 <= joined[0] < 2000
+
+
+def test_a_step_shuffles_the_state_only_once(spark):
+    ratings = materialize(long_keyed_ratings(spark))
+    state = materialize(initial_state(ratings))
+    trainer = WarpTrainer(ratings, state)
+    # A row is a key of 32 characters and 22 floats. The rest is for pairs, loans and sums.
+    assert 0 < shuffled(spark, lambda: trainer.run_epoch(state, 1))["bytes"] < 4 * 1.6 * 120 * state.count()
+
+
+def test_storing_the_state_between_steps_changes_nothing(spark, monkeypatch):
+    ratings = materialize(long_keyed_ratings(spark))
+    state = materialize(initial_state(ratings))
+    trainer = WarpTrainer(ratings, state, WarpSetting(steps_per_epoch=2))
+    unbroken = trainer.run_epoch(state, 1)
+    monkeypatch.setattr(warp, "STEPS_PER_JOB", 1)
+    assert_same_table(trainer.run_epoch(state, 1).toArrow(), unbroken.toArrow())
