@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from earshot.columns import PAIR
 from earshot.jobs.deliveries import StoredDictionary
 from earshot.models.warp import ENTITY, to_model
-from earshot.operators.ratings import count_listens
+from earshot.operators.ratings import identified
 from earshot.sources import schemas
 from earshot.sources.scratch import new_folder
 from earshot.sources.store import Store
@@ -74,7 +74,8 @@ def stream_warp_update(spark: SparkSession, data_dir: str, output: str | None =
     data, feed, store = _open(spark, data_dir, output)
     history = data.history()
     recommenders.start_warp_training(feed, history, store.root).awaitTermination()
-    vectors = to_model(store.read("state", ENTITY), count_listens(history)).entities()
+    # Only whether a vector has any pairs matters here, so the listens need not be grouped into pairs first.
+    vectors = to_model(store.read("state", ENTITY), identified(history)).entities()
     return vectors.select("side", "entity_key", (F.col("n_pairs") == 0).alias("is_new"), "features", "bias")
 
 

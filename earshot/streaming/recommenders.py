@@ -16,7 +16,7 @@ from earshot.functions.hashing import bucket
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import DEFAULT_SETTING, ENTITY, WarpTrainer, initial_state
 from earshot.operators.ratings import distinct_pairs, identified
-from earshot.operators.skew import lookup, unseen_rows
+from earshot.operators.skew import unseen_rows
 from earshot.operators.submissions import OWNER, top_pick_arrays
 from earshot.sources import files
 from earshot.sources.scratch import materialize, scratch_scope
@@ -84,7 +84,7 @@ def start_warp_training(
 ) -> StreamingQuery:
     """Keep training the WARP ``state`` on each batch's pairs, adding the users and recordings that are new.
 
-    The first start trains one epoch on the history. A batch reads the model once, never draws what
+    The first start trains one epoch on the history. A batch never draws what
     its users have ``heard`` before, and upserts only the vectors that it moves.
     """
     spark = feed.sparkSession
@@ -98,14 +98,17 @@ def start_warp_training(
     def train(batch: DataFrame, commit: Commit) -> None:
         pairs = materialize(distinct_pairs(batch))
         users = materialize(pairs.select("user_id").distinct())
-        earlier = materialize(lookup(store.read("heard"), users, "user_id", "left_semi"))
-        commit.append("heard", pairs.join(earlier, PAIR, "left_anti"), compact=True)
-
-        active = users.select(F.col("user_id").cast("string").alias("key"), F.lit(True).alias("is_active"))
-        marked = store.read("state", ENTITY).join(active, "key", "left")
-        stored = materialize(marked.where("side = 'recording' OR is_active").select(*ENTITY, "weights", "squares"))
+        heard = store.read("heard")
+        commit.append("heard", unseen_rows(pairs, heard, PAIR), compact=True)
+        # Left as a plan, so that the trainer picks the few pairs that it needs before they are shuffled.
+        earlier = heard.join(users, "user_id", "left_semi")
+
+        active = users.select(F.col("user_id").cast("string").alias("key"))
+        model = store.read("state", ENTITY)
+        listeners = model.where("side = 'user'").join(active, "key", "left_semi")
+        stored = materialize(model.where("side = 'recording'").unionByName(listeners))
         newcomers = materialize(unseen_rows(initial_state(pairs, setting=setting), stored, ENTITY))
-        state = stored.union(newcomers)
+        state = stored.unionByName(newcomers)
         trainer = WarpTrainer(pairs, state, one_step, also_heard=earlier)
         moved = materialize(trainer.changed_rows(state, epoch=len(store.commits()) + 1))
         commit.upsert("state", moved.union(newcomers.join(moved, ENTITY, "left_anti")), ENTITY)

@@ -12,6 +12,7 @@ from earshot.plans.registry import sql_of
 from earshot.sources import schemas
 from earshot.sources import store as store_module
 from earshot.sources.store import Store
+from earshot.streaming import recommenders
 from earshot.streaming.feed import STATE_SETTINGS, read_feed
 from earshot.streaming.listens import start_counting, start_encoding
 from earshot.streaming.recommenders import start_precision_tracking
@@ -140,3 +141,20 @@ def test_warp_training_adds_newcomers_and_takes_each_batch_once(spark, tmp_path,
     assert after["recording", "z"].bias > 0
     assert after["user", "2"] != before["user", "2"]
     assert all(after["user", idle] == before["user", idle] for idle in ("1", "4", "8"))
+
+
+def test_a_warp_batch_stores_no_copy_of_the_pairs_heard_before(spark, tmp_path, output, monkeypatch):
+    feed, stored, materialize = [(1, "a", None, day(1)), (1, "z", None, day(1))], set(), recommenders.materialize
+    data_dir = write_folder(tmp_path / "data", interactions_train=TINY_HISTORY, interactions_feed=feed)
+
+    def watching(rows):
+        table = materialize(rows)
+        if "recording_msid" in table.columns:
+            stored.update(bag(table))
+        return table
+
+    monkeypatch.setattr(recommenders, "materialize", watching)
+    streams.stream_warp_update(spark, data_dir, output)
+    assert stored == {(1, "a"), (1, "z")}
+    heard = {row[:2] for row in [*TINY_HISTORY, *feed] if None not in row[:2]}
+    assert bag(Store(spark, output).read("heard")) == bag(heard)
