@@ -1,10 +1,12 @@
 """Whole-catalog retrieval, against scoring every recording for every user."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from earshot.functions.arrow import from_matrix
 from earshot.limits import TILE_ROWS
-from earshot.models import approximate, protocols, retrieval
+from earshot.models import approximate, protocols, retrieval, tiles
 from earshot.models.factors import FactorModel
 from earshot.operators.evaluation import match_lists
 from earshot.plans.imported_model import approx_recommend_top_k
@@ -187,3 +189,42 @@ def test_judging_a_model_joins_little_more_than_its_hits(strained, monkeypatch):
     found = protocols.match_catalog(model, played)
     assert_same_table(found.toArrow(), match_lists(retrieval.recommend(model), played).toArrow())
     assert joined[0] < 500
+
+
+def test_a_large_catalog_of_many_factors_reaches_its_tiles_packed(strained, monkeypatch):
+    random, types, search = np.random.default_rng(8), set(), retrieval.search_shards
+
+    def watching(requests, catalog, *arguments):
+        types.add(dict(catalog.dtypes)["features"])
+        return search(requests, catalog, *arguments)
+
+    monkeypatch.setattr(retrieval, "search_shards", watching)
+    model = model_of(strained, random.normal(size=(20, 80)), random.normal(size=(250, 80)))
+    assert sorted(retrieval.recommend(model, 10).collect()) == list(brute_force(model, 10))
+    assert types == {"binary"}
+
+
+@pytest.mark.parametrize("scale", [1e-60, 1, 1e60])
+def test_screening_spares_most_bands_and_loses_no_close_score(monkeypatch, scale):
+    random, scored, score = np.random.default_rng(9), [], tiles.Band.score
+    tastes, traits = scale * random.normal(size=(40, 100)), random.normal(size=(2000, 100))
+    traits[:, 0] = np.abs(traits[:, 0])
+    traits *= scale / np.linalg.norm(traits, axis=1, keepdims=True)
+    # Every vector has a rival that single precision cannot tell from it.
+    traits = np.vstack([traits, traits]) * (1 + 1e-9 * random.normal(size=(4000, 100)))
+    tastes[0], tastes[1] = 0, -scale * np.eye(100)[0]
+
+    def counting(band, tastes, rows, heard):
+        scored.append(len(rows) * len(band.columns))
+        return score(band, tastes, rows, heard)
+
+    monkeypatch.setattr(tiles, "BAND_SIZE", 32)
+    monkeypatch.setattr(tiles.Band, "score", counting)
+    users = pa.table({"user_id": range(40), "features": from_matrix(tastes), "floor": pa.nulls(40, pa.float64())})
+    recordings = pa.table({"id": range(4000), "features": from_matrix(traits)})
+    lists = tiles._search_tile(users, recordings, "id", 100, 3, None, tiles._by_length)
+
+    scores = np.array([np.cumsum(traits * taste, axis=1)[:, -1] for taste in tastes])
+    assert lists["items"].to_pylist() == np.argsort(-scores, kind="stable")[:, :3].tolist()
+    assert lists["costs"].to_pylist() == np.sort(-scores)[:, :3].tolist()
+    assert sum(scored) < 0.25 * scores.size
