@@ -228,3 +228,20 @@ def test_screening_spares_most_bands_and_loses_no_close_score(monkeypatch, scale
     assert lists["items"].to_pylist() == np.argsort(-scores, kind="stable")[:, :3].tolist()
     assert lists["costs"].to_pylist() == np.sort(-scores)[:, :3].tolist()
     assert sum(scored) < 0.25 * scores.size
+
+
+def test_entries_from_the_first_shard_get_their_keys_without_a_shuffle(strained):
+    random = np.random.default_rng(10)
+    traits = random.normal(size=(400, 4)) * random.lognormal(size=(400, 1))
+    model = model_of(strained, random.normal(size=(100, 4)), traits)
+    lists, rows = retrieval.recommend(model, 40), []
+    assert 0 < shuffled(strained, lambda: rows.extend(lists.collect()))["rows"] < 100 * 40 / 4
+    assert sorted(rows) == list(brute_force(model, 40))
+
+
+def test_vectors_of_equal_length_are_cut_into_even_shards(spark):
+    measured = spark.range(1000).selectExpr("id AS recording_intid", "double(id % 3) AS norm")
+    catalog, last_early = retrieval._cut_shards(measured, 48)
+    in_order = sorted(range(1000), key=lambda number: -(number % 3))
+    expected = {number: place // 48 if number > last_early else 0 for place, number in enumerate(in_order)}
+    assert dict(catalog.select("recording_intid", "shard").collect()) == expected
