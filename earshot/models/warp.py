@@ -9,8 +9,8 @@ weights, and then moves every vector once. Sums do not depend on how the work is
 thousands train the same model, up to the luck of the draws. A block holds a fixed set of users and, in
 each step, a fresh *pool* of the catalog to draw from; the pools together are the whole catalog. The
 *state* is a table between epochs: ``side``, ``key``, ``weights`` (the factors, then the bias or a user's
-constant 1) and ``squares`` (Adagrad's summed squared gradients). Within an epoch it goes straight from
-block to block; see ``earshot.models.warp_steps``.
+constant 1) and ``squares`` (Adagrad's summed squared gradients). If it has ``n_pairs``, they are carried
+along. Within an epoch it goes straight from block to block; see ``earshot.models.warp_steps``.
 """
 
 import math
@@ -28,7 +28,7 @@ from earshot.models.settings import WarpSetting
 from earshot.models.warp_steps import ENTITY, REQUESTS, STATE, Step
 from earshot.operators.skew import heavy_keys, is_among
 from earshot.session import concurrently
-from earshot.sources.scratch import materialize, release
+from earshot.sources.scratch import COMPRESSION, materialize, release
 
 # A pool smaller than this would give a task too little variety in its draws.
 MIN_POOL = 1000
@@ -43,40 +43,46 @@ def fit_warp(
     ratings: DataFrame, catalog: DataFrame | None = None, setting: WarpSetting = DEFAULT_SETTING, epochs: int = 1
 ) -> FactorModel:
     """Fit a model on distinct pairs. ``catalog`` adds recordings that nobody heard, which are only ever drawn."""
-    state = materialize(initial_state(ratings, catalog, setting))
+    counted = _entities(ratings, catalog).groupBy(*ENTITY).agg(F.sum("n_pairs").alias("n_pairs"))
+    state = materialize(_with_first_weights(counted, setting), compression=COMPRESSION)
     trainer = WarpTrainer(ratings, state, setting)
     for epoch in range(1, epochs + 1):
-        previous, state = state, trainer.run_epoch(state, epoch)
+        previous, state = state, trainer.run_epoch(state, epoch, is_last=epoch == epochs)
         release(previous)
-    model = to_model(state, ratings, setting).materialized()
-    release(state)
-    return model
+    return to_model(state, ratings, setting)
 
 
 def initial_state(
     ratings: DataFrame, catalog: DataFrame | None = None, setting: WarpSetting = DEFAULT_SETTING
 ) -> DataFrame:
     """Give every user and recording small random factors that depend only on its key and the seed."""
-    item = item_column(ratings)
-    entities = _pairs(ratings).select(F.inline(_both_entities()))
-    if catalog is not None:
-        entities = entities.union(catalog.select(F.lit("recording"), item))
+    return _with_first_weights(_entities(ratings, catalog).select(*ENTITY).distinct(), setting)
+
+
+def _entities(ratings: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """List both ends of every pair with ``n_pairs`` of 1, and the catalog with 0."""
+    ends = _pairs(ratings).select(F.inline(_both_entities()), F.lit(1).alias("n_pairs"))
+    return ends if catalog is None else ends.union(catalog.select(F.lit("recording"), item_column(ratings), F.lit(0)))
+
+
+def _with_first_weights(entities: DataFrame, setting: WarpSetting) -> DataFrame:
     factors = random_vector(F.struct(*ENTITY), setting.n_factors, 0.5 / setting.n_factors, setting.seed)
     weights = F.concat(factors, F.array((F.col("side") == "user").cast("double")))
     squares = F.array_repeat(F.lit(1.0), setting.n_factors + 1)
-    return entities.distinct().select(*ENTITY, _floats(weights, "weights"), _floats(squares, "squares"))
+    return entities.select("*", _floats(weights, "weights"), _floats(squares, "squares"))
 
 
 def to_model(state: DataFrame, ratings: DataFrame, setting: WarpSetting = DEFAULT_SETTING) -> FactorModel:
-    """Read a state as a model, with each vector's ``n_pairs`` in ``ratings``."""
+    """Read a state as a model, with each vector's ``n_pairs`` in ``ratings``, unless the state has its own."""
     sides = []
     for side, key, bias in (
         ("user", "user_id", F.lit(0.0)),
         ("recording", item_column(ratings), F.col("weights")[setting.n_factors].cast("double")),
     ):
         vectors = state.where(F.col("side") == side).withColumn(key, F.col("key").try_cast(sql_type(ratings, key)))
-        sizes = ratings.groupBy(key).agg(F.count("*").alias("n_pairs"))
-        counted = vectors.join(sizes, key, "left").fillna(0, "n_pairs")
+        if "n_pairs" not in state.columns:
+            vectors = vectors.join(ratings.groupBy(key).agg(F.count("*").alias("n_pairs")), key, "left")
+        counted = vectors.fillna(0, "n_pairs")
         features = F.slice("weights", 1, setting.n_factors).alias("features")
         sides.append(counted.select(key, "n_pairs", features, bias.alias("bias")))
     return FactorModel(*sides, setting.n_factors)
@@ -109,11 +115,13 @@ class WarpTrainer:
         self._n_pools = max(1, math.ceil(self._n_recordings / capacity), min(n_blocks, self._n_recordings // MIN_POOL))
         self._n_blocks = self._n_pools * math.ceil(n_blocks / self._n_pools)
 
-    def run_epoch(self, state: DataFrame, epoch: int) -> DataFrame:
-        """Visit every pair once, and return the new state as a scratch table."""
+    def run_epoch(self, state: DataFrame, epoch: int, is_last: bool = False) -> DataFrame:
+        """Visit every pair once, and return the new state as a scratch table. The last needs no ``squares``."""
         steps = range(self._setting.steps_per_epoch)
         for first in steps[::STEPS_PER_JOB]:
-            moved = materialize(self._run(state, epoch, steps[first : first + STEPS_PER_JOB]))
+            rows = self._run(state, epoch, steps[first : first + STEPS_PER_JOB])
+            is_done = is_last and first + STEPS_PER_JOB >= len(steps)
+            moved = materialize(rows.drop("squares") if is_done else rows, compression=COMPRESSION)
             if first > 0:
                 release(state)
             state = moved
@@ -136,11 +144,14 @@ class WarpTrainer:
             "has_moved": F.lit(False),
             "ticket": F.lit(0),
         }
-        held = bundle(state.select(*ENTITY, "weights", "squares").withColumns(marks), STATE)
+        is_counted = "n_pairs" in state.columns
+        n_pairs = F.col("n_pairs") if is_counted else F.lit(0).alias("n_pairs")
+        held = bundle(state.select(*ENTITY, "weights", "squares", n_pairs).withColumns(marks), STATE)
         for step in steps:
             held = self._take(step, held)
-        schema = f"side string, key {sql_type(state, 'key')}, weights array<float>, squares array<float>"
-        return by_block(held, self._n_blocks).applyInArrow(lambda parcels: steps[-1].finish(parcels), schema)
+        schema = f"side string, key {sql_type(state, 'key')}, weights array<float>, squares array<float>, n_pairs long"
+        moved = by_block(held, self._n_blocks).applyInArrow(lambda parcels: steps[-1].finish(parcels), schema)
+        return moved if is_counted else moved.drop("n_pairs")
 
     def _take(self, step: Step, held: DataFrame) -> DataFrame:
         """Take one step. Lending and training deal the state alike, so Spark shuffles it once for both."""

@@ -19,6 +19,7 @@ from earshot.models.parcels import ROWS, unwrap, wrap
 from earshot.models.settings import WarpSetting
 
 ENTITY = ["side", "key"]
+STORED = [*ENTITY, "weights", "squares", "n_pairs"]
 
 # Pairs whose draws a task scores at once.
 PAIR_BATCH = 4096
@@ -27,7 +28,7 @@ PAIR_BATCH = 4096
 STATE, REQUESTS, LOANS, LENT, SUMS = "state", "requests", "loans", "lent", "sums"
 CONTENTS = {
     ROWS: ["user", "recording", "trains"],
-    STATE: [*ENTITY, "weights", "squares", "route", "is_heavy", "has_moved", "ticket"],
+    STATE: [*STORED, "route", "is_heavy", "has_moved", "ticket"],
     REQUESTS: ["key", "borrower"],
     LOANS: [*ENTITY, "weights", "ticket", "onward", "in_pool", "is_lent"],
     LENT: ["ticket"],
@@ -61,7 +62,7 @@ class Step:
             np.add.outer(others[others // self.n_pools == block // self.n_pools] * size, heavy).ravel(),
         ]
         borrowers, rows = np.divmod(np.unique(np.concatenate(cells)), size)
-        loans = state.drop_columns(["squares", "route"]).take(rows)
+        loans = state.drop_columns(["squares", "n_pairs", "route"]).take(rows)
         in_pool = np.asarray(loans["in_pool"], bool) & (borrowers % self.n_pools == block)
         loans = _with(loans, in_pool=in_pool, is_lent=np.ones(len(loans), bool))
         lent = state.select(["ticket"]).take(np.unique(rows))
@@ -83,7 +84,7 @@ class Step:
     def finish(self, held: pa.Table) -> pa.Table:
         """Turn what the last step sent into rows of the state."""
         state = _move(self._open(held, STATE), self._open(held, SUMS), self.setting)
-        return (state.filter(state["has_moved"]) if self.only_moved else state).select([*ENTITY, "weights", "squares"])
+        return (state.filter(state["has_moved"]) if self.only_moved else state).select(STORED)
 
     def _receive(self, held: pa.Table) -> pa.Table:
         """Apply the sums of the step before, and give every row a new ticket that no other block gives."""
@@ -94,7 +95,8 @@ class Step:
         return _with(state, ticket=tickets, onward=onward, in_pool=pc.equal(state["side"], "recording"))
 
     def _open(self, parcels: pa.Table, kind: str) -> pa.Table:
-        types = {"side": pa.string(), "ticket": pa.int64(), "onward": pa.int32(), "borrower": pa.int32()}
+        types = {"side": pa.string(), "onward": pa.int32(), "borrower": pa.int32()}
+        types |= dict.fromkeys(("ticket", "n_pairs"), pa.int64())
         types |= dict.fromkeys(("key", "user", "recording"), self.key_type)
         types |= dict.fromkeys(("weights", "squares", "push"), pa.list_(pa.float32()))
         types |= dict.fromkeys(("route", "excess"), pa.list_(pa.int32()))

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from earshot.functions.arrow import from_matrix
+from earshot.functions.arrow import from_matrix, pack_narrowly, unpack_to_doubles
 from earshot.limits import TILE_ROWS
 from earshot.models import approximate, protocols, retrieval, tiles
 from earshot.models.factors import FactorModel
@@ -245,3 +245,10 @@ def test_vectors_of_equal_length_are_cut_into_even_shards(spark):
     in_order = sorted(range(1000), key=lambda number: -(number % 3))
     expected = {number: place // 48 if number > last_early else 0 for place, number in enumerate(in_order)}
     assert dict(catalog.select("recording_intid", "shard").collect()) == expected
+
+
+def test_vectors_are_packed_in_single_precision_only_if_that_loses_nothing():
+    traits = np.array([[0.5, np.float32(0.1)], [0.5, 0.1], [1e300, 1], [1e-300, 1], [0, -3]])
+    packed = pack_narrowly(traits)
+    assert list(map(len, packed.to_pylist())) == [8, 16, 16, 16, 8]
+    assert unpack_to_doubles(packed, 2).tolist() == traits.tolist()

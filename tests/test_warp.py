@@ -165,3 +165,20 @@ def test_storing_the_state_between_steps_changes_nothing(spark, monkeypatch):
     unbroken = trainer.run_epoch(state, 1)
     monkeypatch.setattr(warp, "STEPS_PER_JOB", 1)
     assert_same_table(trainer.run_epoch(state, 1).toArrow(), unbroken.toArrow())
+
+
+def test_a_fit_counts_its_pairs_without_shuffling_the_trained_vectors(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ratings, setting, models = materialize(long_keyed_ratings(session)), WarpSetting(steps_per_epoch=1), []
+    catalog = frame(session, [("unheard",), ("unheard",)], "recording_msid string")
+
+    def count_afterwards():
+        state = materialize(initial_state(ratings, catalog, setting))
+        trained = WarpTrainer(ratings, state, setting).run_epoch(state, 1)
+        models.append(sorted(warp.to_model(trained, ratings, setting).entities().collect()))
+
+    joined = shuffled(session, count_afterwards)
+    carried = shuffled(session, lambda: models.append(sorted(fit_warp(ratings, catalog, setting).entities().collect())))
+    assert models[0] == models[1]
+    assert 0 < carried["rows"] < joined["rows"] - 2 * 10_000
