@@ -7,9 +7,16 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+def return_freed_memory() -> None:
+    """Hand back what Arrow has freed. Its pool would keep it for as long as the worker lives, out of NumPy's reach."""
+    pa.default_memory_pool().release_unused()
+
+
 def to_matrix(column: ArrowColumn, width: int, dtype: type = np.float64) -> np.ndarray:
     """Stack a column of equally long arrays into a new matrix, by default of double precision."""
-    return np.asarray(pc.list_flatten(column)).astype(dtype).reshape(-1, width)
+    values = pc.list_flatten(column)
+    parts = map(np.asarray, values.chunks if isinstance(values, pa.ChunkedArray) else [values])
+    return np.concatenate([np.empty(0, dtype), *parts], dtype=dtype, casting="unsafe").reshape(-1, width)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

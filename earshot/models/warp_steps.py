@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earshot.functions.arrow import from_matrix, positions_in, to_matrix
+from earshot.functions.arrow import from_matrix, positions_in, return_freed_memory, to_matrix
 from earshot.models.parcels import ROWS, unwrap, wrap
 from earshot.models.settings import WarpSetting
 
@@ -73,19 +73,30 @@ class Step:
         random = np.random.default_rng([self.setting.seed, self.epoch, self.number, _block_of(mail, held)])
         state = self._receive(held)
         state = _with(state, is_lent=pc.is_in(state["ticket"], self._open(mail, LENT)["ticket"]))
-        vectors = pa.concat_tables([state.select(CONTENTS[LOANS]), self._open(mail, LOANS)])
-        sums = _sum_block(self._open(mail, ROWS), vectors, self.setting, self.n_recordings, random)
-        state = _move(state, sums.filter(pc.invert(sums["is_lent"])), self.setting)
+        own_sums, sent_sums = self._sum(state, mail, random)
+        state = _move(state, own_sums, self.setting)
         if self.only_moved:
             state = state.filter(pc.or_(state["has_moved"], state["is_lent"]))
-        sums = sums.filter(sums["is_lent"])
-        return pa.concat_tables([_post(state, state["onward"], STATE), _post(sums, sums["onward"], SUMS)])
+        return pa.concat_tables([_post(state, state["onward"], STATE), sent_sums])
 
     def finish(self, held: pa.Table) -> pa.Table:
         """Turn what the last step sent into rows of the state."""
         state = _move(self._open(held, STATE), self._open(held, SUMS), self.setting)
         return (state.filter(state["has_moved"]) if self.only_moved else state).select(STORED)
 
+    def _sum(self, state: pa.Table, mail: pa.Table, random: np.random.Generator) -> tuple[pa.Table, pa.Table]:
+        """Return the sums of the vectors that were not lent, and those of the others, already wrapped."""
+        vectors = pa.concat_tables([state.select(CONTENTS[LOANS]), self._open(mail, LOANS)])
+        # The block's input is sorted, so that a retry draws the same.
+        order = np.asarray(pc.sort_indices(vectors, [("side", "descending"), ("key", "ascending")]))
+        weights = to_matrix(vectors["weights"], self.setting.n_factors + 1, np.float32)[order]
+        vectors = vectors.drop_columns("weights").take(order)
+        return_freed_memory()
+        contests = _find_contests(self._open(mail, ROWS), vectors, weights, self.setting.max_draws, random)
+        is_lent, labels = np.asarray(vectors["is_lent"], bool), vectors.select(["ticket", "onward"])
+        own, lent = (_sum_gradients(contests, weights, labels, rows, self.n_recordings) for rows in (~is_lent, is_lent))
+        return own, _post(lent, lent["onward"], SUMS)
+
     def _receive(self, held: pa.Table) -> pa.Table:
         """Apply the sums of the step before, and give every row a new ticket that no other block gives."""
         in_order = self._open(held, STATE).sort_by([(name, "ascending") for name in ENTITY])
@@ -101,6 +112,7 @@ class Step:
         types |= dict.fromkeys(("weights", "squares", "push"), pa.list_(pa.float32()))
         types |= dict.fromkeys(("route", "excess"), pa.list_(pa.int32()))
         types |= dict.fromkeys(("trains", "is_heavy", "has_moved", "in_pool", "is_lent"), pa.bool_())
+        return_freed_memory()
         return unwrap(parcels, kind, pa.schema({name: types[name] for name in CONTENTS[kind]}))
 
 
@@ -124,6 +136,7 @@ def _move(state: pa.Table, sums: pa.Table, setting: WarpSetting) -> pa.Table:
     """
     if not len(sums):
         return state
+    return_freed_memory()
     width, has_moved = setting.n_factors + 1, np.array(state["has_moved"], bool)
     rows, places = np.unique(positions_in(sums["ticket"], state["ticket"]), return_inverse=True)
     weights, squares = (to_matrix(state[name], width, np.float32) for name in ("weights", "squares"))
@@ -137,45 +150,49 @@ def _move(state: pa.Table, sums: pa.Table, setting: WarpSetting) -> pa.Table:
     return _with(state, weights=from_matrix(weights), squares=from_matrix(squares), has_moved=has_moved)
 
 
-def _sum_block(
-    pairs: pa.Table, vectors: pa.Table, setting: WarpSetting, n_recordings: int, random: np.random.Generator
-) -> pa.Table:
-    """Sum the gradients of one block's training pairs. Its input is sorted first, so that a retry draws the same."""
-    vectors = vectors.sort_by([("side", "descending"), ("key", "ascending")])
+def _find_contests(
+    pairs: pa.Table, vectors: pa.Table, weights: np.ndarray, max_draws: int, random: np.random.Generator
+) -> np.ndarray:
+    """Find each training pair's first draw within the margin, as a column of user, liked, rival and number of draws."""
     n_users = pc.sum(pc.equal(vectors["side"], "user"), min_count=0).as_py()
     users = positions_in(pairs["user"], vectors["key"][:n_users]).astype(np.int64)
     cells = users * len(vectors) + n_users + positions_in(pairs["recording"], vectors["key"][n_users:])
     heard, visits = np.append(np.sort(cells), len(vectors) ** 2), np.sort(cells[np.asarray(pairs["trains"], bool)])
-    pool = np.flatnonzero(np.asarray(vectors["in_pool"], bool))
-
-    weights = to_matrix(vectors["weights"], setting.n_factors + 1)
-    push, added = np.zeros_like(weights), np.zeros_like(weights)
+    pool, contests = np.flatnonzero(np.asarray(vectors["in_pool"], bool)), [np.empty((4, 0), np.int32)]
+    return_freed_memory()
     for start in range(0, len(visits) if len(pool) else 0, PAIR_BATCH):
         user, liked = np.divmod(visits[start : start + PAIR_BATCH], len(vectors))
-        draws = random.choice(pool, (len(user), setting.max_draws))
+        draws = random.choice(pool, (len(user), max_draws))
         drawn_cells = user[:, None] * len(vectors) + draws
         unheard = heard[np.searchsorted(heard, drawn_cells)] != drawn_cells
-        rows, gradients = _gradients(weights, user, liked, draws, unheard, n_recordings)
-        np.add.at(push, rows, gradients)
-        np.add.at(added, rows, np.square(gradients))
-
-    touched = np.flatnonzero(added.any(axis=1))
-    push, added = (values.astype(np.float32)[touched] for values in (push, added))
-    sums = vectors.select(["ticket", "onward", "is_lent"]).take(touched).append_column("push", from_matrix(push))
-    return sums.append_column("excess", from_matrix(added.view(np.int32) - np.square(push).view(np.int32)))
-
-
-def _gradients(
-    weights: np.ndarray, user: np.ndarray, liked: np.ndarray, draws: np.ndarray, unheard: np.ndarray, n_recordings: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Find each pair's first draw within the margin, and return the rows to move and their directions."""
-    lead = np.einsum("pf,pdf->pd", weights[user], weights[liked][:, None] - weights[draws])
-    too_close = unheard & (lead < 1)
-    found = np.flatnonzero(too_close.any(axis=1))
-    first = too_close[found].argmax(axis=1)
-    user, liked, rival = user[found], liked[found], draws[found, first]
+        tastes, traits = (weights[rows].astype(np.float64) for rows in (user, liked))
+        too_close = unheard & (np.einsum("pf,pdf->pd", tastes, traits[:, None] - weights[draws]) < 1)
+        found = np.flatnonzero(too_close.any(axis=1))
+        first = too_close[found].argmax(axis=1)
+        contests.append(np.array([user[found], liked[found], draws[found, first], first + 1], np.int32))
+    return np.hstack(contests)
+
+
+def _sum_gradients(
+    contests: np.ndarray, weights: np.ndarray, labels: pa.Table, is_wanted: np.ndarray, n_recordings: int
+) -> pa.Table:
+    """Sum the gradients of the wanted vectors, and return the ``labels`` and sums of those that have any.
+
+    Only one factor at a time is held in double precision.
+    """
+    user, liked, rival, n_draws = contests
     # Needing d draws suggests that a d-th of the catalog are rivals. The logarithm stands for their harmonic number.
-    urgency = np.log1p((n_recordings - 1) / (first + 1))[:, None]
-    for_user, for_liked = urgency * (weights[liked] - weights[rival]), urgency * weights[user]
-    for_user[:, -1] = 0
-    return np.concatenate([user, liked, rival]), np.concatenate([for_user, for_liked, -for_liked])
+    urgency, ends = np.log1p((n_recordings - 1) / n_draws), np.concatenate([user, liked, rival])
+    rows = np.flatnonzero(is_wanted & (np.bincount(ends, minlength=len(weights)) > 0))
+    push, added = (np.empty((len(rows), weights.shape[1]), np.float32) for _ in range(2))
+    for factor, column in enumerate(weights.T):
+        values, is_bias = column.astype(np.float64), factor == weights.shape[1] - 1
+        for_user = np.zeros(len(user)) if is_bias else urgency * (values[liked] - values[rival])
+        for_liked = urgency * values[user]
+        gradients = np.concatenate([for_user, for_liked, -for_liked])
+        push[:, factor] = np.bincount(ends, gradients)[rows]
+        added[:, factor] = np.bincount(ends, np.square(gradients, out=gradients))[rows]
+    is_touched, excess = added.any(axis=1), added.view(np.int32)
+    excess -= np.square(push).view(np.int32)
+    sums = _with(labels.take(rows), push=from_matrix(push), excess=from_matrix(excess))
+    return sums if is_touched.all() else sums.filter(is_touched)

@@ -1,18 +1,23 @@
 """The distributed WARP model."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from earshot.functions.arrow import from_matrix
 from earshot.jobs import warp as experiments
 from earshot.jobs.warp import select_epoch
 from earshot.models import warp
 from earshot.models.factors import FactorModel
+from earshot.models.parcels import unwrap, wrap
 from earshot.models.protocols import evaluate_model, match_catalog
 from earshot.models.settings import WarpSetting
 from earshot.models.warp import WarpTrainer, fit_warp, initial_state
+from earshot.models.warp_steps import LOANS, SUMS, Step
 from earshot.operators.evaluation import match_lists, summarize
 from earshot.operators.popularity import popular_lists
 from earshot.operators.ratings import count_listens, only_split
@@ -182,3 +187,22 @@ def test_a_fit_counts_its_pairs_without_shuffling_the_trained_vectors(spark):
     carried = shuffled(session, lambda: models.append(sorted(fit_warp(ratings, catalog, setting).entities().collect())))
     assert models[0] == models[1]
     assert 0 < carried["rows"] < joined["rows"] - 2 * 10_000
+
+
+def test_a_block_sums_its_gradients_in_a_small_multiple_of_the_size_of_its_weights():
+    random, keys = np.random.default_rng(0), np.arange(100_000)
+    weights, is_user, yes = random.random((len(keys), 11), np.float32), keys < 10_000, keys >= 0
+    loans = {"side": np.where(is_user, "user", "recording"), "key": keys, "weights": from_matrix(weights)}
+    loans = pa.table(loans | {"ticket": keys, "onward": keys % 8, "in_pool": ~is_user, "is_lent": yes})
+    pairs = pa.table({"user": keys % 10_000, "recording": keys, "trains": yes}).filter(~is_user)
+    mail = pa.concat_tables([wrap(pairs, np.zeros(len(pairs))), wrap(loans, np.zeros(len(loans)), LOANS)])
+    step = Step(WarpSetting(), pa.int64(), 90_000, 8, 8, epoch=1, number=0, leg=0, only_moved=False)
+
+    tracemalloc.start()
+    try:
+        sent = step.train(mail, mail[:0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(unwrap(sent, SUMS)["ticket"].to_pylist())[:10_000] == keys[is_user].tolist()
+    assert peak < 8 * weights.nbytes
